@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from sentiflow.operators.numbering import number_rows
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, *, per_file: bool = False) -> DataFrame:
     """Rows ``(file_path, line_index, line)`` for every line under ``path``.
 
-    ``line_index`` is 0-based and gapless over all files, ordered by file path
-    and then position in the file.  Each input split is one numbering block:
-    within a split, rows arrive in file order, which the scan-time id keeps.
+    ``line_index`` is 0-based and gapless, ordered by file path and then
+    position in the file; with ``per_file`` it restarts at 0 in each file.
+    Each input split is one numbering block: within a split, rows arrive in
+    file order, which the scan-time id preserves, so no file is funnelled
+    through a single task.
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -21,10 +23,19 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("_scan_order"),
     )
-    numbered = number_rows(
-        raw,
-        ["file_path", "block_start", "_scan_order"],
-        blocks={"_file": F.col("file_path"), "_split": F.col("block_start")},
-        index_col="line_index",
-    )
+    if per_file:
+        numbered = number_rows(
+            raw,
+            ["block_start", "_scan_order"],
+            group_by=["file_path"],
+            blocks={"_split": F.col("block_start")},
+            index_col="line_index",
+        )
+    else:
+        numbered = number_rows(
+            raw,
+            ["file_path", "block_start", "_scan_order"],
+            blocks={"_file": F.col("file_path"), "_split": F.col("block_start")},
+            index_col="line_index",
+        )
     return numbered.select("file_path", "line_index", "line")
