@@ -7,7 +7,7 @@ changes between epochs; only the order in which batches are visited does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.config import BATCH_SIZE, NUM_EPOCHS, SHUFFLE_SEED
@@ -51,9 +51,11 @@ def repeat_epochs(df: DataFrame, epochs: int = NUM_EPOCHS) -> DataFrame:
     return df.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
 
 
-def batch_order_key(seed: int, epoch: str = "epoch", batch_id: str = "batch_id"):
+def batch_order_key(seed: int, epoch: str | Column = "epoch", batch_id: str | Column = "batch_id") -> Column:
     """Hash that orders batches within an epoch; a function of seed, epoch, batch."""
-    return F.xxhash64(F.lit(seed), F.col(epoch), F.col(batch_id))
+    epoch = F.col(epoch) if isinstance(epoch, str) else epoch
+    batch_id = F.col(batch_id) if isinstance(batch_id, str) else batch_id
+    return F.xxhash64(F.lit(seed), epoch.cast("int"), batch_id.cast("bigint"))
 
 
 def shuffle_batches(
