@@ -246,3 +246,19 @@ def tokenize(text: Column | str) -> Column:
 def all_of(*conditions: Column) -> Column:
     """Conjunction of the given boolean columns."""
     return reduce(lambda a, b: a & b, conditions)
+
+
+# The same cleaning written for DuckDB, used by the SQL statements that state
+# what the text queries return.  RE2 reads the whitespace class unchanged.
+def sql_words(text_sql: str) -> str:
+    """DuckDB expression: the pieces of ``text_sql`` between whitespace runs."""
+    return f"list_filter(string_split_regex({text_sql}, '{WHITESPACE_RUN}'), lambda w: w <> '')"
+
+
+def sql_clean_words(text_sql: str) -> str:
+    """DuckDB expression: the cleaned words of ``text_sql``."""
+    return (
+        f"list_filter({sql_words(f'replace({text_sql}, {chr(39)}RT {chr(39)}, {chr(39)}{chr(39)})')}, "
+        "lambda w: NOT (starts_with(w, '@') OR starts_with(w, '#') "
+        "OR strpos(lower(w), 'http://') > 0 OR strpos(lower(w), 'https://') > 0))"
+    )

@@ -35,7 +35,9 @@ def encode_tokens(df: DataFrame, tokens_col: str, lookup: Lookup, out_col: str =
         F.col(tokens_col).isNull().alias("_null_tokens"),
         F.posexplode_outer(tokens_col).alias("_pos", "_tok"),
     )
-    table = bounded_broadcast(lookup.table.select(F.col("token").alias("_tok"), F.col("id").alias("_id")))
+    table = lookup.table.select(F.col("token").alias("_tok"), F.col("id").alias("_id"))
+    if lookup.small:
+        table = F.broadcast(table)
     joined = exploded.join(table, on="_tok", how="left")
     pair = F.when(
         F.col("_pos").isNotNull(),

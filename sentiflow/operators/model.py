@@ -138,12 +138,16 @@ class SentimentModel:
         return self._arrays
 
     def _broadcast(self, spark: SparkSession):
+        cached = getattr(self, "_shipped", None)
+        if cached is not None:
+            return cached
         arrays = self.arrays()
         size = model_bytes(arrays)
         if size > MODEL_BROADCAST_BYTES:
             raise ValueError(f"model of {size} bytes exceeds the broadcast limit of {MODEL_BROADCAST_BYTES}")
         ship_package(spark)
-        return spark.sparkContext.broadcast(arrays)
+        self._shipped = spark.sparkContext.broadcast(arrays)
+        return self._shipped
 
     def _apply(self, records: DataFrame, output: str, out_type: str, features_col: str) -> DataFrame:
         keep = [c for c in records.columns if c != features_col]

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.config import (
+    BROADCAST_ROW_LIMIT,
     PAD_ID,
     PAD_TOKEN,
     UNK_TOKEN,
@@ -44,10 +45,15 @@ LAYOUTS = ("aligned", "line_order", "unknown_first")
 
 @dataclass(frozen=True)
 class Lookup:
-    """A token-to-id table and the id that tokens missing from it receive."""
+    """A token-to-id table and the id that tokens missing from it receive.
+
+    ``small`` records whether the table's checked row count allows it to be
+    broadcast to every executor.
+    """
 
     table: DataFrame  # columns: token string, id int
     unknown_id: Column
+    small: bool = True
 
 
 def _zeros(dim: int) -> Column:
@@ -156,13 +162,20 @@ class VectorVocabulary:
         return Lookup(table, F.lit(0))
 
     def lookup(self, layout: str = "aligned") -> Lookup:
-        if layout == "aligned":
-            return self.aligned_lookup()
-        if layout == "line_order":
-            return self.line_order_lookup()
-        if layout == "unknown_first":
-            return self.unknown_first_lookup()
-        raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
+        """The lookup of ``layout``, persisted and size-checked once per vocabulary."""
+        cache = self.__dict__.setdefault("_lookups", {})
+        if layout not in cache:
+            if layout == "aligned":
+                found = self.aligned_lookup()
+            elif layout == "line_order":
+                found = self.line_order_lookup()
+            elif layout == "unknown_first":
+                found = self.unknown_first_lookup()
+            else:
+                raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
+            table = found.table.persist()
+            cache[layout] = Lookup(table, found.unknown_id, table.count() <= BROADCAST_ROW_LIMIT)
+        return cache[layout]
 
     # --- embedding table --------------------------------------------------------
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.config import BATCH_SIZE, NUM_EPOCHS, SHUFFLE_SEED
+from sentiflow.functions.text import WHITESPACE_CLASS
 from sentiflow.operators import batching
 from sentiflow.sources.catalog import read_table
 from sentiflow.sources.feature_files import feature_lines, invalid_lines, valid_records
@@ -102,3 +103,46 @@ def feature_id_usage(spark: SparkSession, base: str) -> DataFrame:
     return occurrence_counts(train, "features", [], item_col="id").select(
         F.col("id").cast("int").alias("id"), "n", "n_rows"
     )
+
+
+# --- SQL statements of what the queries above return (DuckDB) ---------------------
+
+_CLASSIFIED_LINES_CTE = r"""
+WITH l AS (
+  SELECT path, line_no, line,
+         regexp_extract(path, '(?:^|/)features/([^/]+)/', 1) AS split,
+         regexp_matches(line, '^""" + WHITESPACE_CLASS + r"""*$') AS blank,
+         try_cast(line AS JSON) AS j
+  FROM feature_lines
+),
+c AS (
+  SELECT *,
+         coalesce(NOT blank AND j IS NOT NULL AND json_type(j) = 'OBJECT'
+           AND json_type(j, '$.features') = 'ARRAY'
+           AND json_array_length(j, '$.features') = 140
+           AND list_bool_and(list_transform(json_extract(j, '$.features[*]'),
+                                            lambda x: json_type(x) IN ('BIGINT', 'UBIGINT')))
+           AND json_type(j, '$.sentiment') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false) AS valid
+  FROM l
+)"""
+
+NUMBER_FEATURE_ROWS_SQL = _CLASSIFIED_LINES_CTE + """
+SELECT split, path, line_no, (row_number() OVER (PARTITION BY split ORDER BY path, line_no) - 1)::BIGINT AS idx
+FROM c WHERE valid
+"""
+ASSIGN_BATCHES_SQL = _CLASSIFIED_LINES_CTE + """,
+n AS (SELECT split, path, line_no,
+             (row_number() OVER (PARTITION BY split ORDER BY path, line_no) - 1) // 100 AS batch_id
+      FROM c WHERE valid)
+SELECT split, path, line_no, batch_id::BIGINT AS batch_id,
+       (count(*) OVER (PARTITION BY split, batch_id))::BIGINT AS batch_size
+FROM n
+"""
+DATASET_STATS_SQL = _CLASSIFIED_LINES_CTE + """
+SELECT split,
+       count(*) FILTER (WHERE valid)::BIGINT AS n_rows,
+       ceil(count(*) FILTER (WHERE valid) / 100)::BIGINT AS n_batches,
+       count(*) FILTER (WHERE NOT blank AND NOT valid)::BIGINT AS n_invalid,
+       count(*) FILTER (WHERE blank)::BIGINT AS n_blank
+FROM c GROUP BY split
+"""

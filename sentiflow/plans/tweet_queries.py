@@ -133,3 +133,33 @@ def featurize_tweets(spark: SparkSession, base: str) -> DataFrame:
     """Tweet-aware aligned features padded to 140, one row per tweet row."""
     df = tweets(spark, base).select("twitterid", "ingested_at", "tweet")
     return featurize(df, vocabulary(spark, base)).select("twitterid", "ingested_at", "features")
+
+
+# --- SQL statements of what the queries above return (DuckDB) ---------------------
+
+READ_RAW_TWEETS_SQL = (
+    "SELECT sentiment, twitterid, date, querytype, userid, tweet, split FROM raw_tweets"
+)
+SCALE_LABELS_SQL = "SELECT twitterid, sentiment, sentiment::DOUBLE / 4 AS label FROM raw_tweets"
+LABEL_DISTRIBUTION_SQL = """
+SELECT split, sentiment, count(*)::BIGINT AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM raw_tweets GROUP BY split, sentiment
+"""
+STRIP_RETWEET_SQL = "SELECT twitterid, ingested_at, replace(tweet, 'RT ', '') AS result FROM raw_tweets"
+NORMALIZE_WHITESPACE_SQL = (
+    f"SELECT twitterid, ingested_at, array_to_string({T.sql_words('tweet')}, ' ') AS result FROM raw_tweets"
+)
+DROP_MENTIONS_HASHTAGS_SQL = (
+    "SELECT twitterid, ingested_at, array_to_string(list_filter("
+    f"{T.sql_words('tweet')}, lambda w: NOT (starts_with(w, '@') OR starts_with(w, '#'))), ' ') AS result "
+    "FROM raw_tweets"
+)
+DROP_URLS_SQL = (
+    "SELECT twitterid, ingested_at, array_to_string(list_filter("
+    f"{T.sql_words('tweet')}, lambda w: strpos(lower(w), 'http://') = 0 AND strpos(lower(w), 'https://') = 0), ' ') "
+    "AS result FROM raw_tweets"
+)
+CLEAN_TEXT_SQL = (
+    f"SELECT twitterid, ingested_at, array_to_string({T.sql_clean_words('tweet')}, ' ') AS cleaned FROM raw_tweets"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.functions.text import sql_words
 from sentiflow.operators.vocabulary import VectorVocabulary
 from sentiflow.sources.catalog import read_table
 from sentiflow.sources.word_vectors import parse_vector_lines
@@ -36,12 +37,8 @@ def embedding_table(spark: SparkSession, base: str) -> DataFrame:
     return _vocabulary(spark, base).embedding_table(embedding_rows(spark, base))
 
 
-DUPLICATE_VECTOR_TOKENS_SQL = """
-WITH parsed AS (
-  SELECT line_no,
-         list_filter(string_split_regex(line, '[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+'), x -> x <> '') AS fields
-  FROM vector_lines
-)
+DUPLICATE_VECTOR_TOKENS_SQL = f"""
+WITH parsed AS (SELECT line_no, {sql_words('line')} AS fields FROM vector_lines)
 SELECT CASE WHEN len(fields) = 26 THEN fields[1] ELSE '' END AS token,
        count(*)::BIGINT AS n,
        min(line_no)::BIGINT AS first_line,

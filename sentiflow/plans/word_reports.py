@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from sentiflow.config import SEQUENCE_LENGTH
 from sentiflow.functions.text import clean_words
+from sentiflow.functions.text import sql_clean_words as clean_sql
+from sentiflow.functions.text import sql_words as words_sql
 from sentiflow.operators.numbering import bounded_broadcast
 from sentiflow.operators.word_stats import global_top_k, occurrence_counts, top_k_per_group
 from sentiflow.plans.tweet_queries import tweets, vocabulary
@@ -134,3 +136,53 @@ def vocabulary_coverage(spark: SparkSession, base: str) -> DataFrame:
     )
     coverage = F.when(F.col("n_words") > 0, F.col("n_known") / F.col("n_words"))
     return out.select("split", "n_words", "n_known", coverage.alias("coverage"), "n_rows", "n_rows_all_known")
+
+
+# --- SQL statements of what the reports return (DuckDB) -------------------------
+
+_WORDS_CTE = f"WITH t AS (SELECT *, {clean_sql('tweet')} AS words FROM raw_tweets)"
+
+CLEANED_LENGTH_STATS_SQL = _WORDS_CTE + """
+SELECT split, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE words IS NULL)::BIGINT AS n_null,
+       count(*) FILTER (WHERE len(words) = 0)::BIGINT AS n_empty,
+       min(len(words))::BIGINT AS min_words, max(len(words))::BIGINT AS max_words,
+       avg(len(words))::DOUBLE AS mean_words,
+       count(*) FILTER (WHERE len(words) > 140)::BIGINT AS n_over_140
+FROM t GROUP BY split
+"""
+OVERLONG_TWEETS_SQL = _WORDS_CTE + """
+SELECT twitterid, userid, split, len(words)::BIGINT AS n_words FROM t WHERE len(words) > 140
+"""
+TOKEN_FREQUENCIES_SQL = _WORDS_CTE + """,
+r AS (SELECT row_number() OVER () AS rid, split, words FROM t),
+w AS (SELECT rid, split, unnest(words) AS word FROM r)
+SELECT split, word, count(*)::BIGINT AS n, count(DISTINCT rid)::BIGINT AS n_rows FROM w GROUP BY split, word
+"""
+TOP_TOKENS_BY_SENTIMENT_SQL = _WORDS_CTE + """,
+w AS (SELECT sentiment, unnest(words) AS word FROM t WHERE split = 'train' AND sentiment IS NOT NULL),
+c AS (SELECT sentiment, word, count(*)::BIGINT AS n FROM w GROUP BY sentiment, word),
+r AS (SELECT sentiment, (row_number() OVER (PARTITION BY sentiment ORDER BY n DESC, word))::INTEGER AS rank, word, n FROM c)
+SELECT sentiment, rank, word, n FROM r WHERE rank <= 20
+"""
+_VECTOR_TOKENS_CTE = """
+v AS (SELECT DISTINCT CASE WHEN len(f) = 26 THEN f[1] ELSE '' END AS token
+      FROM (SELECT """ + f"{words_sql('line')}" + """ AS f FROM vector_lines))"""
+UNKNOWN_TOKEN_REPORT_SQL = _WORDS_CTE + "," + _VECTOR_TOKENS_CTE + """,
+w AS (SELECT unnest(words) AS word FROM t),
+c AS (SELECT word, count(*)::BIGINT AS n FROM w WHERE word NOT IN (SELECT token FROM v) GROUP BY word),
+r AS (SELECT (row_number() OVER (ORDER BY n DESC, word))::INTEGER AS rank, word, n FROM c)
+SELECT rank, word, n, lower(word) IN (SELECT token FROM v) AS lower_known FROM r WHERE rank <= 100
+"""
+VOCABULARY_COVERAGE_SQL = _WORDS_CTE + "," + _VECTOR_TOKENS_CTE + """,
+r AS (SELECT row_number() OVER () AS rid, split, words FROM t),
+w AS (SELECT rid, unnest(words) AS word FROM r),
+k AS (SELECT rid, count(*) AS n_words, count(*) FILTER (WHERE word IN (SELECT token FROM v)) AS n_known
+      FROM w GROUP BY rid),
+s AS (SELECT r.split, coalesce(k.n_words, 0) AS n_words, coalesce(k.n_known, 0) AS n_known
+      FROM r LEFT JOIN k USING (rid))
+SELECT split, sum(n_words)::BIGINT AS n_words, sum(n_known)::BIGINT AS n_known,
+       CASE WHEN sum(n_words) > 0 THEN sum(n_known) / sum(n_words) END AS coverage,
+       count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE n_known = n_words)::BIGINT AS n_rows_all_known
+FROM s GROUP BY split
+"""

@@ -1,0 +1,34 @@
+"""Compare a Spark result with a DuckDB statement over the same table files."""
+
+from __future__ import annotations
+
+import datetime
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> Counter:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    return Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
+
+
+def spark_rows(df) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in df.collect())

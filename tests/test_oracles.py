@@ -1,0 +1,40 @@
+"""Each query with a SQL statement of its result matches DuckDB on real tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from sentiflow.plans import dataset_queries as D
+from sentiflow.plans import tweet_queries as Q
+from sentiflow.plans import vector_queries as V
+from sentiflow.plans import word_reports as W
+
+from .oracle import duckdb_rows, spark_rows
+
+CASES = [
+    (Q.read_raw_tweets, Q.READ_RAW_TWEETS_SQL),
+    (Q.scale_labels, Q.SCALE_LABELS_SQL),
+    (Q.label_distribution, Q.LABEL_DISTRIBUTION_SQL),
+    (Q.strip_retweet, Q.STRIP_RETWEET_SQL),
+    (Q.normalize_whitespace, Q.NORMALIZE_WHITESPACE_SQL),
+    (Q.drop_mentions_hashtags, Q.DROP_MENTIONS_HASHTAGS_SQL),
+    (Q.drop_urls, Q.DROP_URLS_SQL),
+    (Q.clean_text, Q.CLEAN_TEXT_SQL),
+    (W.cleaned_length_stats, W.CLEANED_LENGTH_STATS_SQL),
+    (W.overlong_tweets, W.OVERLONG_TWEETS_SQL),
+    (W.token_frequencies, W.TOKEN_FREQUENCIES_SQL),
+    (W.top_tokens_by_sentiment, W.TOP_TOKENS_BY_SENTIMENT_SQL),
+    (W.unknown_token_report, W.UNKNOWN_TOKEN_REPORT_SQL),
+    (W.vocabulary_coverage, W.VOCABULARY_COVERAGE_SQL),
+    (V.duplicate_vector_tokens, V.DUPLICATE_VECTOR_TOKENS_SQL),
+    (D.number_feature_rows, D.NUMBER_FEATURE_ROWS_SQL),
+    (D.assign_batches, D.ASSIGN_BATCHES_SQL),
+    (D.dataset_stats, D.DATASET_STATS_SQL),
+]
+
+
+@pytest.mark.parametrize("query, sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_query_matches_sql(spark, request, tables, query, sql):
+    base = request.getfixturevalue(tables)
+    assert spark_rows(query(spark, base)) == duckdb_rows(base, sql)
