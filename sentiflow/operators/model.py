@@ -48,7 +48,7 @@ def weights_to_frame(spark: SparkSession, weights: dict[str, np.ndarray]) -> Dat
     for name in cnn.TENSORS:
         rows = cnn.tensor_rows(name, np.asarray(weights[name], dtype=np.float32))
         frames.append(
-            pd.DataFrame({"tensor": name, "row": np.arange(rows.shape[0], dtype=np.int32), "vals": list(rows)})
+            pd.DataFrame({"tensor": name, "row": np.arange(rows.shape[0]).tolist(), "vals": rows.tolist()})
         )
     return spark.createDataFrame(pd.concat(frames, ignore_index=True), WEIGHTS_SCHEMA)
 
