@@ -34,9 +34,40 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every character Python's str.split() treats as whitespace (the 29 listed
+# above), derived from str.isspace rather than typed out.
+WHITESPACE_CHARS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
+
+def spaces_only(text: Column | str) -> Column:
+    """``text`` with every whitespace character turned into a plain space.
+
+    A table lookup per character; afterwards the cheap class ``[^ ]`` finds
+    words, where a large Unicode class would be tested range by range.
+    """
+    return F.translate(_col(text), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+
+
+# Patterns over space-only text.  A word is a maximal run of non-spaces; the
+# look-behind stops a match from starting inside a word that was rejected.
+WORD_PATTERN = "[^ ]+"
+# Words that start with neither '@' nor '#'.
+NOT_MENTION_PATTERN = "(?<![^ ])(?![@#])[^ ]+"
+# Words that hold no 'http://' or 'https://' in any ASCII case.  Only ASCII
+# letters lower-case to 'h', 't', 'p' and 's', so this equals a lower-cased
+# substring test.
+NO_URL_PATTERN = "(?<![^ ])(?![^ ]*?(?i:https?://))[^ ]+"
+# Words kept by cleaning: neither of the above.
+CLEAN_WORD_PATTERN = "(?<![^ ])(?![@#])(?![^ ]*?(?i:https?://))[^ ]+"
+
+
+def _words_matching(text: Column | str, pattern: str) -> Column:
+    return F.regexp_extract_all(spaces_only(text), F.lit(pattern), 0)
+
+
 def split_words(text: Column | str) -> Column:
     """Array of the pieces of ``text`` between runs of Unicode whitespace."""
-    return F.filter(F.split(_col(text), WHITESPACE_RUN), lambda w: w != F.lit(""))
+    return _words_matching(text, WORD_PATTERN)
 
 
 def strip_retweet(text: Column | str) -> Column:
@@ -62,25 +93,23 @@ def has_url_scheme(word: Column) -> Column:
 
 def drop_mentions_hashtags(text: Column | str) -> Column:
     """Words of ``text`` that do not start with ``@`` or ``#``, space-joined."""
-    kept = F.filter(split_words(text), lambda w: ~is_mention_or_hashtag(w))
-    return F.array_join(kept, " ")
+    return F.array_join(_words_matching(text, NOT_MENTION_PATTERN), " ")
 
 
 def drop_urls(text: Column | str) -> Column:
     """Words of ``text`` without an http(s) scheme anywhere, space-joined."""
-    kept = F.filter(split_words(text), lambda w: ~has_url_scheme(w))
-    return F.array_join(kept, " ")
+    return F.array_join(_words_matching(text, NO_URL_PATTERN), " ")
 
 
 def clean_words(text: Column | str) -> Column:
     """The words a cleaned tweet consists of.
 
     Deletes every ``'RT '``, splits at Unicode whitespace and drops mention,
-    hashtag and URL words.  Joining the result with single spaces gives
-    :func:`clean_text`; splitting that on single spaces gives this array back.
+    hashtag and URL words, in one regular-expression pass per row.  Joining
+    the result with single spaces gives :func:`clean_text`; splitting that on
+    single spaces gives this array back.
     """
-    words = split_words(strip_retweet(text))
-    return F.filter(words, lambda w: ~(is_mention_or_hashtag(w) | has_url_scheme(w)))
+    return _words_matching(strip_retweet(text), CLEAN_WORD_PATTERN)
 
 
 def clean_text(text: Column | str) -> Column:
@@ -146,10 +175,10 @@ def decode_entities(text: Column | str) -> Column:
     A reference with an unknown name, without its semicolon or with an invalid
     code point stays as written.
     """
-    text = _col(text)
-    pieces = F.regexp_extract_all(text, F.lit(_ENTITY_PIECE), 0)
-    decoded = F.array_join(F.transform(pieces, _decode_piece), "")
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    # The input is referenced once, so an expensive input expression (such as
+    # cleaning) is evaluated once per row.  Text without '&' is a single piece.
+    pieces = F.regexp_extract_all(_col(text), F.lit(_ENTITY_PIECE), 0)
+    return F.array_join(F.transform(pieces, _decode_piece), "")
 
 
 # --- Handles and lengthening -----------------------------------------------
@@ -220,9 +249,30 @@ _WORD = (
     r"|(?:\S)"  # any other non-space character
 )
 
+# Look-aheads that state what an alternative needs before it can match: a URL
+# starts with a scheme or reaches a '.' through domain characters, a phone
+# number starts with '+', '(' or a digit, an e-mail address reaches an '@'.
+# They change no result; they stop the costly alternatives from backtracking
+# over every ordinary word.
+_URL_GUARD = r"(?=https?:|[a-z0-9.\-]*\.)"
+_PHONE_GUARD = r"(?=[+(]|\d)"
+_EMAIL_GUARD = r"(?=[\w.+-]*@)"
+
 # Case-insensitive, Unicode classes, '.' excludes only line feed.
 TOKEN_PATTERN = "(?idU)(?:" + "|".join(
-    [_URL, _PHONE, _EMOTICON, _HTML_TAG, _ARROW, _USERNAME, _HASHTAG, _EMAIL, _EMOJI_SEQUENCE, _FLAG, _WORD]
+    [
+        _URL_GUARD + "(?:" + _URL + ")",
+        _PHONE_GUARD + _PHONE,
+        _EMOTICON,
+        _HTML_TAG,
+        _ARROW,
+        _USERNAME,
+        _HASHTAG,
+        _EMAIL_GUARD + _EMAIL,
+        _EMOJI_SEQUENCE,
+        _FLAG,
+        _WORD,
+    ]
 ) + ")"
 
 

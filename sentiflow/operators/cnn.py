@@ -109,18 +109,25 @@ def loss_and_gradients(
     grads["hidden_kernel"] = m.T @ dhp
     grads["hidden_bias"] = dhp.sum(axis=0)
     g = (dhp @ dense["hidden_kernel"].T) * (zmax > 0)
+    # Each (row, filter) routes its gradient to the one position holding the
+    # maximum, so the scatter below has no repeated index.
+    dz = np.zeros_like(z)
     rows = np.arange(b)[:, None]
-    x0 = x[rows, am]
-    x1 = x[rows, am + 1]
+    dz[rows, am, np.arange(z.shape[2])[None, :]] = g
+    flat_dz = dz.reshape(-1, dz.shape[2])
     grads["conv_kernel"] = np.concatenate(
-        [np.einsum("bfd,bf->df", x0, g), np.einsum("bfd,bf->df", x1, g)], axis=0
+        [x[:, :-1].reshape(-1, d).T @ flat_dz, x[:, 1:].reshape(-1, d).T @ flat_dz], axis=0
     )
     grads["conv_bias"] = g.sum(axis=0)
     dx = np.zeros_like(x)
-    np.add.at(dx, (rows, am), g[:, :, None] * k0.T[None])
-    np.add.at(dx, (rows, am + 1), g[:, :, None] * k1.T[None])
-    demb = np.zeros_like(emb)
-    np.add.at(demb, local_ids, dx)
+    dx[:, :-1] += dz @ k0.T
+    dx[:, 1:] += dz @ k1.T
+    # Sum the position gradients into embedding rows, one column at a time.
+    ids = local_ids.ravel()
+    flat_dx = dx.reshape(-1, d)
+    demb = np.stack(
+        [np.bincount(ids, weights=flat_dx[:, j], minlength=emb.shape[0]) for j in range(d)], axis=1
+    )
     return loss, demb, grads
 
 

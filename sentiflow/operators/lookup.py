@@ -28,11 +28,15 @@ def encode_tokens(df: DataFrame, tokens_col: str, lookup: Lookup, out_col: str =
     are carried through unchanged; select only the ones you need beforehand.
     """
     others = [c for c in df.columns if c != tokens_col]
-    keyed = df.withColumn(_ROW_KEY, F.monotonically_increasing_id())
+    # The null flag is computed before unnesting, so the token array itself is
+    # not copied into every exploded row.
+    keyed = df.withColumns(
+        {_ROW_KEY: F.monotonically_increasing_id(), "_null_tokens": F.col(tokens_col).isNull()}
+    )
     exploded = keyed.select(
         _ROW_KEY,
         *others,
-        F.col(tokens_col).isNull().alias("_null_tokens"),
+        "_null_tokens",
         F.posexplode_outer(tokens_col).alias("_pos", "_tok"),
     )
     table = lookup.table.select(F.col("token").alias("_tok"), F.col("id").alias("_id"))

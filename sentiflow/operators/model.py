@@ -296,14 +296,22 @@ def fit(
     spark = train.sparkSession
     sc = spark.sparkContext
     ship_package(spark)
-    n_rows = train.count()
+    train = train.select("batch_id", "idx", "features", "label").persist()
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.max("batch_id").alias("last")).first()
+    n_rows = stats["n"]
     if n_rows == 0:
         raise ValueError("no training rows")
-    n_batches = train.agg(F.max("batch_id")).first()[0] + 1
+    n_batches = stats["last"] + 1
     n_shards = max(1, math.ceil(n_batches / settings.batches_per_shard))
-    sharded = train.select(
-        F.pmod(F.col("batch_id"), F.lit(n_shards)).alias("shard"), "batch_id", "idx", "features", "label"
-    ).persist()
+    # Partitioned by shard once and kept: every epoch's grouping by shard then
+    # reuses this layout instead of shuffling the examples again.
+    sharded = (
+        train.withColumn("shard", F.pmod(F.col("batch_id"), F.lit(n_shards)))
+        .repartition(n_shards, "shard")
+        .persist()
+    )
+    if validation is not None:
+        validation = validation.select("label", "features").persist()
 
     dim = initial_embedding.shape[1]
     w = cnn.initial_dense(dim, settings.filters, settings.hidden, settings.init_seed)
@@ -355,6 +363,9 @@ def fit(
             entry.update(n=metrics["n"], loss=metrics["loss"], accuracy=metrics["accuracy"])
         run.history.append(entry)
     sharded.unpersist()
+    train.unpersist()
+    if validation is not None:
+        validation.unpersist()
     run.weights = {**{k: a.astype(np.float32) for k, a in w.items()}, "embedding": emb}
     return run
 

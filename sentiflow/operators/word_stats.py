@@ -28,7 +28,10 @@ def occurrence_counts(
     occurrence of its value when it differs from the element before it, so both
     counts come from one pass with one shuffle.
     """
-    sorted_items = F.array_sort(F.col(items_col))
+    # The sorted array is its own column, referenced twice below, so it is
+    # computed once per row rather than once per element inside the lambda.
+    df = df.withColumn("_sorted", F.array_sort(F.col(items_col)))
+    sorted_items = F.col("_sorted")
     flagged = F.transform(
         sorted_items,
         lambda x, i: F.struct(

@@ -16,6 +16,7 @@ from sentiflow.config import SEQUENCE_LENGTH
 from sentiflow.functions.text import clean_text, clean_words, tokenize
 from sentiflow.operators.lookup import encode_tokens, pad_sequence, truncate_sequence
 from sentiflow.operators.vocabulary import VectorVocabulary
+from sentiflow.session import spread
 
 
 def featurize(
@@ -37,6 +38,7 @@ def featurize(
     longer than ``length`` are kept whole unless ``truncate`` is set.  The
     text column is consumed; every other column is carried through.
     """
+    df = spread(df)
     if tweet_aware:
         tokens = tokenize(clean_text(F.col(text_col)))
     else:
@@ -56,7 +58,7 @@ def encode_words(
     layout: str = "aligned",
 ) -> DataFrame:
     """Add ``out_col``: one id per cleaned word of ``text_col``, no padding."""
-    staged = df.withColumn("_tokens", clean_words(F.col(text_col))).drop(text_col)
+    staged = spread(df).withColumn("_tokens", clean_words(F.col(text_col))).drop(text_col)
     return encode_tokens(staged, "_tokens", vocabulary.lookup(layout), out_col=out_col)
 
 

@@ -17,6 +17,7 @@ from sentiflow.plans.featurize import encode_words, featurize
 from sentiflow.operators.lookup import pad_sequence, truncate_sequence
 from sentiflow.sources.catalog import read_raw_tweets as _read_raw_tweets
 from sentiflow.sources.catalog import read_table
+from sentiflow.session import spread
 
 
 def tweets(spark: SparkSession, base: str) -> DataFrame:
@@ -33,7 +34,7 @@ def read_raw_tweets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _per_row(spark: SparkSession, base: str, expr, name: str = "result") -> DataFrame:
-    return tweets(spark, base).select("twitterid", "ingested_at", expr(F.col("tweet")).alias(name))
+    return spread(tweets(spark, base)).select("twitterid", "ingested_at", expr(F.col("tweet")).alias(name))
 
 
 def strip_retweet(spark: SparkSession, base: str) -> DataFrame:

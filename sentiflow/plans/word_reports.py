@@ -19,12 +19,13 @@ from sentiflow.functions.text import sql_words as words_sql
 from sentiflow.operators.numbering import bounded_broadcast
 from sentiflow.operators.word_stats import global_top_k, occurrence_counts, top_k_per_group
 from sentiflow.plans.tweet_queries import tweets, vocabulary
+from sentiflow.session import spread
 
 PERCENTILES = [0.5, 0.9, 0.99, 0.999]
 
 
 def _words(spark: SparkSession, base: str, *cols: str) -> DataFrame:
-    return tweets(spark, base).select(*cols, clean_words(F.col("tweet")).alias("words"))
+    return spread(tweets(spark, base)).select(*cols, clean_words(F.col("tweet")).alias("words"))
 
 
 def _vector_tokens(spark: SparkSession, base: str) -> DataFrame:

@@ -68,3 +68,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED_TO.add(sc.applicationId)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than task slots over all of them.
+
+    Per-row text and JSON work is CPU-bound; a small input stored as one or two
+    row groups would otherwise run in one or two tasks.  Inputs that already
+    have at least as many partitions as the session's default parallelism,
+    as large tables do, are returned unchanged.  Call it on scans and simple
+    projections, whose partition count is known without running a job.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.config import SEQUENCE_LENGTH
 from sentiflow.functions.text import WHITESPACE_CLASS
+from sentiflow.session import spread
 
 _FIELDS = "struct<features: variant, sentiment: variant, twitterid: variant>"
 _INT_MIN, _INT_MAX = -(1 << 31), (1 << 31) - 1
@@ -85,7 +86,7 @@ def classify_feature_lines(lines: DataFrame, *, line_col: str = "line", length:
 
 def feature_lines(df: DataFrame, *, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Classified lines of a ``(path, line_no, line)`` table, with ``split``."""
-    return classify_feature_lines(df.withColumn("split", split_of(F.col("path"))), length=length)
+    return classify_feature_lines(spread(df).withColumn("split", split_of(F.col("path"))), length=length)
 
 
 def valid_records(classified: DataFrame) -> DataFrame:
@@ -128,8 +129,8 @@ def fail_on_invalid(classified: DataFrame) -> DataFrame:
     return checked
 
 
-def read_feature_files(spark: SparkSession, path: str, *, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Read every JSON-lines file under ``path`` into classified lines.
+def read_feature_files(spark: SparkSession, path: str | list[str], *, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Read every JSON-lines file under ``path`` (one folder or several) into classified lines.
 
     Lines get their 1-based number within their file; the split is taken from
     the ``features/<split>/`` folder of each file's path.

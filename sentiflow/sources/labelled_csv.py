@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions.entities import LATIN1_TO_CP1252_FROM, LATIN1_TO_CP1252_TO
 from sentiflow.functions.text import WHITESPACE_CLASS
+from sentiflow.session import spread
 
 # One record: quoted fields (which may span lines) and unquoted runs, up to an
 # unquoted line break.  Possessive quantifiers keep long fields off the stack.
@@ -60,7 +61,7 @@ def parse_labelled_csv(files: DataFrame, *, content_col: str = "content", keep:
         F.regexp_extract_all(text, F.lit(_RECORD), 0),
         lambda r: ~r.rlike("^" + WHITESPACE_CLASS + "*$"),
     )
-    staged = files.select(*keep, records.alias("_records")).select(
+    staged = spread(files).select(*keep, records.alias("_records")).select(
         *keep,
         split_fields(F.element_at("_records", 1)).alias("_header"),
         F.slice("_records", 2, 1 << 30).alias("_tail"),

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from sentiflow.operators.numbering import number_rows
 
 
-def read_numbered_lines(spark: SparkSession, path: str, *, per_file: bool = False) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str | list[str], *, per_file: bool = False) -> DataFrame:
     """Rows ``(file_path, line_index, line)`` for every line under ``path``.
 
+    ``path`` may be a list: the files of all of them are read together, with
+    duplicates kept (one split spread over several shard folders).
+
     ``line_index`` is 0-based and gapless, ordered by file path and then
     position in the file; with ``per_file`` it restarts at 0 in each file.
     Each input split is one numbering block: within a split, rows arrive in

@@ -145,3 +145,18 @@ def test_top_k_per_group_is_exact(spark):
         expect = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
         got = sorted((r for r in top.collect() if r.g == g), key=lambda r: r["rank"])
         assert [(r.word, r.n) for r in got] == [(e[1], e[2]) for e in expect]
+
+
+def test_map_records_expressions_and_python(spark):
+    from sentiflow.operators.records import map_records
+
+    df = spark.createDataFrame([(1, "a b"), (2, None)], "k int, tweet string")
+    by_expr = map_records(df, {"n": F.size(F.split("tweet", " "))}).orderBy("k").collect()
+    assert [r.n for r in by_expr] == [2, None]
+
+    def add_length(batch):
+        batch["length"] = batch["tweet"].str.len().fillna(-1).astype("int64")
+        return batch
+
+    by_python = map_records(df, add_length, "k int, tweet string, length bigint").orderBy("k").collect()
+    assert [r.length for r in by_python] == [3, -1]
