@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -387,3 +388,34 @@ __all__ = [
     "VECTOR_DIM",
     "default_embedding_rows",
 ]
+
+
+# --- pipeline stages -----------------------------------------------------------------
+
+
+class SentimentClassifierModel(Model):
+    """Pipeline stage that adds ``probability`` to rows with ``features``."""
+
+    def __init__(self, model: SentimentModel):
+        super().__init__()
+        self.model = model
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.model.transform(dataset)
+
+
+class SentimentClassifier(Estimator):
+    """Pipeline stage that trains the classifier with :func:`fit`.
+
+    The dataset needs ``batch_id``, ``idx``, ``features`` and ``label``, as
+    the batching operators produce them.
+    """
+
+    def __init__(self, initial_embedding: np.ndarray, settings: TrainingSettings = TrainingSettings()):
+        super().__init__()
+        self.initial_embedding = initial_embedding
+        self.settings = settings
+
+    def _fit(self, dataset: DataFrame) -> SentimentClassifierModel:
+        run = fit(dataset, self.initial_embedding, self.settings)
+        return SentimentClassifierModel(SentimentModel.from_arrays(dataset.sparkSession, run.weights))

@@ -67,10 +67,14 @@ def length_percentiles(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
     """HyperLogLog estimate of distinct words per split and over all rows."""
     words = _words(spark, base, "split").select("split", F.explode("words").alias("word"))
+    # One pass: the roll-up's grand total (split null, which no tweet has)
+    # is the estimate over all rows.
     estimate = F.approx_count_distinct("word", rsd=0.01)
-    per_split = words.groupBy("split").agg(estimate.alias("n_distinct"))
-    overall = words.agg(estimate.alias("n_distinct")).select(F.lit("all").alias("split"), "n_distinct")
-    return per_split.unionByName(overall).select("split", F.col("n_distinct").cast("bigint"))
+    rolled = words.rollup("split").agg(estimate.alias("n_distinct"), F.grouping("split").alias("_total"))
+    return rolled.select(
+        F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.col("split")).alias("split"),
+        F.col("n_distinct").cast("bigint"),
+    )
 
 
 def overlong_tweets(spark: SparkSession, base: str) -> DataFrame:

@@ -96,3 +96,18 @@ def test_training_lowers_loss_on_separable_data(spark):
     assert losses[-1] < losses[0]
     again = fit(train, embedding, settings)
     assert all(np.array_equal(again.weights[k], run.weights[k]) for k in run.weights)
+
+
+def test_pipeline_stages(spark):
+    from pyspark.ml import Pipeline
+
+    from sentiflow.operators.model import SentimentClassifier
+
+    # Made-up sequences for the test: id 2 marks positive rows.
+    rows = [(i, i // 10, [2 if i % 2 == 0 else 3] * 4 + [0] * 4, 1.0 if i % 2 == 0 else 0.0) for i in range(40)]
+    train = spark.createDataFrame(rows, "idx long, batch_id long, features array<int>, label double")
+    embedding = np.random.default_rng(5).normal(0, 0.3, (4, 3)).astype(np.float32)
+    stage = SentimentClassifier(embedding, TrainingSettings(epochs=1, filters=3, hidden=2))
+    fitted = Pipeline(stages=[stage]).fit(train)
+    scored = fitted.transform(train.select("idx", "features")).collect()
+    assert len(scored) == 40 and all(0.0 <= r.probability <= 1.0 for r in scored)
