@@ -40,20 +40,19 @@ def classify_feature_lines(lines: DataFrame, *, line_col: str = "line", length:
     ``sentiment_value double`` and ``twitterid bigint`` as parsed.
     """
     line = F.col(line_col)
-    parsed = lines.withColumn(
-        "_obj", F.try_variant_get(F.try_parse_json(line), "$", _FIELDS)
+    obj = F.try_variant_get(F.try_parse_json(line), "$", _FIELDS)
+    # Parse once per line: the parsed parts come out of a one-element unnest,
+    # which later filters (on the reason) cannot be pushed beneath, so the
+    # parse is never repeated inside a pushed-down predicate.
+    parts = F.struct(
+        obj.alias("_obj"),
+        F.schema_of_variant(obj["features"]).alias("_ftype"),
+        F.try_variant_get(obj["features"], "$", "array<bigint>").alias("_arr"),
+        F.schema_of_variant(obj["sentiment"]).alias("_stype"),
     )
+    staged = lines.select("*", F.inline(F.array(parts)))
     feats = F.col("_obj.features")
     sent = F.col("_obj.sentiment")
-    ftype = F.schema_of_variant(feats)
-    stype = F.schema_of_variant(sent)
-    staged = parsed.withColumns(
-        {
-            "_ftype": ftype,
-            "_arr": F.try_variant_get(feats, "$", "array<bigint>"),
-            "_stype": stype,
-        }
-    )
     arr = F.col("_arr")
     is_array = F.col("_ftype").startswith("ARRAY<")
     ints_only = (
