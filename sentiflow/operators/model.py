@@ -219,11 +219,22 @@ _DELTA_SCHEMA = (
 )
 
 
+def _list_column(rows: np.ndarray) -> pa.Array:
+    """A 2-D float array as an Arrow list column, one list per row."""
+    rows = np.ascontiguousarray(rows, dtype=np.float64)
+    offsets = np.arange(rows.shape[0] + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()))
+
+
 def _shard_trainer(broadcast, settings: TrainingSettings):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(table: pa.Table) -> pa.Table:
         g = broadcast.value
-        pdf = pdf.sort_values(["_order", "batch_id", "idx"])
-        ids = np.stack(pdf["features"].to_numpy()).astype(np.int64)
+        order = np.lexsort(
+            (table.column("idx").to_numpy(), table.column("batch_id").to_numpy(), table.column("_order").to_numpy())
+        )
+        table = table.take(pa.array(order))
+        features = table.column("features").combine_chunks()
+        ids = features.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(table.num_rows, -1)
         cnn.check_ids(ids, g["emb"].shape[0])
         row_ids = np.unique(ids)
         state = {
@@ -236,26 +247,41 @@ def _shard_trainer(broadcast, settings: TrainingSettings):
             "row_ids": row_ids,
             "t": g["t"],
         }
-        labels = pdf["label"].to_numpy(dtype=np.float64)
-        batch_ids = pdf["batch_id"].to_numpy()
+        labels = table.column("label").to_numpy().astype(np.float64)
+        batch_ids = table.column("batch_id").to_numpy()
         cuts = np.flatnonzero(np.diff(batch_ids)) + 1
-        batches = [(ids[s], labels[s]) for s in np.split(np.arange(len(pdf)), cuts)]
+        batches = [(ids[sl], labels[sl]) for sl in np.split(np.arange(table.num_rows), cuts)]
         new, _losses, steps = cnn.train_shard(batches, state, settings.adam)
-        n = len(pdf)
-        shard = int(pdf["shard"].iloc[0])
-        out = []
+        n = table.num_rows
+        shard = int(table.column("shard")[0].as_py())
+        names, rows, dws, dms, dvs = [], [], [], [], []
         for name in cnn.DENSE_TENSORS:
             dw = cnn.tensor_rows(name, n * (new["w"][name] - state["w"][name]))
-            dm = cnn.tensor_rows(name, n * (new["m"][name] - state["m"][name]))
-            dv = cnn.tensor_rows(name, n * (new["v"][name] - state["v"][name]))
-            for r in range(dw.shape[0]):
-                out.append((shard, name, r, n, steps, dw[r], dm[r], dv[r]))
-        dw = n * (new["emb"] - state["emb"])
-        dm = n * (new["emb_m"] - state["emb_m"])
-        dv = n * (new["emb_v"] - state["emb_v"])
-        for i, r in enumerate(row_ids):
-            out.append((shard, "embedding", int(r), n, steps, dw[i], dm[i], dv[i]))
-        return pd.DataFrame(out, columns=["shard", "tensor", "row", "n", "steps", "dw", "dm", "dv"])
+            names += [name] * dw.shape[0]
+            rows.append(np.arange(dw.shape[0]))
+            dws.append(dw)
+            dms.append(cnn.tensor_rows(name, n * (new["m"][name] - state["m"][name])))
+            dvs.append(cnn.tensor_rows(name, n * (new["v"][name] - state["v"][name])))
+        names += ["embedding"] * len(row_ids)
+        total = len(names)
+        width_columns = []
+        for parts, emb_part in ((dws, new["emb"] - state["emb"]), (dms, new["emb_m"] - state["emb_m"]), (dvs, new["emb_v"] - state["emb_v"])):
+            # Dense tensors and embedding rows have different widths; each goes
+            # into the list column as its own run of lists.
+            lists = [_list_column(p) for p in parts] + [_list_column(n * emb_part)]
+            width_columns.append(pa.concat_arrays(lists))
+        return pa.table(
+            {
+                "shard": pa.array(np.full(total, shard, dtype=np.int64)),
+                "tensor": pa.array(names),
+                "row": pa.array(np.concatenate(rows + [row_ids]).astype(np.int32)),
+                "n": pa.array(np.full(total, n, dtype=np.int64)),
+                "steps": pa.array(np.full(total, steps, dtype=np.int32)),
+                "dw": width_columns[0],
+                "dm": width_columns[1],
+                "dv": width_columns[2],
+            }
+        )
 
     return run
 
@@ -327,7 +353,7 @@ def fit(
         state = {"w": w, "m": m, "v": v, "emb": emb, "emb_m": emb_m, "emb_v": emb_v, "t": t}
         bc = sc.broadcast(state)
         ordered = sharded.withColumn("_order", batch_order_key(settings.shuffle_seed, epoch=F.lit(epoch), batch_id="batch_id"))
-        deltas = ordered.groupBy("shard").applyInPandas(_shard_trainer(bc, settings), _DELTA_SCHEMA)
+        deltas = ordered.groupBy("shard").applyInArrow(_shard_trainer(bc, settings), _DELTA_SCHEMA)
         summed = deltas.groupBy("tensor", "row").agg(
             _ordered_sum("dw").alias("dw"),
             _ordered_sum("dm").alias("dm"),
