@@ -146,3 +146,46 @@ SELECT split,
        count(*) FILTER (WHERE blank)::BIGINT AS n_blank
 FROM c GROUP BY split
 """
+
+_FEATURES_SQL = "CAST(json_extract(j, '$.features') AS INTEGER[])"
+_LABEL_SQL = "json_extract(j, '$.sentiment')::DOUBLE / 4"
+
+READ_FEATURE_LINES_SQL = _CLASSIFIED_LINES_CTE + f"""
+SELECT split, path, line_no, {_FEATURES_SQL} AS features,
+       json_extract(j, '$.sentiment')::DOUBLE::BIGINT AS sentiment,
+       json_extract(j, '$.twitterid')::BIGINT AS twitterid
+FROM c WHERE valid
+"""
+INVALID_FEATURE_LINES_SQL = _CLASSIFIED_LINES_CTE + """
+SELECT split, path, line_no,
+       CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'json'
+            WHEN json_type(j, '$.features') IS NULL OR json_type(j, '$.features') = 'NULL' THEN 'features_missing'
+            WHEN json_type(j, '$.features') <> 'ARRAY'
+                 OR NOT coalesce(list_bool_and(list_transform(json_extract(j, '$.features[*]'),
+                                                              lambda x: json_type(x) IN ('BIGINT', 'UBIGINT'))), true)
+                 THEN 'features_type'
+            WHEN json_array_length(j, '$.features') <> 140 THEN 'length'
+            ELSE 'sentiment_missing' END AS reason,
+       CASE WHEN json_type(j, '$.features') = 'ARRAY' THEN json_array_length(j, '$.features')::INTEGER END AS n_features,
+       json_extract(j, '$.twitterid')::BIGINT AS twitterid
+FROM c WHERE NOT blank AND NOT valid
+"""
+LOAD_SPLIT_DATASET_SQL = _CLASSIFIED_LINES_CTE + f""",
+n AS (SELECT split, path, line_no, j,
+             (row_number() OVER (PARTITION BY split ORDER BY path, line_no) - 1)::BIGINT AS idx
+      FROM c WHERE valid)
+SELECT split, path, line_no, idx, idx // 100 AS batch_id, {_LABEL_SQL} AS label, {_FEATURES_SQL} AS features
+FROM n
+"""
+REPEAT_EPOCHS_SQL = _CLASSIFIED_LINES_CTE + f""",
+n AS (SELECT split, path, line_no, j,
+             (row_number() OVER (PARTITION BY split ORDER BY path, line_no) - 1)::BIGINT AS idx
+      FROM c WHERE valid)
+SELECT split, path, line_no, e.epoch::INTEGER AS epoch, idx // 100 AS batch_id, {_LABEL_SQL} AS label
+FROM n, range(1, 11) AS e(epoch)
+"""
+FEATURE_ID_USAGE_SQL = _CLASSIFIED_LINES_CTE + f""",
+t AS (SELECT row_number() OVER () AS rid, {_FEATURES_SQL} AS f FROM c WHERE valid AND split = 'train'),
+u AS (SELECT rid, unnest(f) AS id FROM t)
+SELECT id::INTEGER AS id, count(*)::BIGINT AS n, count(DISTINCT rid)::BIGINT AS n_rows FROM u GROUP BY id
+"""

@@ -164,3 +164,35 @@ DROP_URLS_SQL = (
 CLEAN_TEXT_SQL = (
     f"SELECT twitterid, ingested_at, array_to_string({T.sql_clean_words('tweet')}, ' ') AS cleaned FROM raw_tweets"
 )
+
+# Aligned ids: the vector lines in line order, the first '<unk>' line taken
+# out (it becomes id 1), the rest numbered from 2; a token keeps its first id.
+_ALIGNED_VOCABULARY_CTE = f"""
+vl AS (SELECT line_no, {T.sql_words('line')} AS f FROM vector_lines),
+tok AS (SELECT line_no, CASE WHEN len(f) = 26 THEN f[1] ELSE '' END AS token FROM vl),
+unk AS (SELECT min(line_no) AS unk_line FROM tok WHERE token = '<unk>'),
+ranked AS (SELECT token, row_number() OVER (ORDER BY line_no) + 1 AS id
+           FROM tok WHERE line_no IS DISTINCT FROM (SELECT unk_line FROM unk)),
+vocab AS (SELECT token, min(id) AS id FROM ranked GROUP BY token)"""
+
+_ENCODED_CTE = f"""WITH {_ALIGNED_VOCABULARY_CTE},
+rows AS (SELECT row_number() OVER () AS rid, twitterid, ingested_at,
+                {T.sql_clean_words('tweet')} AS words FROM raw_tweets),
+pieces AS (SELECT rid, unnest(words) AS token, unnest(range(len(words))) AS pos FROM rows),
+ids AS (SELECT p.rid, list(coalesce(v.id, 1)::INTEGER ORDER BY p.pos) AS ids
+        FROM pieces p LEFT JOIN vocab v ON p.token = v.token GROUP BY p.rid),
+encoded AS (SELECT r.twitterid, r.ingested_at,
+                   CASE WHEN r.words IS NULL THEN NULL ELSE coalesce(i.ids, []::INTEGER[]) END AS ids
+            FROM rows r LEFT JOIN ids i USING (rid))"""
+
+ENCODE_TOKENS_SQL = _ENCODED_CTE + "\nSELECT twitterid, ingested_at, ids FROM encoded"
+PAD_SEQUENCES_SQL = _ENCODED_CTE + """
+SELECT twitterid, ingested_at,
+       CASE WHEN ids IS NULL THEN NULL
+            ELSE list_concat(ids, list_transform(range(greatest(0, 140 - len(ids))), lambda x: 0::INTEGER)) END AS ids
+FROM encoded"""
+TRUNCATE_SEQUENCES_SQL = _ENCODED_CTE + """
+SELECT twitterid, ingested_at,
+       CASE WHEN ids IS NULL THEN NULL
+            ELSE list_concat(ids[1:140], list_transform(range(greatest(0, 140 - len(ids))), lambda x: 0::INTEGER)) END AS ids
+FROM encoded"""

@@ -30,6 +30,14 @@ CASES = [
     (D.number_feature_rows, D.NUMBER_FEATURE_ROWS_SQL),
     (D.assign_batches, D.ASSIGN_BATCHES_SQL),
     (D.dataset_stats, D.DATASET_STATS_SQL),
+    (D.read_feature_lines, D.READ_FEATURE_LINES_SQL),
+    (D.invalid_feature_lines, D.INVALID_FEATURE_LINES_SQL),
+    (D.load_split_dataset, D.LOAD_SPLIT_DATASET_SQL),
+    (D.repeat_epochs, D.REPEAT_EPOCHS_SQL),
+    (D.feature_id_usage, D.FEATURE_ID_USAGE_SQL),
+    (Q.encode_tokens, Q.ENCODE_TOKENS_SQL),
+    (Q.pad_sequences, Q.PAD_SEQUENCES_SQL),
+    (Q.truncate_sequences, Q.TRUNCATE_SEQUENCES_SQL),
 ]
 
 
