@@ -107,7 +107,7 @@ def feature_id_usage(spark: SparkSession, base: str) -> DataFrame:
 
 # --- SQL statements of what the queries above return (DuckDB) ---------------------
 
-_CLASSIFIED_LINES_CTE = r"""
+CLASSIFIED_LINES_CTE = r"""
 WITH l AS (
   SELECT path, line_no, line,
          regexp_extract(path, '(?:^|/)features/([^/]+)/', 1) AS split,
@@ -126,11 +126,11 @@ c AS (
   FROM l
 )"""
 
-NUMBER_FEATURE_ROWS_SQL = _CLASSIFIED_LINES_CTE + """
+NUMBER_FEATURE_ROWS_SQL = CLASSIFIED_LINES_CTE + """
 SELECT split, path, line_no, (row_number() OVER (PARTITION BY split ORDER BY path, line_no) - 1)::BIGINT AS idx
 FROM c WHERE valid
 """
-ASSIGN_BATCHES_SQL = _CLASSIFIED_LINES_CTE + """,
+ASSIGN_BATCHES_SQL = CLASSIFIED_LINES_CTE + """,
 n AS (SELECT split, path, line_no,
              (row_number() OVER (PARTITION BY split ORDER BY path, line_no) - 1) // 100 AS batch_id
       FROM c WHERE valid)
@@ -138,7 +138,7 @@ SELECT split, path, line_no, batch_id::BIGINT AS batch_id,
        (count(*) OVER (PARTITION BY split, batch_id))::BIGINT AS batch_size
 FROM n
 """
-DATASET_STATS_SQL = _CLASSIFIED_LINES_CTE + """
+DATASET_STATS_SQL = CLASSIFIED_LINES_CTE + """
 SELECT split,
        count(*) FILTER (WHERE valid)::BIGINT AS n_rows,
        ceil(count(*) FILTER (WHERE valid) / 100)::BIGINT AS n_batches,
@@ -150,13 +150,13 @@ FROM c GROUP BY split
 _FEATURES_SQL = "CAST(json_extract(j, '$.features') AS INTEGER[])"
 _LABEL_SQL = "json_extract(j, '$.sentiment')::DOUBLE / 4"
 
-READ_FEATURE_LINES_SQL = _CLASSIFIED_LINES_CTE + f"""
+READ_FEATURE_LINES_SQL = CLASSIFIED_LINES_CTE + f"""
 SELECT split, path, line_no, {_FEATURES_SQL} AS features,
        json_extract(j, '$.sentiment')::DOUBLE::BIGINT AS sentiment,
        json_extract(j, '$.twitterid')::BIGINT AS twitterid
 FROM c WHERE valid
 """
-INVALID_FEATURE_LINES_SQL = _CLASSIFIED_LINES_CTE + """
+INVALID_FEATURE_LINES_SQL = CLASSIFIED_LINES_CTE + """
 SELECT split, path, line_no,
        CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'json'
             WHEN json_type(j, '$.features') IS NULL OR json_type(j, '$.features') = 'NULL' THEN 'features_missing'
@@ -170,21 +170,21 @@ SELECT split, path, line_no,
        json_extract(j, '$.twitterid')::BIGINT AS twitterid
 FROM c WHERE NOT blank AND NOT valid
 """
-LOAD_SPLIT_DATASET_SQL = _CLASSIFIED_LINES_CTE + f""",
+LOAD_SPLIT_DATASET_SQL = CLASSIFIED_LINES_CTE + f""",
 n AS (SELECT split, path, line_no, j,
              (row_number() OVER (PARTITION BY split ORDER BY path, line_no) - 1)::BIGINT AS idx
       FROM c WHERE valid)
 SELECT split, path, line_no, idx, idx // 100 AS batch_id, {_LABEL_SQL} AS label, {_FEATURES_SQL} AS features
 FROM n
 """
-REPEAT_EPOCHS_SQL = _CLASSIFIED_LINES_CTE + f""",
+REPEAT_EPOCHS_SQL = CLASSIFIED_LINES_CTE + f""",
 n AS (SELECT split, path, line_no, j,
              (row_number() OVER (PARTITION BY split ORDER BY path, line_no) - 1)::BIGINT AS idx
       FROM c WHERE valid)
 SELECT split, path, line_no, e.epoch::INTEGER AS epoch, idx // 100 AS batch_id, {_LABEL_SQL} AS label
 FROM n, range(1, 11) AS e(epoch)
 """
-FEATURE_ID_USAGE_SQL = _CLASSIFIED_LINES_CTE + f""",
+FEATURE_ID_USAGE_SQL = CLASSIFIED_LINES_CTE + f""",
 t AS (SELECT row_number() OVER () AS rid, {_FEATURES_SQL} AS f FROM c WHERE valid AND split = 'train'),
 u AS (SELECT rid, unnest(f) AS id FROM t)
 SELECT id::INTEGER AS id, count(*)::BIGINT AS n, count(DISTINCT rid)::BIGINT AS n_rows FROM u GROUP BY id

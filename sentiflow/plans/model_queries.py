@@ -23,7 +23,7 @@ from sentiflow.operators.model import (
     fit,
 )
 from sentiflow.operators.vocabulary import VectorVocabulary
-from sentiflow.plans.dataset_queries import valid_lines
+from sentiflow.plans.dataset_queries import CLASSIFIED_LINES_CTE, valid_lines
 from sentiflow.session import new_scratch_path
 from sentiflow.config import BATCH_SIZE
 from sentiflow.sources.catalog import read_table
@@ -124,3 +124,13 @@ def train_evaluate_job(spark: SparkSession, base: str) -> DataFrame:
     saved = SentimentModel.load(spark, out)
     eval_rows = training_rows(spark, base, "eval").select("label", "features")
     return evaluate(saved.transform(eval_rows), []).select("n", "loss", "accuracy")
+
+
+# --- SQL statement of the embedding lookup (DuckDB) ------------------------------
+
+EMBED_SEQUENCES_SQL = CLASSIFIED_LINES_CTE + """,
+v AS (SELECT path, line_no, CAST(json_extract(j, '$.features') AS INTEGER[]) AS f FROM c WHERE valid),
+p AS (SELECT path, line_no, unnest(f) AS id, unnest(range(len(f)))::INTEGER AS pos FROM v),
+e AS (SELECT DISTINCT "row" AS id, vals FROM model_weights WHERE tensor = 'embedding')
+SELECT p.path, p.line_no, p.pos, p.id, e.vals AS vector FROM p JOIN e ON p.id = e.id
+"""

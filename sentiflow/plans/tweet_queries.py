@@ -196,3 +196,35 @@ SELECT twitterid, ingested_at,
        CASE WHEN ids IS NULL THEN NULL
             ELSE list_concat(ids[1:140], list_transform(range(greatest(0, 140 - len(ids))), lambda x: 0::INTEGER)) END AS ids
 FROM encoded"""
+
+_LINE_ORDER_VOCABULARY_CTE = f"""
+vl AS (SELECT line_no, {T.sql_words('line')} AS f FROM vector_lines),
+tok AS (SELECT line_no, CASE WHEN len(f) = 26 THEN f[1] ELSE '' END AS token FROM vl),
+vocab AS (SELECT token, min(line_no) - 1 AS id FROM tok GROUP BY token),
+miss AS (SELECT min(line_no) - 1 AS id FROM tok WHERE token = '<unk>')"""
+_UNKNOWN_FIRST_VOCABULARY_CTE = f"""
+vl AS (SELECT line_no, {T.sql_words('line')} AS f FROM vector_lines),
+tok AS (SELECT line_no, CASE WHEN len(f) = 26 THEN f[1] ELSE '' END AS token FROM vl),
+firsts AS (SELECT min(line_no) FILTER (WHERE token = '<unknown>') AS u1,
+                  min(line_no) FILTER (WHERE token = '<unk>') AS u2 FROM tok),
+listed AS (SELECT 0 AS id, '<unknown>' AS token UNION ALL SELECT 1, '<pad>'
+           UNION ALL SELECT row_number() OVER (ORDER BY line_no) + 1, token FROM tok, firsts
+           WHERE line_no IS DISTINCT FROM u1 AND line_no IS DISTINCT FROM u2),
+vocab AS (SELECT token, min(id) AS id FROM listed GROUP BY token),
+miss AS (SELECT 0 AS id)"""
+
+
+def _encoded_sql(vocabulary_cte: str) -> str:
+    return f"""WITH {vocabulary_cte},
+rows AS (SELECT row_number() OVER () AS rid, twitterid, ingested_at,
+                {T.sql_clean_words('tweet')} AS words FROM raw_tweets),
+pieces AS (SELECT rid, unnest(words) AS token, unnest(range(len(words))) AS pos FROM rows),
+ids AS (SELECT p.rid, list(coalesce(v.id, (SELECT id FROM miss))::INTEGER ORDER BY p.pos) AS ids
+        FROM pieces p LEFT JOIN vocab v ON p.token = v.token GROUP BY p.rid)
+SELECT r.twitterid, r.ingested_at,
+       CASE WHEN r.words IS NULL THEN NULL ELSE coalesce(i.ids, []::INTEGER[]) END AS ids
+FROM rows r LEFT JOIN ids i USING (rid)"""
+
+
+ENCODE_TOKENS_LINE_ORDER_SQL = _encoded_sql(_LINE_ORDER_VOCABULARY_CTE)
+ENCODE_TOKENS_UNKNOWN_FIRST_SQL = _encoded_sql(_UNKNOWN_FIRST_VOCABULARY_CTE)

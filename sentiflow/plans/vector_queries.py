@@ -58,3 +58,43 @@ def duplicate_vector_tokens(spark: SparkSession, base: str) -> DataFrame:
         F.array_sort(F.collect_list(F.col("line_no").cast("bigint"))).alias("lines"),
     )
     return grouped.where(F.col("n") > 1)
+
+
+# --- SQL statements of what the queries above return (DuckDB) ---------------------
+
+_VECTOR_TOKENS_CTE = f"""
+vl AS (SELECT line_no, {sql_words('line')} AS f FROM vector_lines),
+tok AS (SELECT line_no, CASE WHEN len(f) = 26 THEN f[1] ELSE '' END AS token,
+               CAST(list_slice(f, len(f) - 24, len(f)) AS FLOAT[]) AS vector
+        FROM vl)"""
+
+VOCABULARY_FILE_JOB_SQL = f"WITH {_VECTOR_TOKENS_CTE}\nSELECT (line_no - 1)::BIGINT AS id, token FROM tok"
+READ_VOCABULARY_SQL = VOCABULARY_FILE_JOB_SQL
+READ_WORD_VECTORS_SQL = f"WITH {_VECTOR_TOKENS_CTE}\nSELECT line_no, token, vector FROM tok"
+RESERVE_TOKENS_SQL = f"""WITH {_VECTOR_TOKENS_CTE},
+firsts AS (SELECT min(line_no) FILTER (WHERE token = '<unknown>') AS u1,
+                  min(line_no) FILTER (WHERE token = '<unk>') AS u2 FROM tok),
+keep AS (SELECT token, line_no FROM tok, firsts
+         WHERE line_no IS DISTINCT FROM u1 AND line_no IS DISTINCT FROM u2)
+SELECT 0::BIGINT AS id, '<unknown>' AS token
+UNION ALL SELECT 1::BIGINT, '<pad>'
+UNION ALL SELECT (row_number() OVER (ORDER BY line_no) + 1)::BIGINT, token FROM keep
+"""
+_PREPARED_CTE = f"""{_VECTOR_TOKENS_CTE},
+unk AS (SELECT min(line_no) AS unk_line FROM tok WHERE token = '<unk>'),
+zeros AS (SELECT list_transform(range(25), lambda x: 0::FLOAT) AS z),
+prepared AS (
+  SELECT 0 AS id, '<pad>' AS token, (SELECT z FROM zeros) AS vector
+  UNION ALL
+  SELECT 1, '<unknown>', coalesce((SELECT vector FROM tok WHERE line_no = (SELECT unk_line FROM unk)),
+                                  (SELECT z FROM zeros))
+  UNION ALL
+  SELECT (row_number() OVER (ORDER BY line_no) + 1)::INTEGER, token, vector
+  FROM tok WHERE line_no IS DISTINCT FROM (SELECT unk_line FROM unk))"""
+PREPARE_VECTORS_JOB_SQL = f"WITH {_PREPARED_CTE}\nSELECT id::INTEGER AS id, token, vector FROM prepared"
+EMBEDDING_TABLE_SQL = f"""WITH {_PREPARED_CTE},
+size AS (SELECT count(DISTINCT "row") AS n FROM model_weights WHERE tensor = 'embedding'),
+ids AS (SELECT range::INTEGER AS id FROM range((SELECT n FROM size)))
+SELECT ids.id, coalesce(p.vector, (SELECT z FROM zeros)) AS vector
+FROM ids LEFT JOIN prepared p ON p.id = ids.id
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from sentiflow.plans import dataset_queries as D
+from sentiflow.plans import jobs as J
+from sentiflow.plans import model_queries as M
 from sentiflow.plans import tweet_queries as Q
 from sentiflow.plans import vector_queries as V
 from sentiflow.plans import word_reports as W
@@ -38,6 +40,15 @@ CASES = [
     (Q.encode_tokens, Q.ENCODE_TOKENS_SQL),
     (Q.pad_sequences, Q.PAD_SEQUENCES_SQL),
     (Q.truncate_sequences, Q.TRUNCATE_SEQUENCES_SQL),
+    (Q.encode_tokens_line_order, Q.ENCODE_TOKENS_LINE_ORDER_SQL),
+    (Q.encode_tokens_unknown_first, Q.ENCODE_TOKENS_UNKNOWN_FIRST_SQL),
+    (V.reserve_tokens, V.RESERVE_TOKENS_SQL),
+    (V.read_word_vectors, V.READ_WORD_VECTORS_SQL),
+    (V.embedding_table, V.EMBEDDING_TABLE_SQL),
+    (J.prepare_vectors_job, V.PREPARE_VECTORS_JOB_SQL),
+    (J.vocabulary_file_job, V.VOCABULARY_FILE_JOB_SQL),
+    (J.read_vocabulary_job, V.READ_VOCABULARY_SQL),
+    (M.embed_sequences, M.EMBED_SEQUENCES_SQL),
 ]
 
 
