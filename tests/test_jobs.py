@@ -72,3 +72,54 @@ def test_csv_reader_matches_pandas(spark, sf001):
             expected[(path, i + 1, split, int(s) if s.strip() else None, t)] += 1
     got = Counter(tuple(r) for r in csv_queries.read_labelled_csv(spark, sf001).collect())
     assert got == expected
+
+
+def _weights_from_duckdb(base):
+    import numpy as np
+
+    rows = duckdb.sql(f"SELECT DISTINCT tensor, \"row\", vals FROM '{base}/model_weights.parquet'").fetchall()
+    tensors = {}
+    for name, row, vals in rows:
+        tensors.setdefault(name, {})[row] = vals
+    return {k: np.array([v[i] for i in sorted(v)], dtype=float) for k, v in tensors.items()}
+
+
+def test_scores_match_numpy_brute_force(spark, sf001):
+    import json
+
+    import numpy as np
+
+    from sentiflow.plans import model_queries
+
+    w = _weights_from_duckdb(sf001)
+    lines = {(p, n): line for p, n, line in duckdb.sql(f"SELECT path, line_no, line FROM '{sf001}/feature_lines.parquet'").fetchall()}
+    emb, k, cb = w["embedding"], w["conv_kernel"], w["conv_bias"][0]
+    worst = 0.0
+    scored = model_queries.score_features_job(spark, sf001).collect()
+    docs = {(r.path, r.line_no): r.doc_vector for r in model_queries.encode_documents(spark, sf001).collect()}
+    for r in scored:
+        x = emb[json.loads(lines[(r.path, r.line_no)])["features"]]
+        pooled = np.maximum(x[:-1] @ k[:25] + x[1:] @ k[25:] + cb, 0).max(axis=0)
+        hidden = np.maximum(pooled @ w["hidden_kernel"] + w["hidden_bias"][0], 0)
+        p = 1 / (1 + np.exp(-(hidden @ w["output_kernel"] + w["output_bias"][0])[0]))
+        worst = max(worst, abs(p - r.probability), float(np.abs(pooled - docs[(r.path, r.line_no)]).max()))
+    assert len(scored) == len(docs) > 0
+    assert worst < 1e-9
+
+
+def test_training_improves_eval_loss(spark, sf001):
+    import numpy as np
+
+    from sentiflow.operators.model import SentimentModel, evaluate
+    from sentiflow.plans import model_queries
+
+    result = model_queries.train_evaluate_job(spark, sf001).first()
+    eval_rows = model_queries.training_rows(spark, sf001, "eval").select("label", "features")
+    embedding = model_queries.initial_embedding(spark, sf001)
+    from sentiflow.operators import cnn
+
+    untrained = {**cnn.initial_dense(embedding.shape[1], 100, 100, 0), "embedding": embedding}
+    before = evaluate(SentimentModel.from_arrays(spark, untrained).transform(eval_rows), []).first()
+    assert result.n == before.n > 0
+    assert np.isfinite(result.loss) and result.loss < before.loss
+    assert 0.0 <= result.accuracy <= 1.0
