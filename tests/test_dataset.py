@@ -23,6 +23,7 @@ def _line(features, sentiment=4, **extra):
 
 GOOD = [3] * 10 + [0] * 130
 
+# Made-up feature lines for the test, several deliberately broken.
 LINES = [
     (1, _line(GOOD, 0)),
     (2, "   "),
@@ -122,6 +123,7 @@ def test_csv_windows_1252_and_quoting(spark):
 
 
 def test_csv_header_by_name(spark):
+    # Made-up file for the test.
     raw = b"Sentiment,ItemID,Tweet\n,9,x\n2,8,\"a,b\"\n"
     out = parse_labelled_csv(_csv_file(spark, "labelled/eval/b.csv", "eval", raw)).orderBy("record_no").collect()
     assert [(r.sentiment, r.tweet) for r in out] == [(None, "x"), (2, "a,b")]

@@ -12,6 +12,7 @@ def _apply(spark, fn, values):
     return [r[0] for r in df.select(fn("t")).collect()]
 
 
+# Made-up tweets for the test, with the markup the cleaning rules act on.
 CLEANING = [
     ("RT @bob: great day #sun http://t.co/x", "great day"),
     ("SMART move", "SMAmove"),
@@ -52,6 +53,7 @@ def test_strip_retweet_and_word_filters(spark):
     assert _apply(spark, T.normalize_whitespace, ["  a \n\n b  ", "\t"]) == ["a b", ""]
 
 
+# Made-up tweets for the test.
 TOKENS = [
     ("Sooooo good!!!!!", ["Sooo", "good", "!", "!", "!"]),
     ("can't wait :-)", ["can't", "wait", ":-)"]),

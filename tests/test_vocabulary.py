@@ -18,6 +18,7 @@ def _vocab(spark, tokens, dim=2):
     [("line_order", [1, 2, 3, 0]), ("unknown_first", [3, 0, 4, 2]), ("aligned", [3, 1, 4, 2])],
 )
 def test_layouts_golden(spark, layout, ids):
+    # A made-up word list and tweet tokens for the test.
     vocab = _vocab(spark, ["the", "good", "<unk>", "day", "good"])
     df = spark.createDataFrame([(["good", "Good", "day", "the"],), ([],), (None,)], "tokens array<string>")
     out = encode_tokens(df, "tokens", vocab.lookup(layout))
