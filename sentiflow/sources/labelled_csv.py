@@ -69,6 +69,10 @@ def parse_labelled_csv(files: DataFrame, *, content_col: str = "content", keep:
     # Unnest only the records; the small header array rides along, the file's
     # text does not.
     exploded = staged.select(*keep, "_header", F.posexplode("_tail").alias("_pos", "_record"))
+    # A file arrives as one row, so its records start out in one task; spread
+    # them by (file, position) so that a large file's records are parsed, and
+    # later featurized, by many tasks.
+    exploded = exploded.repartition(*[F.col(k) for k in keep], F.col("_pos"))
     fields = exploded.withColumn("_fields", split_fields(F.col("_record")))
     header = F.col("_header")
     return fields.select(
