@@ -347,6 +347,11 @@ def fit(
     emb = np.asarray(initial_embedding, dtype=np.float32).copy()
     emb_m = np.zeros_like(emb)
     emb_v = np.zeros_like(emb)
+    # The weights and both Adam moments are shipped to every executor each
+    # epoch; their size is fixed by the vocabulary and checked here.
+    state_bytes = 3 * (emb.nbytes + model_bytes(w))
+    if state_bytes > MODEL_BROADCAST_BYTES:
+        raise ValueError(f"training state of {state_bytes} bytes exceeds the broadcast limit of {MODEL_BROADCAST_BYTES}")
     t = 0
     run = TrainingRun(weights={})
     for epoch in range(1, settings.epochs + 1):
