@@ -123,3 +123,29 @@ def test_training_improves_eval_loss(spark, sf001):
     assert result.n == before.n > 0
     assert np.isfinite(result.loss) and result.loss < before.loss
     assert 0.0 <= result.accuracy <= 1.0
+
+
+def test_split_job_writes_one_explicit_path_per_split(spark, sf001, tmp_path):
+    paths = {split: str(tmp_path / f"{split}-features") for split in ("train", "dev", "eval")}
+    jobs.run_featurize_splits_job(spark, sf001, paths)
+    expected = Counter(r.split for r in csv_queries.read_labelled_csv(spark, sf001).collect())
+    for split, path in paths.items():
+        rows = spark.read.schema(sinks.FEATURE_SCHEMA).json(path).collect()
+        assert len(rows) == expected[split]
+        assert all(r.features is None or len(r.features) >= 140 for r in rows)
+    with pytest.raises(Exception):
+        jobs.run_featurize_splits_job(spark, sf001, paths)
+
+
+def test_featurizer_stage(spark):
+    from sentiflow.operators.vocabulary import VectorVocabulary
+    from sentiflow.plans.featurize import TweetFeaturizer
+
+    # Made-up vector lines and tweets for the test.
+    lines = spark.createDataFrame([(1, "good 1 0"), (2, "<unk> 0 0"), (3, "day 0 1")], "line_no long, line string")
+    vocab = VectorVocabulary(lines, dim=2)
+    tweets = spark.createDataFrame([(1, "RT @x: good day!"), (2, None)], "k int, tweet string")
+    stage = TweetFeaturizer(vocab, length=4, truncate=True)
+    out = {r.k: (r.tweet, r.features) for r in stage.transform(tweets).collect()}
+    assert out[1] == ("RT @x: good day!", [2, 3, 1, 0])
+    assert out[2] == (None, None)
