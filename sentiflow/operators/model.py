@@ -28,9 +28,7 @@ from sentiflow.config import (
     MODEL_BROADCAST_BYTES,
     NUM_EPOCHS,
     NUM_FILTERS,
-    SEQUENCE_LENGTH,
     SHUFFLE_SEED,
-    VECTOR_DIM,
 )
 from sentiflow.operators import cnn
 from sentiflow.operators.batching import batch_order_key
@@ -415,8 +413,6 @@ __all__ = [
     "fit",
     "weights_to_frame",
     "frame_to_weights",
-    "SEQUENCE_LENGTH",
-    "VECTOR_DIM",
     "default_embedding_rows",
 ]
 

@@ -32,16 +32,6 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used before a plan branches on a non-deterministic column, so that every
-    branch sees the same rows even when executors are lost and tasks rerun.
-    """
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 _SHIPPED_TO: set[str] = set()
 
 

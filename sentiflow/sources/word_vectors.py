@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sentiflow.config import VECTOR_DIM
 from sentiflow.functions.text import split_words
-from sentiflow.operators.numbering import number_rows
 
 
 def parse_vector_lines(
@@ -59,4 +58,4 @@ def vector_table_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "vector_lines")
 
 
-__all__ = ["parse_vector_lines", "read_word_vectors", "vector_table_lines", "number_rows"]
+__all__ = ["parse_vector_lines", "read_word_vectors", "vector_table_lines"]
