@@ -149,3 +149,41 @@ def test_featurizer_stage(spark):
     out = {r.k: (r.tweet, r.features) for r in stage.transform(tweets).collect()}
     assert out[1] == ("RT @x: good day!", [2, 3, 1, 0])
     assert out[2] == (None, None)
+
+
+def test_feature_files_read_from_folders(spark, sf001, tmp_path):
+    from sentiflow.plans import dataset_queries
+    from sentiflow.sources.feature_files import read_feature_files, valid_records
+
+    rows = duckdb.sql(f"SELECT path, line_no, line FROM '{sf001}/feature_lines.parquet' ORDER BY path, line_no").fetchall()
+    files = {}
+    for path, _line_no, line in rows:
+        files.setdefault(path, []).append(line)
+    roots = [tmp_path / "shard-a", tmp_path / "shard-b"]
+    for i, (path, lines) in enumerate(sorted(files.items())):
+        target = roots[i % 2] / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("\n".join(lines) + "\n")
+    got = valid_records(read_feature_files(spark, [str(r / "features") + "/*/*.json" for r in roots]))
+
+    def key(r):
+        return (r.split, r.path.split("/features/")[-1], r.line_no, tuple(r.features), r.sentiment, r.twitterid)
+
+    expected = dataset_queries.read_feature_lines(spark, sf001).collect()
+    assert Counter(map(key, got.collect())) == Counter(
+        (r.split, r.path.split("features/")[-1], r.line_no, tuple(r.features), r.sentiment, r.twitterid) for r in expected
+    )
+
+
+def test_labelled_csv_read_from_files(spark, sf001, tmp_path):
+    from sentiflow.sources.labelled_csv import read_labelled_csv
+
+    for path, _split, content in duckdb.sql(f"SELECT path, split, content FROM '{sf001}/csv_files.parquet'").fetchall():
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(bytes(content))
+    got = read_labelled_csv(spark, str(tmp_path / "labelled") + "/*/*.csv")
+    expected = csv_queries.read_labelled_csv(spark, sf001)
+    assert Counter((r.split, r.record_no, r.sentiment, r.tweet) for r in got.collect()) == Counter(
+        (r.split, r.record_no, r.sentiment, r.tweet) for r in expected.collect()
+    )
