@@ -12,6 +12,7 @@ metrics reach the driver.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -294,6 +295,12 @@ def _ordered_sum(field_name: str):
     )
 
 
+def _validation_metrics(spark: SparkSession, weights: dict[str, np.ndarray], validation: DataFrame) -> dict:
+    model = SentimentModel.from_arrays(spark, weights)
+    metrics = evaluate(model.transform(validation), []).first()
+    return {"n": metrics["n"], "loss": metrics["loss"], "accuracy": metrics["accuracy"]}
+
+
 @dataclass
 class TrainingRun:
     """Result of :func:`fit`: final weights and the per-epoch history."""
@@ -352,6 +359,8 @@ def fit(
         raise ValueError(f"training state of {state_bytes} bytes exceeds the broadcast limit of {MODEL_BROADCAST_BYTES}")
     t = 0
     run = TrainingRun(weights={})
+    scorer = ThreadPoolExecutor(max_workers=1)
+    pending = []
     for epoch in range(1, settings.epochs + 1):
         state = {"w": w, "m": m, "v": v, "emb": emb, "emb_m": emb_m, "emb_v": emb_v, "t": t}
         bc = sc.broadcast(state)
@@ -386,12 +395,16 @@ def fit(
                 w[name][r] += dw
                 m[name][r] += dm
                 v[name][r] += dv
-        entry = {"epoch": epoch}
         if validation is not None:
-            model = SentimentModel.from_arrays(spark, {**w, "embedding": emb})
-            metrics = evaluate(model.transform(validation.select("label", "features")), []).first()
-            entry.update(n=metrics["n"], loss=metrics["loss"], accuracy=metrics["accuracy"])
-        run.history.append(entry)
+            # Score this epoch's weights while the next epoch trains: the job
+            # reads a snapshot, so later in-place updates cannot reach it.
+            snapshot = {**{k: a.copy() for k, a in w.items()}, "embedding": emb.copy()}
+            pending.append((epoch, scorer.submit(_validation_metrics, spark, snapshot, validation)))
+        else:
+            run.history.append({"epoch": epoch})
+    for epoch, future in pending:
+        run.history.append({"epoch": epoch, **future.result()})
+    scorer.shutdown()
     sharded.unpersist()
     train.unpersist()
     if validation is not None:
