@@ -89,8 +89,10 @@ def loss_and_gradients(
     x = emb[local_ids]
     d = x.shape[2]
     k = dense["conv_kernel"]
-    k0, k1 = k[:d], k[d:]
-    z = x[:, :-1] @ k0 + x[:, 1:] @ k1 + dense["conv_bias"]
+    # Each position's window is the concatenation of two adjacent embedding
+    # rows, so the convolution is one matrix product in each direction.
+    pairs = np.concatenate([x[:, :-1], x[:, 1:]], axis=2)
+    z = pairs @ k + dense["conv_bias"]
     am = z.argmax(axis=1)
     zmax = np.take_along_axis(z, am[:, None, :], axis=1)[:, 0, :]
     m = np.maximum(zmax, 0.0)
@@ -100,7 +102,7 @@ def loss_and_gradients(
     p = sigmoid(o[:, 0])
     loss = float(cross_entropy(p, y).mean())
 
-    do = ((p - y) / b)[:, None]
+    do = ((p - y) / b)[:, None].astype(z.dtype)
     grads = {
         "output_kernel": h.T @ do,
         "output_bias": do.sum(axis=0),
@@ -114,20 +116,18 @@ def loss_and_gradients(
     dz = np.zeros_like(z)
     rows = np.arange(b)[:, None]
     dz[rows, am, np.arange(z.shape[2])[None, :]] = g
-    flat_dz = dz.reshape(-1, dz.shape[2])
-    grads["conv_kernel"] = np.concatenate(
-        [x[:, :-1].reshape(-1, d).T @ flat_dz, x[:, 1:].reshape(-1, d).T @ flat_dz], axis=0
-    )
+    grads["conv_kernel"] = pairs.reshape(-1, 2 * d).T @ dz.reshape(-1, dz.shape[2])
     grads["conv_bias"] = g.sum(axis=0)
+    dpairs = dz @ k.T
     dx = np.zeros_like(x)
-    dx[:, :-1] += dz @ k0.T
-    dx[:, 1:] += dz @ k1.T
+    dx[:, :-1] += dpairs[:, :, :d]
+    dx[:, 1:] += dpairs[:, :, d:]
     # Sum the position gradients into embedding rows, one column at a time.
     ids = local_ids.ravel()
     flat_dx = dx.reshape(-1, d)
     demb = np.stack(
         [np.bincount(ids, weights=flat_dx[:, j], minlength=emb.shape[0]) for j in range(d)], axis=1
-    )
+    ).astype(emb.dtype)
     return loss, demb, grads
 
 

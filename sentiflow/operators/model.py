@@ -236,17 +236,18 @@ def _shard_trainer(broadcast, settings: TrainingSettings):
         ids = features.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(table.num_rows, -1)
         cnn.check_ids(ids, g["emb"].shape[0])
         row_ids = np.unique(ids)
+        # Training arithmetic is float32, like the weights it updates.
         state = {
-            "w": {k: g["w"][k].astype(np.float64) for k in cnn.DENSE_TENSORS},
-            "m": {k: g["m"][k].astype(np.float64) for k in cnn.DENSE_TENSORS},
-            "v": {k: g["v"][k].astype(np.float64) for k in cnn.DENSE_TENSORS},
-            "emb": g["emb"][row_ids].astype(np.float64),
-            "emb_m": g["emb_m"][row_ids].astype(np.float64),
-            "emb_v": g["emb_v"][row_ids].astype(np.float64),
+            "w": {k: g["w"][k].astype(np.float32) for k in cnn.DENSE_TENSORS},
+            "m": {k: g["m"][k].astype(np.float32) for k in cnn.DENSE_TENSORS},
+            "v": {k: g["v"][k].astype(np.float32) for k in cnn.DENSE_TENSORS},
+            "emb": g["emb"][row_ids].astype(np.float32),
+            "emb_m": g["emb_m"][row_ids].astype(np.float32),
+            "emb_v": g["emb_v"][row_ids].astype(np.float32),
             "row_ids": row_ids,
             "t": g["t"],
         }
-        labels = table.column("label").to_numpy().astype(np.float64)
+        labels = table.column("label").to_numpy().astype(np.float32)
         batch_ids = table.column("batch_id").to_numpy()
         cuts = np.flatnonzero(np.diff(batch_ids)) + 1
         batches = [(ids[sl], labels[sl]) for sl in np.split(np.arange(table.num_rows), cuts)]

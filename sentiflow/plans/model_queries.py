@@ -77,15 +77,18 @@ def save_model_round_trip(spark: SparkSession, base: str) -> DataFrame:
 # --- training ------------------------------------------------------------------------
 
 
-def training_rows(spark: SparkSession, base: str, split: str) -> DataFrame:
+def split_rows(records: DataFrame, split: str) -> DataFrame:
     """Valid records of one split with position, batch, label and features."""
-    records = valid_lines(spark, base).where(F.col("split") == split).select(
-        "split", "path", "line_no", "label", "features"
-    )
-    numbered = number_records(records)
+    chosen = records.where(F.col("split") == split).select("split", "path", "line_no", "label", "features")
+    numbered = number_records(chosen)
     return numbered.withColumn("batch_id", F.floor(F.col("idx") / BATCH_SIZE).cast("bigint"))
 
 
+def training_rows(spark: SparkSession, base: str, split: str) -> DataFrame:
+    """Valid records of one split of the catalog's feature files, numbered and batched."""
+    return split_rows(valid_lines(spark, base), split)
+
+
 def initial_embedding(spark: SparkSession, base: str) -> np.ndarray:
     """Prepared vectors as the starting embedding; rows without a line are zero."""
     vocab = VectorVocabulary(read_table(spark, base, "vector_lines"))
@@ -94,9 +97,22 @@ def initial_embedding(spark: SparkSession, base: str) -> np.ndarray:
     return np.stack(table["vector"].to_numpy()).astype(np.float32)
 
 
-def train(spark: SparkSession, base: str, *, validate: bool, settings: TrainingSettings = TrainingSettings()) -> TrainingRun:
-    train_rows = training_rows(spark, base, "train")
-    dev = training_rows(spark, base, "dev").select("label", "features") if validate else None
+def train(
+    spark: SparkSession,
+    base: str,
+    *,
+    validate: bool,
+    settings: TrainingSettings = TrainingSettings(),
+    records: DataFrame | None = None,
+) -> TrainingRun:
+    """Train on the train split, scoring the dev split after each epoch if asked.
+
+    ``records`` are the parsed valid feature records; pass a persisted copy to
+    share one parse between training and evaluation.
+    """
+    records = valid_lines(spark, base) if records is None else records
+    train_rows = split_rows(records, "train")
+    dev = split_rows(records, "dev").select("label", "features") if validate else None
     return fit(train_rows, initial_embedding(spark, base), settings, validation=dev)
 
 
@@ -110,20 +126,30 @@ def fit_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 def validation_history(spark: SparkSession, base: str) -> DataFrame:
     """Dev-split loss and accuracy after each training epoch."""
-    run = train(spark, base, validate=True)
+    records = valid_lines(spark, base).persist()
+    run = train(spark, base, validate=True, records=records)
+    records.unpersist()
     rows = [(h["epoch"], h["n"], h["loss"], h["accuracy"]) for h in run.history]
     return spark.createDataFrame(rows, "epoch int, n bigint, loss double, accuracy double")
 
 
 def train_evaluate_job(spark: SparkSession, base: str) -> DataFrame:
-    """Train with per-epoch dev validation, evaluate on eval, save the model."""
-    run = train(spark, base, validate=True)
-    model = SentimentModel.from_arrays(spark, run.weights)
+    """Train with per-epoch dev validation, evaluate on eval, save the model.
+
+    The feature files are parsed once; training, validation and evaluation
+    all read that parse.  The returned row holds the eval metrics.
+    """
+    records = valid_lines(spark, base).persist()
+    run = train(spark, base, validate=True, records=records)
     out = new_scratch_path(spark, "trained-model")
-    model.save(out)
+    SentimentModel.from_arrays(spark, run.weights).save(out)
     saved = SentimentModel.load(spark, out)
-    eval_rows = training_rows(spark, base, "eval").select("label", "features")
-    return evaluate(saved.transform(eval_rows), []).select("n", "loss", "accuracy")
+    eval_rows = split_rows(records, "eval").select("label", "features")
+    metrics = evaluate(saved.transform(eval_rows), []).first()
+    records.unpersist()
+    return spark.createDataFrame(
+        [(metrics["n"], metrics["loss"], metrics["accuracy"])], "n bigint, loss double, accuracy double"
+    )
 
 
 # --- SQL statement of the embedding lookup (DuckDB) ------------------------------
