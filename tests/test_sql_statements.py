@@ -11,7 +11,7 @@ from sentiflow.plans import tweet_queries as Q
 from sentiflow.plans import vector_queries as V
 from sentiflow.plans import word_reports as W
 
-from .oracle import duckdb_rows, spark_rows
+from .sql_check import duckdb_rows, spark_rows
 
 CASES = [
     (Q.read_raw_tweets, Q.READ_RAW_TWEETS_SQL),

@@ -38,12 +38,12 @@ def test_clean_text_golden(spark):
 def test_clean_text_matches_python_split(spark):
     samples = ["RT  RT x", "a b", "http://x HTTP://Y ok", "#a@ @#b c", "RT\tx", "​zero width"]
 
-    def reference(s):
+    def python_clean(s):
         words = s.replace("RT ", "").split()
         kept = [w for w in words if w[0] not in "@#" and "http://" not in w.lower() and "https://" not in w.lower()]
         return " ".join(kept)
 
-    assert _apply(spark, T.clean_text, samples) == [reference(s) for s in samples]
+    assert _apply(spark, T.clean_text, samples) == [python_clean(s) for s in samples]
 
 
 def test_strip_retweet_and_word_filters(spark):

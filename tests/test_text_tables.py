@@ -10,7 +10,7 @@ import pytest
 
 from sentiflow.plans import tweet_queries as Q
 
-from .oracle import duckdb_rows
+from .sql_check import duckdb_rows
 
 
 def _decode(text):
