@@ -160,3 +160,49 @@ p AS (SELECT path, line_no, unnest(f) AS id, unnest(range(len(f)))::INTEGER AS p
 e AS (SELECT DISTINCT "row" AS id, vals FROM model_weights WHERE tensor = 'embedding')
 SELECT p.path, p.line_no, p.pos, p.id, e.vals AS vector FROM p JOIN e ON p.id = e.id
 """
+
+
+# --- SQL statements of the classifier's scores (DuckDB) --------------------------
+# Tensors are read from model_weights (repeated rows are copies); the widths of
+# the layers come from the bias tensors.
+
+_SCORES_CTE = CLASSIFIED_LINES_CTE + """,
+v AS (SELECT split, path, line_no, json_extract(j, '$.sentiment')::DOUBLE / 4 AS label,
+             CAST(json_extract(j, '$.features') AS INTEGER[]) AS f FROM c WHERE valid),
+w AS (SELECT DISTINCT tensor, "row" AS r, CAST(vals AS DOUBLE[]) AS vals FROM model_weights),
+emb AS (SELECT r AS id, vals FROM w WHERE tensor = 'embedding'),
+conv_bias AS (SELECT vals FROM w WHERE tensor = 'conv_bias'),
+hidden_bias AS (SELECT vals FROM w WHERE tensor = 'hidden_bias'),
+conv_cols AS (SELECT g.i AS unit, list(w.vals[g.i + 1] ORDER BY w.r) AS col
+              FROM w, range((SELECT len(vals) FROM conv_bias)) AS g(i)
+              WHERE w.tensor = 'conv_kernel' GROUP BY g.i),
+hidden_cols AS (SELECT g.i AS unit, list(w.vals[g.i + 1] ORDER BY w.r) AS col
+                FROM w, range((SELECT len(vals) FROM hidden_bias)) AS g(i)
+                WHERE w.tensor = 'hidden_kernel' GROUP BY g.i),
+out_col AS (SELECT list(vals[1] ORDER BY r) AS col FROM w WHERE tensor = 'output_kernel'),
+out_bias AS (SELECT vals[1] AS b FROM w WHERE tensor = 'output_bias'),
+pos AS (SELECT path, line_no, f, unnest(range(len(f) - 1)) AS t FROM v),
+pair AS (SELECT pos.path, pos.line_no, list_concat(e0.vals, e1.vals) AS xx
+         FROM pos JOIN emb e0 ON e0.id = pos.f[pos.t + 1] JOIN emb e1 ON e1.id = pos.f[pos.t + 2]),
+pooled AS (SELECT pair.path, pair.line_no, conv_cols.unit,
+                  greatest(max(list_dot_product(pair.xx, conv_cols.col)) + (SELECT vals FROM conv_bias)[conv_cols.unit + 1], 0) AS m
+           FROM pair, conv_cols GROUP BY pair.path, pair.line_no, conv_cols.unit),
+doc AS (SELECT path, line_no, list(m ORDER BY unit) AS m FROM pooled GROUP BY path, line_no),
+hid AS (SELECT doc.path, doc.line_no,
+               list(greatest(list_dot_product(doc.m, hidden_cols.col) + (SELECT vals FROM hidden_bias)[hidden_cols.unit + 1], 0)
+                    ORDER BY hidden_cols.unit) AS h
+        FROM doc, hidden_cols GROUP BY doc.path, doc.line_no),
+scores AS (SELECT v.split, v.path, v.line_no, v.label,
+                  1 / (1 + exp(-(list_dot_product(hid.h, (SELECT col FROM out_col)) + (SELECT b FROM out_bias)))) AS probability
+           FROM v JOIN hid ON v.path = hid.path AND v.line_no = hid.line_no)"""
+
+SCORE_FEATURES_SQL = _SCORES_CTE + "\nSELECT path, line_no, probability FROM scores"
+EVALUATE_SAVED_MODEL_SQL = _SCORES_CTE + """,
+q AS (SELECT split, label, probability, least(greatest(probability, 1e-7), 1 - 1e-7) AS p FROM scores)
+SELECT split, count(*)::BIGINT AS n,
+       avg(-(label * ln(p) + (1 - label) * ln(1 - p))) AS loss,
+       avg(CASE WHEN (CASE WHEN probability > 0.5 THEN 1.0 ELSE 0.0 END) = label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM q GROUP BY split"""
+
+# Saving and loading returns the weights table unchanged, copies included.
+SAVE_MODEL_ROUND_TRIP_SQL = 'SELECT tensor, "row", vals FROM model_weights'

@@ -49,6 +49,9 @@ CASES = [
     (J.vocabulary_file_job, V.VOCABULARY_FILE_JOB_SQL),
     (J.read_vocabulary_job, V.READ_VOCABULARY_SQL),
     (M.embed_sequences, M.EMBED_SEQUENCES_SQL),
+    (M.score_features_job, M.SCORE_FEATURES_SQL),
+    (M.evaluate_saved_model, M.EVALUATE_SAVED_MODEL_SQL),
+    (M.save_model_round_trip, M.SAVE_MODEL_ROUND_TRIP_SQL),
 ]
 
 
