@@ -206,3 +206,4 @@ FROM q GROUP BY split"""
 
 # Saving and loading returns the weights table unchanged, copies included.
 SAVE_MODEL_ROUND_TRIP_SQL = 'SELECT tensor, "row", vals FROM model_weights'
+ENCODE_DOCUMENTS_SQL = _SCORES_CTE + "\nSELECT path, line_no, m AS doc_vector FROM doc"

@@ -52,6 +52,7 @@ CASES = [
     (M.score_features_job, M.SCORE_FEATURES_SQL),
     (M.evaluate_saved_model, M.EVALUATE_SAVED_MODEL_SQL),
     (M.save_model_round_trip, M.SAVE_MODEL_ROUND_TRIP_SQL),
+    (M.encode_documents, M.ENCODE_DOCUMENTS_SQL),
 ]
 
 
