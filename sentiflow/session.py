@@ -12,15 +12,20 @@ def scratch_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and job outputs.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (or the
-    context's checkpoint directory), which every executor can reach.  Only when
-    neither is set -- a local session, as in tests -- is a fresh local folder
-    created and registered as the checkpoint directory.
+    context's checkpoint directory), which every executor can reach; a cluster
+    session without one is an error.  Only a local session without one, as in
+    tests, gets a fresh local folder, registered as the checkpoint directory.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a folder every executor can reach; "
+                    "jobs write their intermediate tables and outputs under it"
+                )
             root = tempfile.mkdtemp(prefix="sentiflow-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
