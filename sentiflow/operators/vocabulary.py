@@ -69,6 +69,12 @@ class VectorVocabulary:
         # rank: gapless 0-based position in line order.
         self.lines = number_rows(parsed, ["line_no"], index_col="rank").persist()
 
+    def unpersist(self) -> None:
+        """Release the cached line table and lookups once no plan needs them."""
+        for lookup in self.__dict__.get("_lookups", {}).values():
+            lookup.table.unpersist()
+        self.lines.unpersist()
+
     @cached_property
     def markers(self) -> dict[str, int | None]:
         """Rank and line number of the first ``<unk>`` and first ``<unknown>`` line."""

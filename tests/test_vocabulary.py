@@ -71,3 +71,11 @@ def test_numbering_has_no_gaps_across_blocks(spark):
     for g in (0, 1):
         rows = sorted((r.id, r.i) for r in out.where(F.col("g") == g).collect())
         assert [i for _, i in rows] == list(range(len(rows)))
+
+
+def test_unpersist_releases_tables(spark):
+    vocab = _vocab(spark, ["a", "<unk>", "b"])
+    lookup = vocab.lookup("aligned")
+    assert lookup.table.is_cached and vocab.lines.is_cached
+    vocab.unpersist()
+    assert not lookup.table.is_cached and not vocab.lines.is_cached
