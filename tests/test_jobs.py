@@ -187,3 +187,17 @@ def test_labelled_csv_read_from_files(spark, sf001, tmp_path):
     assert Counter((r.split, r.record_no, r.sentiment, r.tweet) for r in got.collect()) == Counter(
         (r.split, r.record_no, r.sentiment, r.tweet) for r in expected.collect()
     )
+
+
+def test_fit_classifier_shapes_and_history_laws(spark, sf001):
+    import math
+
+    from sentiflow.plans import model_queries
+
+    trained = {(r.tensor, r.row): len(r.vals) for r in model_queries.fit_classifier(spark, sf001).collect()}
+    saved = {(r.tensor, r.row): len(r.vals) for r in read_table(spark, sf001, "model_weights").collect()}
+    assert trained == saved
+    history = model_queries.validation_history(spark, sf001).orderBy("epoch").collect()
+    assert [r.epoch for r in history] == list(range(1, 11))
+    assert len({r.n for r in history}) == 1 and history[0].n > 0
+    assert all(math.isfinite(r.loss) and 0.0 <= r.accuracy <= 1.0 for r in history)
