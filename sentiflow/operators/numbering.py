@@ -6,9 +6,9 @@ same way as the full sort key (for example a file and a range of its line
 numbers).  Each block is numbered by its own window, in parallel, and a small
 table of block sizes turns those local numbers into global ones.
 
-Cost: one aggregation over the key columns (partial, map-side) and one shuffle
-of the rows by block.  The block-size table has one row per block, so it is
-broadcast when it is small enough and shuffled otherwise.
+Cost: one shuffle of the rows by block.  Block sizes are taken from the
+numbered rows of that same shuffle, so the input is read once; the block-size
+table has one row per block.
 """
 
 from __future__ import annotations
@@ -64,7 +64,12 @@ def number_rows(
     keyed = df.withColumns(blocks)
     group_cols = list(group_by)
 
-    sizes = keyed.groupBy(*group_cols, *block_names).agg(F.count(F.lit(1)).alias("_block_rows"))
+    # Number rows inside each block, then take the block sizes from those
+    # numbers: both come from the same shuffle of the rows by block, so the
+    # input is read (and any parsing in it done) once.
+    within = Window.partitionBy(*group_cols, *block_names).orderBy(*order_cols)
+    numbered = keyed.withColumn("_in_block", F.row_number().over(within))
+    sizes = numbered.groupBy(*group_cols, *block_names).agg(F.max("_in_block").alias("_block_rows"))
     before = Window.partitionBy(*group_cols).orderBy(*block_names).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -75,10 +80,9 @@ def number_rows(
         offsets = offsets.withColumn(
             total_col, F.sum("_block_rows").over(Window.partitionBy(*group_cols))
         )
-    offsets = bounded_broadcast(offsets.drop("_block_rows"))
-
-    within = Window.partitionBy(*group_cols, *block_names).orderBy(*order_cols)
-    numbered = keyed.withColumn("_in_block", F.row_number().over(within))
-    out = numbered.join(offsets, on=[*group_cols, *block_names], how="inner")
+    # The row side is already partitioned and sorted by the block keys; the
+    # offsets side has one row per block and adaptive execution broadcasts it
+    # when it is small.
+    out = numbered.join(offsets.drop("_block_rows"), on=[*group_cols, *block_names], how="inner")
     out = out.withColumn(index_col, (F.col("_block_offset") + F.col("_in_block") - 1).cast("bigint"))
     return out.drop("_in_block", "_block_offset", *block_names)
