@@ -54,17 +54,22 @@ def weights_to_frame(spark: SparkSession, weights: dict[str, np.ndarray]) -> Dat
 
 
 def frame_to_weights(weights: DataFrame) -> dict[str, np.ndarray]:
-    """Arrays from a weights table; repeated (tensor, row) copies count once."""
-    pdf = weights.dropDuplicates(["tensor", "row"]).toPandas()
+    """Arrays from a weights table; repeated (tensor, row) copies count once.
+
+    The table reaches the driver as Arrow record batches, whatever the
+    session's pandas-conversion setting.
+    """
+    table = weights.dropDuplicates(["tensor", "row"]).toArrow()
     out = {}
     for name in cnn.TENSORS:
-        part = pdf[pdf["tensor"] == name].sort_values("row")
-        if part.empty:
+        part = table.filter(pc.equal(table["tensor"], name))
+        if part.num_rows == 0:
             raise ValueError(f"weights table has no {name} rows")
-        n = int(part["row"].max()) + 1
-        width = len(part["vals"].iloc[0])
-        arr = np.zeros((n, width), dtype=np.float32)
-        arr[part["row"].to_numpy()] = np.stack(part["vals"].to_numpy())
+        rows = part["row"].to_numpy()
+        flat = part["vals"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        width = flat.size // part.num_rows
+        arr = np.zeros((int(rows.max()) + 1, width), dtype=np.float32)
+        arr[rows] = flat.reshape(part.num_rows, width)
         out[name] = arr[0] if name in cnn.VECTOR_TENSORS else arr
     return out
 

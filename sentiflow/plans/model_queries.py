@@ -93,8 +93,12 @@ def initial_embedding(spark: SparkSession, base: str) -> np.ndarray:
     """Prepared vectors as the starting embedding; rows without a line are zero."""
     vocab = VectorVocabulary(read_table(spark, base, "vector_lines"))
     rows = default_embedding_rows(vocab.markers["n_lines"])
-    table = vocab.embedding_table(rows).toPandas().sort_values("id")
-    return np.stack(table["vector"].to_numpy()).astype(np.float32)
+    table = vocab.embedding_table(rows).toArrow()
+    ids = table["id"].to_numpy()
+    flat = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    embedding = np.zeros((rows, flat.size // max(len(ids), 1)), dtype=np.float32)
+    embedding[ids] = flat.reshape(len(ids), -1)
+    return embedding
 
 
 def train(
