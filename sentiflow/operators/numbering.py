@@ -7,13 +7,14 @@ numbers).  Each block is numbered by its own window, in parallel, and a small
 table of block sizes turns those local numbers into global ones.
 
 Cost: one shuffle of the rows by block.  Block sizes are taken from the
-numbered rows of that same shuffle, so the input is read once; the block-size
-table has one row per block.
+numbered rows of that same shuffle, which Spark reuses for both branches, so
+the input is read once; the block-size table has one row per block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,8 +62,12 @@ def number_rows(
         last_col = F.col(last) if isinstance(last, str) else last
         blocks = {"_block": F.floor(last_col / F.lit(DEFAULT_BLOCK_ROWS))}
     block_names = list(blocks)
-    keyed = df.withColumns(blocks)
     group_cols = list(group_by)
+    # Rows with a null group or block key never meet their offset in the join
+    # below; dropping them first also gives both branches the same input, so
+    # they share one shuffle.
+    keys_present = [F.col(c).isNotNull() for c in [*group_cols, *block_names]]
+    keyed = df.withColumns(blocks).where(reduce(lambda a, b: a & b, keys_present))
 
     # Number rows inside each block, then take the block sizes from those
     # numbers: both come from the same shuffle of the rows by block, so the
