@@ -70,8 +70,12 @@ class TextEncoder:
         find = self._known.__getitem__
         return [a + b"".join(map(find, words[1:])) for a, words in zip(first, cut, strict=True)]
 
+    def decode(self, ids: list[int]) -> str:
+        return self._tokenizer.decode(ids, skip_special_tokens=False)
 
-def _encoder(model: str) -> TextEncoder:
+
+def text_encoder(model: str) -> TextEncoder:
+    """The encoder of a model file's content, one for each Python worker."""
     key = zlib.crc32(model.encode())
     if key not in _encoders:
         _encoders[key] = TextEncoder(model)
@@ -146,7 +150,7 @@ class TokenFile:
 
 def _write(folder: str, model, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model.value)
+        encoder = text_encoder(model.value)
         end = np.array([end_id], encoder.dtype).tobytes()
         out, ids, sizes = None, [], []
         for batch in batches:

@@ -20,6 +20,10 @@ BLOCK_BYTES = 1 << 21
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+# For words without punctuation: letters, digits and all bytes beyond ASCII.
+PLAIN_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -100,8 +104,11 @@ def window_hashes(words: np.ndarray, at: np.ndarray, width: int, family: int = 0
     return _WORDS[family].ranges(words, at, at + width)
 
 
-def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Split a text column into word blocks, in order; null counts as empty."""
+def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, word_bytes: np.ndarray = _IS_WORD) -> Iterator[Block]:
+    """Split a text column into word blocks, in order; null counts as empty.
+
+    ``word_bytes`` says for each of the 256 byte values if it belongs to words.
+    """
     column = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
     raw = column.buffers()[2] if len(column) else None
@@ -113,7 +120,7 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         bounds = offsets[row : stop + 1] - offsets[row]
         own = data[offsets[row] : offsets[stop]]
         inside = np.zeros(len(own) + 1, dtype=bool)
-        inside[:-1] = _IS_WORD[own]
+        inside[:-1] = word_bytes[own]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         begins[bounds] |= inside[bounds]
