@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +28,15 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 END_ID = 0
 _TEXTS_AT_ONCE = 256
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 1_500_000
 
 _MANIFEST = "tokens string, documents string, first_id long, n_tokens long"
 _WORD_START = re.compile(r" (?=\S)")
+# Byte-level models name a byte by the character of its number if that is
+# printable, and the others by the characters from 256 on, in order.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_LINE_FEED = "\n".translate(_BYTE_NAMES)
 _encoders: dict[int, "TextEncoder"] = {}
 
 
@@ -48,14 +54,46 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(model)
         self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._model = self._tokenizer.model
+        self._code = "H" if self.dtype.itemsize == 2 else "I"
         self._known: dict[str, bytes] = {}  # words without the space before them
 
+    def _pieces(self, word: str) -> list[str]:
+        """Cut a word at single line feeds and before a last comma or full stop,
+        where a new token always begins, so that its parts are shared."""
+        lines = word.split("\n")
+        if len(lines) > 1 and not all(x and x == x.strip() for x in lines):
+            return [word]
+        pieces = []
+        for k, line in enumerate(lines):
+            start = "\n" if k else ""
+            if len(line) > 1 and line[-1] in ",." and line[-2].isalpha():
+                pieces += [start + line[:-1], "\r" + line[-1]]
+            else:
+                pieces.append(start + line)
+        return pieces
+
     def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode([" " + w for w in words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.dtype).tobytes()
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)) * self.dtype.itemsize
-        ends = np.cumsum(sizes).tolist()
-        self._known.update((w, ids[a:b]) for w, a, b in zip(words, [0, *ends[:-1]], ends, strict=True))
+        # Words are kept without the space before them; pieces that follow a
+        # line feed or another piece are marked by a first character that no
+        # word has.
+        known = self._known
+        cut = [self._pieces(w) for w in words]
+        new = list({p for pieces in cut for p in pieces}.difference(known))
+        model, code = self._model.tokenize, self._code
+        for piece in new:
+            # Letters are one unit of the model, which can then be asked directly.
+            if piece.isalpha():
+                ids = [t.id for t in model((" " + piece).encode().decode("latin-1").translate(_BYTE_NAMES))]
+            elif piece[0] == "\n" and piece[1:].isalpha():
+                ids = [t.id for t in model(_LINE_FEED)] + [t.id for t in model(piece[1:].encode().decode("latin-1").translate(_BYTE_NAMES))]
+            else:
+                text = piece[1:] if piece[0] == "\r" else piece if piece[0] == "\n" else " " + piece
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            known[piece] = array(code, ids).tobytes()
+        for word, pieces in zip(words, cut, strict=True):
+            if len(pieces) > 1:
+                known[word] = b"".join([known[p] for p in pieces])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as packed unsigned integers of ``dtype``."""
