@@ -28,7 +28,7 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 END_ID = 0
 _TEXTS_AT_ONCE = 256
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 900_000
 
 _MANIFEST = "tokens string, documents string, first_id long, n_tokens long"
 _WORD_START = re.compile(r" (?=\S)")
@@ -106,7 +106,11 @@ class TextEncoder:
             self._learn(new)
         first = [np.array(e.ids, self.dtype).tobytes() for e in self._tokenizer.encode_batch_fast(heads, add_special_tokens=False)]
         find = self._known.__getitem__
-        return [a + b"".join(map(find, words[1:])) for a, words in zip(first, cut, strict=True)]
+        out = [a + b"".join(map(find, words[1:])) for a, words in zip(first, cut, strict=True)]
+        for word in new:  # what spans a line feed hardly ever comes again
+            if "\n" in word:
+                del self._known[word]
+        return out
 
     def decode(self, ids: list[int]) -> str:
         return self._tokenizer.decode(ids, skip_special_tokens=False)
