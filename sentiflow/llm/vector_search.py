@@ -128,16 +128,17 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     ship_package(spark)
     folder = new_scratch_path(spark, "vectors")
 
-    def shards(table: DataFrame, name: str, rows: int) -> DataFrame:
-        usable = table.select(F.col("id").cast("long"), F.col("vector").cast("array<bigint>")).where(
+    def usable(table: DataFrame) -> DataFrame:
+        return table.select(F.col("id").cast("long"), F.col("vector").cast("array<bigint>")).where(
             F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
         )
-        ordered = usable.repartitionByRange("id").sortWithinPartitions("id")
-        return stored(ordered.mapInArrow(_store(f"{folder}/{name}", rows), "path string"), name)
 
-    groups = shards(queries, "queries", QUERY_ROWS).select(F.collect_list("path").alias("paths"))
-    group_paths = groups.first()["paths"]
-    parts = shards(vectors, "shards", SHARD_ROWS)
+    asked = usable(queries)
+    packed = asked.repartition(max(1, -(-asked.count() // QUERY_ROWS)))
+    groups = stored(packed.mapInArrow(_store(f"{folder}/queries", QUERY_ROWS), "path string"), "queries")
+    group_paths = [r["path"] for r in groups.collect()]
+    ordered = usable(vectors).repartitionByRange("id").sortWithinPartitions("id")
+    parts = stored(ordered.mapInArrow(_store(f"{folder}/shards", SHARD_ROWS), "path string"), "shards")
     if not group_paths:
         parts = parts.limit(0)
     tasks = parts.select("path", F.explode(F.array(*[F.lit(p) for p in group_paths or [""]])).alias("queries"))
