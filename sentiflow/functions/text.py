@@ -8,7 +8,6 @@ output.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -159,8 +158,9 @@ def _decode_piece(piece: Column) -> Column:
     dec_digits = F.regexp_extract(piece, r"^&#0*([0-9]*);$", 1)
     hex_value = F.when(F.length(hex_digits) <= 6, F.conv(hex_digits, 16, 10).try_cast("int"))
     dec_value = F.when(F.length(dec_digits) <= 7, dec_digits.try_cast("int"))
-    numeric = F.when(piece.startswith("&#x"), F.coalesce(hex_value, F.lit(0))).otherwise(
-        F.coalesce(dec_value, F.lit(0))
+    # Nothing but zeros is code point 0; a number too long to be one is invalid.
+    numeric = F.when(piece.startswith("&#x"), F.when(hex_digits == "", 0).otherwise(hex_value)).otherwise(
+        F.when(dec_digits == "", 0).otherwise(dec_value)
     )
     named = F.try_element_at(_named_entity_map(), F.substring(piece, 2, 1 << 20).substr(F.lit(1), F.length(piece) - 2))
     decoded = F.when(piece.startswith("&#"), char_from_codepoint(numeric)).otherwise(named)
@@ -206,98 +206,53 @@ def reduce_lengthening(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), LENGTHENING_PATTERN, "$1$1$1")
 
 
-# Runs of four or more equal non-alphanumeric characters, shortened before
-# tokenizing so that the token pattern never scans long punctuation runs.
-_HANG_PATTERN = r"([^a-zA-Z0-9])\1{3,}"
-
-
 # --- Tweet-aware tokenizer ---------------------------------------------------
 
-# Token kinds, tried in this order at each position.  Together they reproduce
-# the casual tweet tokenizer of the Natural Language Toolkit (with phone
-# numbers recognised), written for Java's regex engine.
-_URL = (
-    r"(?:https?:(?:/{1,3}|[a-z0-9%])|[a-z0-9.\-]+[.](?:[a-z]{2,13})/)"
-    r"(?:[^\s()<>{}\[\]]+|\([^\s()]*?\([^\s()]+\)[^\s()]*?\)|\([^\s]+?\))+"
-    r"(?:\([^\s()]*?\([^\s()]+\)[^\s()]*?\)|\([^\s]+?\)|[^\s`!()\[\]{};:'\".,<>?«»“”‘’])"
-    r"|(?:(?<!@)[a-z0-9]+(?:[.\-][a-z0-9]+)*[.](?:[a-z]{2,13})\b/?(?!@))"
-)
-_PHONE = r"(?:(?:\+?[01][ *\-.\)]*)?(?:[\(]?\d{3}[ *\-.\)]*)?\d{3}[ *\-.\)]*\d{4})"
-_EMOTICON = (
-    r"(?:[<>]?[:;=8][\-o\*\']?[\)\]\(\[dDpP/\:\}\{@\|\\]"
-    r"|[\)\]\(\[dDpP/\:\}\{@\|\\][\-o\*\']?[:;=8][<>]?"
-    r"|</?3)"
+# Repeated groups are possessive: Java then loops over them instead of recursing,
+# so a word may be of any length.
+_W = r"\p{L}\p{Nd}_"
+_NAME_PART = r"[A-Za-z0-9]++"
+_NAME_END = rf"(?![{_W}@])(?:/\S*+)?"
+_WEB_ADDRESS = (
+    rf"{_NAME_PART}(?:[.\-]{_NAME_PART})*+(?<=[.][A-Za-z]{{2,13}}){_NAME_END}"
+    # The name may also end before a last part that is no domain, as in "site.com-2".
+    rf"|{_NAME_PART}(?:[.\-]{_NAME_PART}){{0,99}}[.][A-Za-z]{{2,13}}{_NAME_END}"
 )
-_HTML_TAG = r"<[^>\s]+>"
-_ARROW = r"[\-]+>|<[\-]+"
-_USERNAME = r"(?:@[\w_]+)"
-_HASHTAG = r"(?:\#+[\w_]+[\w\'_\-]*[\w_]+)"
-_EMAIL = r"[\w.+-]+@[\w-]+\.(?:[\w-]\.?)+[\w-]"
-_EMOJI_SEQUENCE = r".(?:[\x{1F3FB}-\x{1F3FF}]?(?:\x{200D}.[\x{FE0E}\x{FE0F}]?)+|[\x{1F3FB}-\x{1F3FF}])"
-# Regional-indicator pairs, and the England, Scotland and Wales tag sequences.
-_FLAG = (
-    r"(?:[\x{1F1E6}-\x{1F1FF}]{2}"
-    r"|\x{1F3F4}\x{E0067}\x{E0062}\x{E0065}\x{E006E}\x{E0067}\x{E007F}"
-    r"|\x{1F3F4}\x{E0067}\x{E0062}\x{E0073}\x{E0063}\x{E0074}\x{E007F}"
-    r"|\x{1F3F4}\x{E0067}\x{E0062}\x{E0077}\x{E006C}\x{E0073}\x{E007F})"
-)
-_WORD = (
-    r"(?:[^\W\d_](?:[^\W\d_]|['\-_])+[^\W\d_])"  # words with apostrophes or dashes
-    r"|(?:[+\-]?\d+[,/.:-]\d+[+\-]?)"  # numbers, fractions, decimals
-    r"|(?:[\w_]+)"  # plain words
-    r"|(?:\.(?:\s*\.){1,})"  # ellipsis
-    r"|(?:\S)"  # any other non-space character
-)
-
-# Look-aheads that state what an alternative needs before it can match: a URL
-# starts with a scheme or reaches a '.' through domain characters, a phone
-# number starts with '+', '(' or a digit, an e-mail address reaches an '@'.
-# They change no result; they stop the costly alternatives from backtracking
-# over every ordinary word.
-_URL_GUARD = r"(?=https?:|[a-z0-9.\-]*\.)"
-_PHONE_GUARD = r"(?=[+(]|\d)"
-_EMAIL_GUARD = r"(?=[\w.+-]*@)"
-
-# Case-insensitive, Unicode classes, '.' excludes only line feed.
-TOKEN_PATTERN = "(?idU)(?:" + "|".join(
-    [
-        _URL_GUARD + "(?:" + _URL + ")",
-        _PHONE_GUARD + _PHONE,
-        _EMOTICON,
-        _HTML_TAG,
-        _ARROW,
-        _USERNAME,
-        _HASHTAG,
-        _EMAIL_GUARD + _EMAIL,
-        _EMOJI_SEQUENCE,
-        _FLAG,
-        _WORD,
-    ]
-) + ")"
+_EYES, _NOSE, _MOUTH, _BROW = "[:;=8]", "[\\-o*']", r"[)(\]\[}{dDpP/\\|:@]", "[<>]"
+# Longer faces first; each also the other way round.
+_FACE = "|".join(
+    "".join(parts)
+    for face in ([_BROW, _EYES, _NOSE, _MOUTH], [_BROW, _EYES, _MOUTH], [_EYES, _NOSE, _MOUTH], [_EYES, _MOUTH])
+    for parts in (face, face[::-1])
+) + "|<3"
+
+# The kinds of token; the first that fits at a position is taken.
+TOKEN_KINDS = {
+    "web address": _WEB_ADDRESS,
+    "face": _FACE,
+    "tag": r"<[^>\s]*+>",
+    "arrow": r"-++>|<-++",
+    "handle or hashtag": rf"[@#][{_W}]++",
+    "e-mail address": rf"[{_W}.+\-]++@[{_W}\-]++(?:[.][{_W}\-]++)++",
+    "word with marks inside": r"\p{L}[\p{L}'_\-]+\p{L}",
+    "number with a separator": r"[+\-]?\p{Nd}++[,/.:\-]\p{Nd}++[+\-]?",
+    "word": rf"[{_W}]++",
+    "dots": r"[.](?:\s*+[.])++",
+    "character": r"\S",
+}
+TOKEN_PATTERN = "(?U)" + "|".join(f"(?:{kind})" for kind in TOKEN_KINDS.values())
 
 
 def normalize_for_tokens(text: Column | str) -> Column:
     """Decode entities, strip handles and cut lengthening, in that order."""
-    return F.regexp_replace(
-        reduce_lengthening(strip_handles(decode_entities(text))), _HANG_PATTERN, "$1$1$1"
-    )
+    return reduce_lengthening(strip_handles(decode_entities(text)))
 
 
 def tokenize(text: Column | str) -> Column:
-    """Tweet-aware tokens of ``text``, case kept.
-
-    URLs, phone numbers, emoticons, HTML tags, arrows, handles, hashtags,
-    e-mail addresses, emoji sequences, flags, words with inner apostrophes or
-    dashes, numbers, ellipses and single symbols each become one token.
-    """
+    """Tweet-aware tokens of ``text``, case kept, by the kinds of ``TOKEN_KINDS``."""
     return F.regexp_extract_all(normalize_for_tokens(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def all_of(*conditions: Column) -> Column:
-    """Conjunction of the given boolean columns."""
-    return reduce(lambda a, b: a & b, conditions)
-
-
 # The same cleaning written for DuckDB, used by the SQL statements that state
 # what the text queries return.  RE2 reads the whitespace class unchanged.
 def sql_words(text_sql: str) -> str:

@@ -14,7 +14,6 @@ the input is read once; the block-size table has one row per block.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +52,7 @@ def number_rows(
     helper column names to expressions that never decrease along that order
     (for example ``floor(line_no / 2**18)``); rows with equal block values are
     numbered together.  When omitted, blocks are cut from the last ``order_by``
-    column, which must then be integral.  ``total_col``, if given, receives the
+    column, which must then be integral.  A null group or block key is an error.  ``total_col``, if given, receives the
     group's row count.
     """
     order_cols = _cols(order_by)
@@ -63,11 +62,11 @@ def number_rows(
         blocks = {"_block": F.floor(last_col / F.lit(DEFAULT_BLOCK_ROWS))}
     block_names = list(blocks)
     group_cols = list(group_by)
-    # Rows with a null group or block key never meet their offset in the join
-    # below; dropping them first also gives both branches the same input, so
-    # they share one shuffle.
-    keys_present = [F.col(c).isNotNull() for c in [*group_cols, *block_names]]
-    keyed = df.withColumns(blocks).where(reduce(lambda a, b: a & b, keys_present))
+    # A row with a null key would not meet its block's offset in the join below.
+    no_key = F.raise_error(F.lit("cannot number rows with a null key"))
+    keyed = df.withColumns({c: F.coalesce(F.col(c), no_key) for c in group_cols}).withColumns(
+        {name: F.coalesce(value, no_key) for name, value in blocks.items()}
+    )
 
     # Number rows inside each block, then take the block sizes from those
     # numbers: both come from the same shuffle of the rows by block, so the

@@ -66,7 +66,7 @@ def length_percentiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
     """HyperLogLog estimate of distinct words per split and over all rows."""
-    words = _words(spark, base, "split").select("split", F.explode("words").alias("word"))
+    words = _words(spark, base, "split").select("split", F.explode_outer("words").alias("word"))
     # One pass: the roll-up's grand total (split null, which no tweet has)
     # is the estimate over all rows.
     estimate = F.approx_count_distinct("word", rsd=0.01)

@@ -20,9 +20,11 @@ from sentiflow.functions.entities import LATIN1_TO_CP1252_FROM, LATIN1_TO_CP1252
 from sentiflow.functions.text import WHITESPACE_CLASS
 from sentiflow.session import spread
 
-# One record: quoted fields (which may span lines) and unquoted runs, up to an
-# unquoted line break.  Possessive quantifiers keep long fields off the stack.
-_RECORD = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
+# One record: fields up to a line break.  A quote opens a quoted field, which may
+# span lines, only as its first character; elsewhere it is an ordinary one.
+# Possessive quantifiers keep long fields off the stack.
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
+_RECORD = f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"
 # One field with the comma before it; records are matched with a leading comma
 # added, so that an empty first field is not skipped.
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
@@ -35,7 +37,7 @@ def decode_windows_1252(content: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, 2, 1 << 30).substr(F.lit(1), F.length(field) - 2)
+    inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 

@@ -28,7 +28,8 @@ def write_features(
     """Write ``sentiment`` and ``features`` as JSON lines, one folder per split.
 
     ``output`` is either a root folder (one ``split=<name>`` folder per split)
-    or a mapping from split name to its own output path.  The files hold only
+    or a mapping from split name to its own output path, which must
+    name every split that occurs.  The files hold only
     the two fields; a null field is left out of its line.
     """
     fields = df.select("sentiment", "features", split_col)
@@ -36,6 +37,10 @@ def write_features(
         fields.write.mode(mode).partitionBy(split_col).json(output)
         return
     fields = fields.persist()
+    unlisted = fields.where(~F.coalesce(F.col(split_col).isin(list(output)), F.lit(False))).select(split_col).first()
+    if unlisted:
+        fields.unpersist()
+        raise ValueError(f"no output path for split {unlisted[0]!r}; nothing was written")
     for split, path in output.items():
         fields.where(F.col(split_col) == split).select("sentiment", "features").write.mode(mode).json(path)
     fields.unpersist()

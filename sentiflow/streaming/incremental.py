@@ -15,6 +15,8 @@ its own earlier output instead of appending a second copy.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,6 +45,16 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQ
     )
 
 
+def _batch_folder(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """The folder of a batch, apart from those of runs with another checkpoint.
+
+    Batch numbers start again with every new checkpoint; the query id stored in
+    it does not repeat.
+    """
+    query = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    return f"run={query}/batch={batch_id}"
+
+
 def featurize_arrivals(
     spark: SparkSession,
     source: str,
@@ -54,7 +66,7 @@ def featurize_arrivals(
 ) -> StreamingQuery:
     """Featurize tweet files arriving under ``source``; returns the running query.
 
-    Output: JSON-lines feature files under ``output/batch=<id>/split=<name>/``
+    Output: JSON-lines feature files under ``output/run=<id>/batch=<n>/split=<name>/``
     holding twitterid, ingested_at, sentiment and features.  Call
     ``awaitTermination()`` on the result to wait for the run to finish.
     """
@@ -71,7 +83,7 @@ def featurize_arrivals(
             .write.mode("overwrite")
             .option("timestampFormat", TIMESTAMP_FORMAT)
             .partitionBy("split")
-            .json(f"{output.rstrip('/')}/batch={batch_id}")
+            .json(f"{output.rstrip('/')}/{_batch_folder(spark, checkpoint, batch_id)}")
         )
 
     return _start(stream, handle, checkpoint, "featurize_arrivals")
@@ -111,10 +123,11 @@ def score_arrivals(
     model.arrays()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        folder = _batch_folder(spark, checkpoint, batch_id)
         classified = feature_lines(batch).persist()
         records = valid_records(classified).select("path", "line_no", "features")
-        model.transform(records).write.mode("overwrite").parquet(f"{scores.rstrip('/')}/batch={batch_id}")
-        invalid_lines(classified).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch_id}")
+        model.transform(records).write.mode("overwrite").parquet(f"{scores.rstrip('/')}/{folder}")
+        invalid_lines(classified).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/{folder}")
         classified.unpersist()
 
     return _start(stream, handle, checkpoint, "score_arrivals")

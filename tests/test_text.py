@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sentiflow.functions import text as T
 
@@ -62,9 +63,21 @@ TOKENS = [
     ("well... 3.50", ["well", "...", "3.50"]),
     ("1000000 cafés", ["1000", "cafés"]),
     ("", []),
+    ("see site.co.uk/a?b=(1) now", ["see", "site.co.uk/a?b=(1)", "now"]),
+    ("site.com-2 no.x", ["site.com", "-", "2", "no", ".", "x"]),
+    (">:-( (: 8) D:", [">:-(", "(:", "8)", "D:"]),
+    ("<b>x</b> --> <- a-b", ["<b>", "x", "</b>", "-->", "<-", "a-b"]),
+    ("x#tag_1 mail.me+now@a-b.co.uk.", ["x", "#tag_1", "mail.me", "+now@a-b.co.uk", "."]),
+    ("rock'n'roll -1,5+ 12 . . é", ["rock'n'roll", "-1,5+", "12", ". .", "é"]),
 ]
 
 
+def test_tokenize_words_of_any_length(spark):
+    long = ["ab" * 500_000, "a.b" * 50_000, "a@b." + "c.d" * 50_000, "a'" * 100_000 + "a", ". " * 100_000]
+    got = _apply(spark, lambda c: F.size(T.tokenize(c)), long)
+    assert got[0] == 1 and got[3] == 1 and got[4] == 1 and all(n > 0 for n in got)
+
+
 def test_tokenize_golden(spark):
     got = _apply(spark, T.tokenize, [t[0] for t in TOKENS])
     assert got == [t[1] for t in TOKENS]
@@ -74,9 +87,9 @@ def test_decode_entities_one_pass(spark):
     got = _apply(
         spark,
         T.decode_entities,
-        ["&amp;lt;", "&#146;", "&#x1F600;", "&#129;", "&foo;", "&amp", "&#X41;", "a &eacute; b", "&#xD800;", None],
+        ["&amp;lt;", "&#146;", "&#x1F600;", "&#129;", "&foo;", "&amp", "&#X41;", "a &eacute; b", "&#xD800;", None, "&#99999999;", "&#x1234567;"],
     )
-    assert got == ["&lt;", "’", "\U0001F600", "&#129;", "&foo;", "&amp", "&#X41;", "a é b", "&#xD800;", None]
+    assert got == ["&lt;", "’", "\U0001F600", "&#129;", "&foo;", "&amp", "&#X41;", "a é b", "&#xD800;", None, "&#99999999;", "&#x1234567;"]
 
 
 def test_strip_handles(spark):
