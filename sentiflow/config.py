@@ -25,10 +25,9 @@ NUM_FILTERS = 100
 KERNEL_WIDTH = 2
 HIDDEN_UNITS = 100
 
-# Largest side table (rows) that jobs broadcast to every executor: room for the
-# largest public word-vector vocabularies (one to two million tokens).  Larger
-# tables are joined with a shuffle instead; adaptive execution then splits hot
-# keys.
-BROADCAST_ROW_LIMIT = 5_000_000
+# Largest side table (bytes, written as JSON text) that jobs broadcast to every
+# executor.  Larger tables are joined with a shuffle instead; adaptive execution
+# then splits hot keys.
+BROADCAST_BYTES = 512 << 20
 # Largest model (bytes of float32 weights) shipped to executors for scoring.
 MODEL_BROADCAST_BYTES = 1 << 30

@@ -79,17 +79,6 @@ def normalize_whitespace(text: Column | str) -> Column:
     return F.array_join(split_words(text), " ")
 
 
-def is_mention_or_hashtag(word: Column) -> Column:
-    """True when a word's first character is ``@`` or ``#``."""
-    return word.startswith("@") | word.startswith("#")
-
-
-def has_url_scheme(word: Column) -> Column:
-    """True when a word contains ``http://`` or ``https://`` in any case."""
-    lowered = F.lower(word)
-    return lowered.contains("http://") | lowered.contains("https://")
-
-
 def drop_mentions_hashtags(text: Column | str) -> Column:
     """Words of ``text`` that do not start with ``@`` or ``#``, space-joined."""
     return F.array_join(_words_matching(text, NOT_MENTION_PATTERN), " ")

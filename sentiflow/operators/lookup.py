@@ -1,7 +1,7 @@
 """Order-preserving token-to-id lookup and id-to-vector embedding.
 
 Both are equi-joins against a vocabulary-sized table.  The table is broadcast
-after its row count is checked, so the text side never shuffles for the join
+after its size is checked, so the text side never shuffles for the join
 and hot tokens cannot skew it.  Regrouping the ids of a row aggregates on a
 per-row key; because all tokens of a row sit in the same input partition, the
 partial (map-side) aggregation already yields one row per input row and the
@@ -28,32 +28,23 @@ def encode_tokens(df: DataFrame, tokens_col: str, lookup: Lookup, out_col: str =
     are carried through unchanged; select only the ones you need beforehand.
     """
     others = [c for c in df.columns if c != tokens_col]
-    # The null flag is computed before unnesting, so the token array itself is
-    # not copied into every exploded row.
-    keyed = df.withColumns(
-        {_ROW_KEY: F.monotonically_increasing_id(), "_null_tokens": F.col(tokens_col).isNull()}
-    )
-    exploded = keyed.select(
-        _ROW_KEY,
-        *others,
-        "_null_tokens",
-        F.posexplode_outer(tokens_col).alias("_pos", "_tok"),
-    )
+    keyed = df.withColumn(_ROW_KEY, F.monotonically_increasing_id())
+    exploded = keyed.select("*", F.posexplode_outer(tokens_col).alias("_pos", "_tok"))
+    # The other columns ride on the first token only, so that a long text is not
+    # copied once per token.
+    rest = F.struct(*[F.col(c) for c in others], F.col(tokens_col).isNull().alias("_null_tokens"))
+    slim = exploded.select(_ROW_KEY, F.when(F.coalesce("_pos", F.lit(0)) == 0, rest).alias("_rest"), "_pos", "_tok")
     table = lookup.table.select(F.col("token").alias("_tok"), F.col("id").alias("_id"))
     if lookup.small:
         table = F.broadcast(table)
-    joined = exploded.join(table, on="_tok", how="left")
+    joined = slim.join(table, on="_tok", how="left")
     pair = F.when(
         F.col("_pos").isNotNull(),
         F.struct(F.col("_pos").alias("pos"), F.coalesce(F.col("_id"), lookup.unknown_id).cast("int").alias("id")),
     )
-    grouped = joined.groupBy(_ROW_KEY).agg(
-        *[F.first(c).alias(c) for c in others],
-        F.first("_null_tokens").alias("_null_tokens"),
-        F.collect_list(pair).alias("_pairs"),
-    )
-    ids = F.when(~F.col("_null_tokens"), F.transform(F.array_sort("_pairs"), lambda p: p["id"]))
-    return grouped.select(*others, ids.alias(out_col))
+    grouped = joined.groupBy(_ROW_KEY).agg(F.first("_rest", ignorenulls=True).alias("_rest"), F.collect_list(pair).alias("_pairs"))
+    ids = F.when(~F.col("_rest._null_tokens"), F.transform(F.array_sort("_pairs"), lambda p: p["id"]))
+    return grouped.select(*[F.col("_rest")[c].alias(c) for c in others], ids.alias(out_col))
 
 
 def pad_sequence(ids: Column | str, length: int = SEQUENCE_LENGTH) -> Column:

@@ -2,18 +2,20 @@
 
 Examples never leave the executors.  Scoring ships the weights to every
 executor once per job (a broadcast whose size is fixed by the vocabulary, not
-by the data) and maps Arrow batches of records to scores.  Training uses
-iterative parameter averaging: each epoch, shards of whole batches run Adam
-on executors starting from the broadcast weights, and a Spark aggregation
-averages what they changed, weighted by shard size.  Only weights and
-metrics reach the driver.
+by the data) and maps Arrow batches of records to scores.  Training
+averages parameters: several times per epoch a fixed number of shards run Adam
+on their part of the batches, starting from the same broadcast weights, and the
+mean of their changes becomes the new weights.  Only weights and metrics reach
+the driver.
 """
 
 from __future__ import annotations
 
+import copy
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,7 @@ from sentiflow.session import ship_package
 
 WEIGHTS_SCHEMA = "tensor string, row int, vals array<float>"
 _CHUNK_ROWS = 512
+_IDS = "_model_ids"
 
 
 # --- weights as a table -----------------------------------------------------------
@@ -56,9 +59,12 @@ def weights_to_frame(spark: SparkSession, weights: dict[str, np.ndarray]) -> Dat
 def frame_to_weights(weights: DataFrame) -> dict[str, np.ndarray]:
     """Arrays from a weights table; repeated (tensor, row) copies count once.
 
-    The table reaches the driver as Arrow record batches, whatever the
-    session's pandas-conversion setting.
+    The table reaches the driver as Arrow record batches, after a check of its
+    size.  Rows that the table lacks hold NaN, so that scoring with them fails.
     """
+    size = 4 * (weights.agg(F.sum(F.size("vals"))).first()[0] or 0)
+    if size > MODEL_BROADCAST_BYTES:
+        raise ValueError(f"model of {size} bytes exceeds the broadcast limit of {MODEL_BROADCAST_BYTES}")
     table = weights.dropDuplicates(["tensor", "row"]).toArrow()
     out = {}
     for name in cnn.TENSORS:
@@ -68,7 +74,7 @@ def frame_to_weights(weights: DataFrame) -> dict[str, np.ndarray]:
         rows = part["row"].to_numpy()
         flat = part["vals"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         width = flat.size // part.num_rows
-        arr = np.zeros((int(rows.max()) + 1, width), dtype=np.float32)
+        arr = np.full((int(rows.max()) + 1, width), np.nan, dtype=np.float32)
         arr[rows] = flat.reshape(part.num_rows, width)
         out[name] = arr[0] if name in cnn.VECTOR_TENSORS else arr
     return out
@@ -93,7 +99,7 @@ def _map_records(broadcast, output: str, keep: list[str]):
     def run(batches):
         weights = broadcast.value
         for batch in batches:
-            ids = _ids_of(batch.column("features"))
+            ids = _ids_of(batch.column(_IDS))
             chunks = []
             for start in range(0, ids.shape[0], _CHUNK_ROWS):
                 part = ids[start : start + _CHUNK_ROWS]
@@ -101,6 +107,8 @@ def _map_records(broadcast, output: str, keep: list[str]):
                     chunks.append(cnn.probabilities(weights, part))
                 else:
                     chunks.append(cnn.document_vectors(weights, part))
+            if any(np.isnan(chunk).any() for chunk in chunks):
+                raise ValueError("the model lacks weights for these features, or a weight is not a number")
             if output == "probability":
                 values = pa.array(np.concatenate(chunks) if chunks else np.zeros(0), pa.float64())
             else:
@@ -156,8 +164,8 @@ class SentimentModel:
 
     def _apply(self, records: DataFrame, output: str, out_type: str, features_col: str) -> DataFrame:
         keep = [c for c in records.columns if c != features_col]
-        staged = records.select(*keep, F.col(features_col).alias("features"))
-        fields = [f for f in staged.schema.fields if f.name != "features"]
+        staged = records.select(*keep, F.col(features_col).alias(_IDS))
+        fields = [f for f in staged.schema.fields if f.name != _IDS]
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         schema = (schema + ", " if schema else "") + f"{output} {out_type}"
         fn = _map_records(self._broadcast(records.sparkSession), output, keep)
@@ -171,6 +179,14 @@ class SentimentModel:
         """
         return self._apply(records, "probability", "double", features_col)
 
+    def score_complete(self, records: DataFrame, length: int, features_col: str = "features") -> DataFrame:
+        """Add ``probability``, null where the features are null or not ``length`` long."""
+        complete = F.coalesce(F.size(features_col) == length, F.lit(False))
+        stand_in = F.array_repeat(F.lit(0), length)
+        staged = records.withColumns({"_complete": complete, "_ids": F.when(complete, F.col(features_col)).otherwise(stand_in)})
+        scored = self.transform(staged, "_ids")
+        return scored.withColumn("probability", F.when(F.col("_complete"), F.col("probability"))).drop("_complete")
+
     def encode(self, records: DataFrame, features_col: str = "features") -> DataFrame:
         """Replace ``features_col`` with the max-pooled filter ``doc_vector``."""
         return self._apply(records, "doc_vector", "array<double>", features_col)
@@ -207,98 +223,146 @@ def evaluate(scored: DataFrame, group_by: list[str], label_col: str = "label") -
 
 @dataclass(frozen=True)
 class TrainingSettings:
+    """How to train.
+
+    ``shards`` tasks train at the same time, whatever the number of rows, and
+    average their weights ``averages_per_epoch`` times per epoch.  Each takes
+    1 / ``shards`` of the steps, so its learning rate is ``shards`` times that
+    of ``adam``, up to ``max_rate_factor`` times.
+    """
+
     epochs: int = NUM_EPOCHS
     batch_size: int = BATCH_SIZE
     shuffle_seed: int = SHUFFLE_SEED
     init_seed: int = 0
-    batches_per_shard: int = 64
+    shards: int = 4
+    averages_per_epoch: int = 2
+    max_rate_factor: float = 16.0
     filters: int = NUM_FILTERS
     hidden: int = HIDDEN_UNITS
     adam: cnn.AdamSettings = cnn.AdamSettings()
 
+    def shard_adam(self) -> cnn.AdamSettings:
+        factor = min(float(self.shards), self.max_rate_factor)
+        return replace(self.adam, learning_rate=self.adam.learning_rate * factor)
 
-_DELTA_SCHEMA = (
-    "shard bigint, tensor string, row int, n bigint, steps int, "
-    "dw array<double>, dm array<double>, dv array<double>"
-)
 
+# Changes are summed as whole multiples of this, so that their order is of no account.
+_UNIT = 2.0**-50
 
-def _list_column(rows: np.ndarray) -> pa.Array:
-    """A 2-D float array as an Arrow list column, one list per row."""
-    rows = np.ascontiguousarray(rows, dtype=np.float64)
-    offsets = np.arange(rows.shape[0] + 1, dtype=np.int32) * rows.shape[1]
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()))
 
+class _Parameters:
+    """All weights and both Adam moments as rows of one width.
 
-def _shard_trainer(broadcast, settings: TrainingSettings):
-    def run(table: pa.Table) -> pa.Table:
-        g = broadcast.value
-        order = np.lexsort(
-            (table.column("idx").to_numpy(), table.column("batch_id").to_numpy(), table.column("_order").to_numpy())
-        )
-        table = table.take(pa.array(order))
-        features = table.column("features").combine_chunks()
-        ids = features.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(table.num_rows, -1)
-        cnn.check_ids(ids, g["emb"].shape[0])
-        row_ids = np.unique(ids)
-        # Training arithmetic is float32, like the weights it updates.
-        state = {
-            "w": {k: g["w"][k].astype(np.float32) for k in cnn.DENSE_TENSORS},
-            "m": {k: g["m"][k].astype(np.float32) for k in cnn.DENSE_TENSORS},
-            "v": {k: g["v"][k].astype(np.float32) for k in cnn.DENSE_TENSORS},
-            "emb": g["emb"][row_ids].astype(np.float32),
-            "emb_m": g["emb_m"][row_ids].astype(np.float32),
-            "emb_v": g["emb_v"][row_ids].astype(np.float32),
-            "row_ids": row_ids,
-            "t": g["t"],
-        }
-        labels = table.column("label").to_numpy().astype(np.float32)
-        batch_ids = table.column("batch_id").to_numpy()
-        cuts = np.flatnonzero(np.diff(batch_ids)) + 1
-        batches = [(ids[sl], labels[sl]) for sl in np.split(np.arange(table.num_rows), cuts)]
-        new, _losses, steps = cnn.train_shard(batches, state, settings.adam)
-        n = table.num_rows
-        shard = int(table.column("shard")[0].as_py())
-        names, rows, dws, dms, dvs = [], [], [], [], []
-        for name in cnn.DENSE_TENSORS:
-            dw = cnn.tensor_rows(name, n * (new["w"][name] - state["w"][name]))
-            names += [name] * dw.shape[0]
-            rows.append(np.arange(dw.shape[0]))
-            dws.append(dw)
-            dms.append(cnn.tensor_rows(name, n * (new["m"][name] - state["m"][name])))
-            dvs.append(cnn.tensor_rows(name, n * (new["v"][name] - state["v"][name])))
-        names += ["embedding"] * len(row_ids)
-        total = len(names)
-        width_columns = []
-        for parts, emb_part in ((dws, new["emb"] - state["emb"]), (dms, new["emb_m"] - state["emb_m"]), (dvs, new["emb_v"] - state["emb_v"])):
-            # Dense tensors and embedding rows have different widths; each goes
-            # into the list column as its own run of lists.
-            lists = [_list_column(p) for p in parts] + [_list_column(n * emb_part)]
-            width_columns.append(pa.concat_arrays(lists))
-        return pa.table(
-            {
-                "shard": pa.array(np.full(total, shard, dtype=np.int64)),
-                "tensor": pa.array(names),
-                "row": pa.array(np.concatenate(rows + [row_ids]).astype(np.int32)),
-                "n": pa.array(np.full(total, n, dtype=np.int64)),
-                "steps": pa.array(np.full(total, steps, dtype=np.int32)),
-                "dw": width_columns[0],
-                "dm": width_columns[1],
-                "dv": width_columns[2],
-            }
-        )
+    The embedding rows come first; the other tensors follow as one run of
+    numbers, cut into rows of the same width and padded with zeros.
+    """
+
+    def __init__(self, embedding: np.ndarray, dense: dict[str, np.ndarray]) -> None:
+        self.shapes = {name: dense[name].shape for name in cnn.DENSE_TENSORS}
+        self.vocabulary = embedding.shape[0]
+        self.w = np.concatenate([embedding.astype(np.float32), self._packed(dense, embedding.shape[1])])
+        self.m, self.v = np.zeros_like(self.w), np.zeros_like(self.w)
+
+    @staticmethod
+    def _packed(dense: dict[str, np.ndarray], width: int) -> np.ndarray:
+        flat = np.concatenate([dense[name].ravel() for name in cnn.DENSE_TENSORS]).astype(np.float32)
+        return np.pad(flat, (0, -flat.size % width)).reshape(-1, width)
+
+    def dense(self, values: np.ndarray) -> dict[str, np.ndarray]:
+        """The tensors other than the embedding, copied out of ``values`` (``w``, ``m`` or ``v``)."""
+        sizes = [math.prod(shape) for shape in self.shapes.values()]
+        parts = np.split(values[self.vocabulary :].ravel(), np.cumsum(sizes))
+        return {name: part.reshape(shape).copy() for (name, shape), part in zip(self.shapes.items(), parts)}
+
+    def weights(self) -> dict[str, np.ndarray]:
+        return {**self.dense(self.w), "embedding": self.w[: self.vocabulary].copy()}
+
+    def train(self, batches: list[tuple[np.ndarray, np.ndarray]], t: int, adam: cnn.AdamSettings) -> tuple[np.ndarray, int]:
+        """Run Adam over ``batches``; return the rows that changed and the new step count."""
+        row_ids = np.unique(np.concatenate([ids.ravel() for ids, _ in batches]))
+        cnn.check_ids(row_ids, self.vocabulary)
+        parts = {"w": self.w, "m": self.m, "v": self.v}
+        state = {name: self.dense(values) for name, values in parts.items()}
+        state |= {"emb": self.w[row_ids], "emb_m": self.m[row_ids], "emb_v": self.v[row_ids], "row_ids": row_ids, "t": t}
+        new, _losses, _steps = cnn.train_shard(batches, state, adam)
+        for name, rows in (("w", "emb"), ("m", "emb_m"), ("v", "emb_v")):
+            parts[name][row_ids] = new[rows]
+            parts[name][self.vocabulary :] = self._packed(new[name], self.w.shape[1])
+        return row_ids, new["t"]
+
+    def add(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        w, m, v = np.split(changes, 3, axis=1)
+        self.w[rows] += w
+        self.m[rows] += m
+        self.v[rows] = np.maximum(self.v[rows] + v, 0)
+
+
+def _whole_batches(tables: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """Training batches ``(ids, labels)`` from rows that are sorted by batch."""
+    held = None
+    for table in tables:
+        part = (table.column("batch_id").to_numpy(), _ids_of(table.column("features")), table.column("label").to_numpy().astype(np.float32))
+        if held is not None:
+            part = tuple(np.concatenate(pair) for pair in zip(held, part))
+        cuts = np.flatnonzero(np.diff(part[0])) + 1
+        if len(cuts):
+            yield list(zip(np.split(part[1][: cuts[-1]], cuts[:-1]), np.split(part[2][: cuts[-1]], cuts[:-1])))
+        held = tuple(column[cuts[-1] if len(cuts) else 0 :] for column in part)
+    if held is not None and len(held[0]):
+        yield [held[1:]]
+
+
+def _shard_trainer(broadcast, adam: cnn.AdamSettings):
+    """Train on one shard's rows as they stream by; return the rows of parameters that changed."""
+
+    def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, t = broadcast.value
+        own = copy.deepcopy(start)
+        changed = np.zeros(len(own.w), bool)
+        for batches in _whole_batches(tables):
+            rows, t = own.train(batches, t, adam)
+            changed[rows] = changed[own.vocabulary :] = True
+        rows = np.flatnonzero(changed)
+        for begin in range(0, len(rows), _CHANGED_ROWS):
+            part = rows[begin : begin + _CHANGED_ROWS]
+            moved = np.concatenate([getattr(own, k)[part].astype(np.float64) - getattr(start, k)[part] for k in "wmv"], axis=1)
+            units = np.column_stack([np.rint(moved / _UNIT).astype(np.int64), np.ones(len(part), np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), _lists(units)], names=["row", "units"])
 
     return run
 
 
-def _ordered_sum(field_name: str):
-    ordered = F.array_sort(F.collect_list(F.struct("shard", field_name)))
-    arrays = F.transform(ordered, lambda s: s[field_name])
-    return F.aggregate(
-        F.slice(arrays, 2, 1 << 30),
-        F.element_at(arrays, 1),
-        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b),
-    )
+_CHANGED_ROWS = 10_000
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """A 2-D array as an Arrow list column, one list per row."""
+    offsets = np.arange(rows.shape[0] + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()))
+
+
+def _mean_changes(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean change of each parameter row over the shards that changed it; input sorted by row."""
+
+    def means(rows: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        values = (sums[:, :-1] * _UNIT / sums[:, -1:]).astype(np.float32)
+        return pa.RecordBatch.from_arrays([pa.array(rows), _lists(values)], names=["row", "change"])
+
+    held = None
+    for table in tables:
+        if table.num_rows == 0:
+            continue
+        rows = table.column("row").to_numpy()
+        units = table.column("units").flatten().to_numpy().reshape(len(rows), -1)
+        if held is not None:
+            rows, units = np.concatenate([held[0], rows]), np.concatenate([held[1], units])
+        starts = np.concatenate([[0], np.flatnonzero(np.diff(rows)) + 1])
+        rows, sums = rows[starts], np.add.reduceat(units, starts, axis=0)
+        yield means(rows[:-1], sums[:-1])
+        held = rows[-1:], sums[-1:]
+    if held is not None:
+        yield means(*held)
 
 
 def _validation_metrics(spark: SparkSession, weights: dict[str, np.ndarray], validation: DataFrame) -> dict:
@@ -325,42 +389,27 @@ def fit(
     """Train every weight, embeddings included, on ``train``.
 
     ``train`` has ``batch_id``, ``idx``, ``features`` and ``label``; batches are
-    formed before shuffling, so a batch keeps its members in every epoch, and
-    each epoch visits them in the order of a hash of (seed, epoch, batch_id).
-    Batches are grouped into shards of ``batches_per_shard``; a shard is the
-    unit of work on an executor.  After each epoch the averaged weights are
+    formed before shuffling, so a batch keeps its members in every epoch.  Each
+    epoch visits them in the order of a hash of (seed, epoch, batch_id).  The
+    rows are dealt to shards by batch and kept there; a shard streams them, so
+    its memory does not grow with them.  After each epoch the weights are
     scored on ``validation`` (``label``, ``features``) when it is given.
     """
     spark = train.sparkSession
-    sc = spark.sparkContext
     ship_package(spark)
-    train = train.select("batch_id", "idx", "features", "label").persist()
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.max("batch_id").alias("last")).first()
-    n_rows = stats["n"]
-    if n_rows == 0:
+    shard = F.pmod(F.xxhash64("batch_id"), F.lit(settings.shards)).cast("int")
+    sharded = train.select("batch_id", "idx", "features", "label").repartitionById(settings.shards, shard).persist()
+    n_batches = sharded.agg(F.count_distinct("batch_id")).first()[0]
+    if n_batches == 0:
         raise ValueError("no training rows")
-    n_batches = stats["last"] + 1
-    n_shards = max(1, math.ceil(n_batches / settings.batches_per_shard))
-    # Partitioned by shard once and kept: every epoch's grouping by shard then
-    # reuses this layout instead of shuffling the examples again.
-    sharded = (
-        train.withColumn("shard", F.pmod(F.col("batch_id"), F.lit(n_shards)))
-        .repartition(n_shards, "shard")
-        .persist()
-    )
     if validation is not None:
         validation = validation.select("label", "features").persist()
 
-    dim = initial_embedding.shape[1]
-    w = cnn.initial_dense(dim, settings.filters, settings.hidden, settings.init_seed)
-    m = {k: np.zeros_like(a) for k, a in w.items()}
-    v = {k: np.zeros_like(a) for k, a in w.items()}
-    emb = np.asarray(initial_embedding, dtype=np.float32).copy()
-    emb_m = np.zeros_like(emb)
-    emb_v = np.zeros_like(emb)
-    # The weights and both Adam moments are shipped to every executor each
-    # epoch; their size is fixed by the vocabulary and checked here.
-    state_bytes = 3 * (emb.nbytes + model_bytes(w))
+    dense = cnn.initial_dense(initial_embedding.shape[1], settings.filters, settings.hidden, settings.init_seed)
+    parameters = _Parameters(initial_embedding, dense)
+    # The weights and both Adam moments are shipped to every executor for each
+    # average; their size is fixed by the vocabulary and checked here.
+    state_bytes = 3 * parameters.w.nbytes
     if state_bytes > MODEL_BROADCAST_BYTES:
         raise ValueError(f"training state of {state_bytes} bytes exceeds the broadcast limit of {MODEL_BROADCAST_BYTES}")
     t = 0
@@ -368,54 +417,32 @@ def fit(
     scorer = ThreadPoolExecutor(max_workers=1)
     pending = []
     for epoch in range(1, settings.epochs + 1):
-        state = {"w": w, "m": m, "v": v, "emb": emb, "emb_m": emb_m, "emb_v": emb_v, "t": t}
-        bc = sc.broadcast(state)
-        ordered = sharded.withColumn("_order", batch_order_key(settings.shuffle_seed, epoch=F.lit(epoch), batch_id="batch_id"))
-        deltas = ordered.groupBy("shard").applyInArrow(_shard_trainer(bc, settings), _DELTA_SCHEMA)
-        summed = deltas.groupBy("tensor", "row").agg(
-            _ordered_sum("dw").alias("dw"),
-            _ordered_sum("dm").alias("dm"),
-            _ordered_sum("dv").alias("dv"),
-            F.max("steps").alias("steps"),
-        )
-        rows = summed.toPandas()
-        bc.unpersist()
-        t += int(rows["steps"].max())
-        for name in cnn.TENSORS:
-            part = rows[rows["tensor"] == name]
-            if part.empty:
-                continue
-            r = part["row"].to_numpy()
-            dw = np.stack(part["dw"].to_numpy()) / n_rows
-            dm = np.stack(part["dm"].to_numpy()) / n_rows
-            dv = np.stack(part["dv"].to_numpy()) / n_rows
-            if name == "embedding":
-                emb[r] += dw.astype(np.float32)
-                emb_m[r] += dm.astype(np.float32)
-                emb_v[r] += dv.astype(np.float32)
-            elif name in cnn.VECTOR_TENSORS:
-                w[name] += dw[0]
-                m[name] += dm[0]
-                v[name] += dv[0]
-            else:
-                w[name][r] += dw
-                m[name][r] += dm
-                v[name][r] += dv
+        order = batch_order_key(settings.shuffle_seed, epoch=F.lit(epoch), batch_id="batch_id")
+        ordered = sharded.withColumn("_order", order)
+        for part in range(settings.averages_per_epoch):
+            shipped = spark.sparkContext.broadcast((parameters, t))
+            chosen = ordered.where(F.pmod("_order", F.lit(settings.averages_per_epoch)) == part)
+            changes = chosen.sortWithinPartitions("_order", "batch_id", "idx").mapInArrow(
+                _shard_trainer(shipped, settings.shard_adam()), "row int, units array<bigint>"
+            )
+            means = changes.repartition("row").sortWithinPartitions("row").mapInArrow(_mean_changes, "row int, change array<float>").toArrow()
+            shipped.unpersist()
+            if means.num_rows:
+                flat = means["change"].combine_chunks().flatten().to_numpy()
+                parameters.add(means["row"].to_numpy(), flat.reshape(means.num_rows, -1))
+            t += math.ceil(n_batches / settings.shards / settings.averages_per_epoch)
         if validation is not None:
-            # Score this epoch's weights while the next epoch trains: the job
-            # reads a snapshot, so later in-place updates cannot reach it.
-            snapshot = {**{k: a.copy() for k, a in w.items()}, "embedding": emb.copy()}
-            pending.append((epoch, scorer.submit(_validation_metrics, spark, snapshot, validation)))
+            # Score this epoch's weights while the next epoch trains.
+            pending.append((epoch, scorer.submit(_validation_metrics, spark, parameters.weights(), validation)))
         else:
             run.history.append({"epoch": epoch})
     for epoch, future in pending:
         run.history.append({"epoch": epoch, **future.result()})
     scorer.shutdown()
     sharded.unpersist()
-    train.unpersist()
     if validation is not None:
         validation.unpersist()
-    run.weights = {**{k: a.astype(np.float32) for k, a in w.items()}, "embedding": emb}
+    run.weights = parameters.weights()
     return run
 
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiflow.config import BROADCAST_ROW_LIMIT
+from sentiflow.config import BROADCAST_BYTES
 
 # Rows per block when blocks are cut from an integer key.
 DEFAULT_BLOCK_ROWS = 1 << 18
@@ -28,13 +28,19 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Persist ``df`` and mark it for broadcast only when its row count is small.
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether the rows of ``df``, written as JSON text, take at most ``max_bytes``."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
-    The count is taken on the persisted data, so the table is computed once.
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Persist ``df`` and mark it for broadcast only when it is small.
+
+    Its size is taken from the persisted data, so the table is computed once.
     """
     df = df.persist()
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def number_rows(

@@ -1,45 +1,36 @@
 """Applying a user function to every record.
 
-Prefer column expressions: they stay in the JVM and inside whole-stage code
-generation.  Arbitrary Python runs on Arrow batches with a declared output
-schema, never row at a time.
+Prefer column expressions where they can say what is needed: they stay in the
+JVM.  This is for functions that exist in Python only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from sentiflow.session import ship_package
 
 
-def map_records(
-    df: DataFrame,
-    fields: Mapping[str, Column] | Callable[[pd.DataFrame], pd.DataFrame],
-    schema: str | None = None,
-) -> DataFrame:
-    """Add or replace fields of every record.
+def map_records(df: DataFrame, function: Callable[[dict], dict], added: str = "") -> DataFrame:
+    """Apply ``function`` to each record, given and returned as a dictionary.
 
-    ``fields`` is either a mapping from field name to a column expression,
-    applied with ``withColumns``, or a function from a pandas batch of records
-    to a pandas batch with the fields of ``schema`` (which is then required).
-    The function may add fields; it must keep one output row per input row.
+    ``added`` names the fields that the function adds, with their types, as in
+    ``"cleaned string, words int"``.  All other fields keep their types.  The
+    records come in Arrow batches, so memory does not grow with the table; an
+    error in the function fails the job.
     """
-    if isinstance(fields, Mapping):
-        return df.withColumns(dict(fields))
-    if schema is None:
-        raise ValueError("a Python record function needs a declared output schema")
-    fn = fields
+    spark = df.sparkSession
+    ship_package(spark)
+    extra = spark.createDataFrame([], added) if added else None
+    extra_fields = list(extra.toArrow().schema) if added else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = fn(batch.to_pandas())
-            if len(out) != batch.num_rows:
-                raise ValueError("a record function must return one row per input row")
-            yield pa.RecordBatch.from_pandas(out, preserve_index=False)
+            schema = pa.schema([*batch.schema, *extra_fields])
+            yield pa.RecordBatch.from_pylist([function(record) for record in batch.to_pylist()], schema=schema)
 
-    ship_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, StructType([*df.schema, *(extra.schema if added else [])]))

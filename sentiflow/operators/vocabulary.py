@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.config import (
-    BROADCAST_ROW_LIMIT,
     PAD_ID,
     PAD_TOKEN,
     UNK_TOKEN,
@@ -37,7 +36,7 @@ from sentiflow.config import (
     UNKNOWN_TOKEN,
     VECTOR_DIM,
 )
-from sentiflow.operators.numbering import bounded_broadcast, number_rows
+from sentiflow.operators.numbering import fits_broadcast, number_rows
 from sentiflow.sources.word_vectors import parse_vector_lines
 
 LAYOUTS = ("aligned", "line_order", "unknown_first")
@@ -47,7 +46,7 @@ LAYOUTS = ("aligned", "line_order", "unknown_first")
 class Lookup:
     """A token-to-id table and the id that tokens missing from it receive.
 
-    ``small`` records whether the table's checked row count allows it to be
+    ``small`` records whether the table's checked size allows it to be
     broadcast to every executor.
     """
 
@@ -141,6 +140,25 @@ class VectorVocabulary:
             unknown = F.lit(int(unk_line) - 1)
         return Lookup(table, unknown)
 
+    def aligned_from_line_order(self, ids: str) -> Column:
+        """Sequences of line-order ids as aligned ids.
+
+        Zeros at the end are padding and stay; an id without a vector line fails
+        the job.
+        """
+        unk_line, n_lines = self.markers["unk_line"], self.markers["n_lines"]
+        unk = n_lines if unk_line is None else unk_line - 1
+
+        def aligned(i: Column) -> Column:
+            missing = F.raise_error(F.concat(F.lit("no vector line for id "), i.cast("string"))).cast("int")
+            known = F.when(i == unk, F.lit(UNKNOWN_ID)).when(i < unk, i + 2).otherwise(i + 1)
+            return F.when((i >= 0) & (i < n_lines), known).otherwise(missing)
+
+        places = F.transform(ids, lambda i, at: F.when(i != 0, at + 1))
+        used = F.coalesce(F.array_max(places), F.lit(0))
+        padding = F.array_repeat(F.lit(PAD_ID), F.size(ids) - used)
+        return F.concat(F.transform(F.slice(ids, F.lit(1), used), aligned), padding)
+
     def word_list(self) -> DataFrame:
         """``(id bigint, token)``: one row per line, id = line_no - 1."""
         return self.lines.select((F.col("line_no") - 1).cast("bigint").alias("id"), "token")
@@ -180,7 +198,7 @@ class VectorVocabulary:
             else:
                 raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
             table = found.table.persist()
-            cache[layout] = Lookup(table, found.unknown_id, table.count() <= BROADCAST_ROW_LIMIT)
+            cache[layout] = Lookup(table, found.unknown_id, fits_broadcast(table))
         return cache[layout]
 
     # --- embedding table --------------------------------------------------------
@@ -199,8 +217,3 @@ class VectorVocabulary:
         return ids.join(vectors, "id", "left").select(
             "id", F.coalesce(F.col("vector"), _zeros(self.dim)).alias("vector")
         )
-
-
-def lookup_side(table: DataFrame) -> DataFrame:
-    """The lookup table, broadcast when its checked row count allows."""
-    return bounded_broadcast(table)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from sentiflow.config import BATCH_SIZE, NUM_EPOCHS, SHUFFLE_SEED
 from sentiflow.functions.text import WHITESPACE_CLASS
 from sentiflow.operators import batching
+from sentiflow.session import new_scratch_path
 from sentiflow.sources.catalog import read_table
-from sentiflow.sources.feature_files import feature_lines, invalid_lines, valid_records
+from sentiflow.sources.feature_files import fail_on_invalid, feature_lines, invalid_lines, valid_records
 
 
 def classified_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -53,19 +54,31 @@ def assign_batches(spark: SparkSession, base: str) -> DataFrame:
     return batching.assign_batches(keys, BATCH_SIZE).select("split", "path", "line_no", "batch_id", "batch_size")
 
 
-def load_split_dataset(spark: SparkSession, base: str) -> DataFrame:
-    """Valid records with position, batch, label in 0..1 and features."""
-    records = valid_lines(spark, base).select("split", "path", "line_no", "label", "features")
-    numbered = batching.number_records(records)
-    return numbered.select(
-        "split",
-        "path",
-        "line_no",
-        "idx",
-        F.floor(F.col("idx") / BATCH_SIZE).cast("bigint").alias("batch_id"),
-        "label",
-        "features",
+def run_load_dataset_job(spark: SparkSession, base: str, output: str, *, strict: bool = False, mode: str = "errorifexists") -> None:
+    """Load the feature files into tables under ``output``.
+
+    ``records`` holds the valid records with position, batch, label in 0..1 and
+    features; ``quarantine`` the invalid lines with their reason; ``report``
+    rows and batches per split.  With ``strict`` an invalid line fails the job
+    instead, with an error that names it.
+    """
+    lines = classified_lines(spark, base).persist()
+    numbered = batching.number_records(
+        valid_records(fail_on_invalid(lines) if strict else lines).select("split", "path", "line_no", "label", "features")
     )
+    batch = F.floor(F.col("idx") / BATCH_SIZE).cast("bigint").alias("batch_id")
+    records = numbered.select("split", "path", "line_no", "idx", batch, "label", "features")
+    records.write.mode(mode).parquet(f"{output}/records")
+    invalid_lines(lines).write.mode(mode).parquet(f"{output}/quarantine")
+    batching.dataset_stats(lines).write.mode(mode).parquet(f"{output}/report")
+    lines.unpersist()
+
+
+def load_split_dataset(spark: SparkSession, base: str) -> DataFrame:
+    """Run the loading job into a fresh folder and read its records back."""
+    out = new_scratch_path(spark, "dataset")
+    run_load_dataset_job(spark, base, out)
+    return spark.read.parquet(f"{out}/records")
 
 
 def repeat_epochs(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ from sentiflow.operators.vocabulary import VectorVocabulary
 from sentiflow.plans.featurize import featurize
 from sentiflow.session import new_scratch_path
 from sentiflow.sources import sinks
-from sentiflow.sources.catalog import read_raw_tweets, read_table
+from sentiflow.sources.catalog import drop_fields, read_raw_tweets, read_table
 from sentiflow.sources.labelled_csv import parse_labelled_csv
 from sentiflow.sources.word_vectors import parse_vector_lines
 from sentiflow.sources.text_lines import read_numbered_lines
@@ -31,7 +31,7 @@ def _vocabulary(spark: SparkSession, base: str) -> VectorVocabulary:
 
 def featurize_table(spark: SparkSession, base: str) -> DataFrame:
     """Label, split and 140 aligned ids per row of the tweet table (not written)."""
-    tweets = read_raw_tweets(spark, base).select("sentiment", "tweet", "split")
+    tweets = drop_fields(read_raw_tweets(spark, base), ["twitterid", "date", "querytype", "userid"])
     return featurize(tweets, _vocabulary(spark, base)).select("sentiment", "features", "split")
 
 

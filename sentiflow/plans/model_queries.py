@@ -24,9 +24,12 @@ from sentiflow.operators.model import (
 )
 from sentiflow.operators.vocabulary import VectorVocabulary
 from sentiflow.plans.dataset_queries import CLASSIFIED_LINES_CTE, valid_lines
+from sentiflow.plans.jobs import featurize_table_job
+from sentiflow.plans.text_classifier import TextClassifier
 from sentiflow.session import new_scratch_path
-from sentiflow.config import BATCH_SIZE
+from sentiflow.config import BATCH_SIZE, SEQUENCE_LENGTH
 from sentiflow.sources.catalog import read_table
+from sentiflow.sources.sinks import require_free
 
 
 def saved_model(spark: SparkSession, base: str) -> SentimentModel:
@@ -46,6 +49,32 @@ def score_features_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def run_score_tweets_job(spark: SparkSession, base: str, features: DataFrame, output: str, *, mode: str = "errorifexists") -> None:
+    """Score feature records; those without exactly 140 ids go to ``quarantine``, the others to ``scores``."""
+    complete = F.coalesce(F.size("features") == SEQUENCE_LENGTH, F.lit(False))
+    scored = saved_model(spark, base).transform(features.where(complete).withColumn("ids", F.col("features")), "ids")
+    scored.write.mode(mode).parquet(f"{output}/scores")
+    features.where(~complete).write.mode(mode).parquet(f"{output}/quarantine")
+
+
+def score_featurized_tweets(spark: SparkSession, base: str) -> DataFrame:
+    """Featurize the tweet table, then score what that job wrote."""
+    out = new_scratch_path(spark, "tweet-scores")
+    features = featurize_table_job(spark, base).select("sentiment", "split", "features")
+    run_score_tweets_job(spark, base, features, out)
+    return spark.read.parquet(f"{out}/scores")
+
+
+def predictions_by_label(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, positive predictions and mean probability of the saved model per split and label."""
+    scored = saved_model(spark, base).transform(valid_lines(spark, base).select("split", "label", "features"))
+    return scored.groupBy("split", "label").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("probability") > 0.5, 1)).alias("n_positive"),
+        F.avg("probability").alias("mean_probability"),
+    )
+
+
 def evaluate_saved_model(spark: SparkSession, base: str) -> DataFrame:
     """Mean clipped cross-entropy and accuracy of the saved model per split."""
     records = valid_lines(spark, base).select("split", "label", "features")
@@ -89,9 +118,8 @@ def training_rows(spark: SparkSession, base: str, split: str) -> DataFrame:
     return split_rows(valid_lines(spark, base), split)
 
 
-def initial_embedding(spark: SparkSession, base: str) -> np.ndarray:
+def initial_embedding(vocab: VectorVocabulary) -> np.ndarray:
     """Prepared vectors as the starting embedding; rows without a line are zero."""
-    vocab = VectorVocabulary(read_table(spark, base, "vector_lines"))
     rows = default_embedding_rows(vocab.markers["n_lines"])
     table = vocab.embedding_table(rows).toArrow()
     ids = table["id"].to_numpy()
@@ -102,58 +130,73 @@ def initial_embedding(spark: SparkSession, base: str) -> np.ndarray:
 
 
 def train(
-    spark: SparkSession,
-    base: str,
-    *,
-    validate: bool,
-    settings: TrainingSettings = TrainingSettings(),
-    records: DataFrame | None = None,
+    spark: SparkSession, base: str, vocab: VectorVocabulary, *, validate: bool, settings: TrainingSettings = TrainingSettings()
 ) -> TrainingRun:
-    """Train on the train split, scoring the dev split after each epoch if asked.
+    """Train on the train split, scoring the dev split after each epoch if asked."""
+    dev = training_rows(spark, base, "dev").select("label", "features") if validate else None
+    return fit(training_rows(spark, base, "train"), initial_embedding(vocab), settings, validation=dev)
 
-    ``records`` are the parsed valid feature records; pass a persisted copy to
-    share one parse between training and evaluation.
-    """
-    records = valid_lines(spark, base) if records is None else records
-    train_rows = split_rows(records, "train")
-    dev = split_rows(records, "dev").select("label", "features") if validate else None
-    return fit(train_rows, initial_embedding(spark, base), settings, validation=dev)
+
+def _vocabulary(spark: SparkSession, base: str) -> VectorVocabulary:
+    return VectorVocabulary(read_table(spark, base, "vector_lines"))
 
 
 def fit_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Train all weights on the train split; return them as a weights table."""
-    run = train(spark, base, validate=False)
+    run = train(spark, base, _vocabulary(spark, base), validate=False)
     out = new_scratch_path(spark, "trained-model")
     SentimentModel.from_arrays(spark, run.weights).save(out)
     return SentimentModel.load(spark, out).weights
 
 
+def run_train_evaluate_job(
+    spark: SparkSession, base: str, output: str, *, settings: TrainingSettings = TrainingSettings(), overwrite: bool = False
+) -> None:
+    """Train, and write all that a later job needs under ``output``.
+
+    ``model`` is a :class:`TextClassifier`; ``history`` has loss and accuracy on
+    the dev split after each epoch, ``metrics`` those of the saved model on the
+    eval split.  Fails before training if ``output`` is taken, unless
+    ``overwrite``.
+    """
+    if not overwrite:
+        require_free(spark, output)
+    mode = "overwrite" if overwrite else "errorifexists"
+    vocab = _vocabulary(spark, base)
+    run = train(spark, base, vocab, validate=True, settings=settings)
+    model = SentimentModel.from_arrays(spark, run.weights)
+    TextClassifier(model, vocab.prepared.select("id", "token")).save(f"{output}/model", overwrite=overwrite)
+    history = [(h["epoch"], h["n"], h["loss"], h["accuracy"]) for h in run.history]
+    spark.createDataFrame(history, "epoch int, n bigint, loss double, accuracy double").coalesce(1).write.mode(mode).parquet(f"{output}/history")
+    evaluate(predict_split(spark, base, output, "eval"), []).write.mode(mode).parquet(f"{output}/metrics")
+    vocab.unpersist()
+
+
+def predict_split(spark: SparkSession, base: str, trained: str, split: str) -> DataFrame:
+    """Label and probability of each valid record of ``split``, by the model that a training job saved."""
+    records = valid_lines(spark, base).where(F.col("split") == split).select("path", "line_no", "label", "features")
+    return TextClassifier.load(spark, f"{trained}/model").model.transform(records)
+
+
+def _trained(spark: SparkSession, base: str) -> str:
+    out = new_scratch_path(spark, "training")
+    run_train_evaluate_job(spark, base, out)
+    return out
+
+
 def validation_history(spark: SparkSession, base: str) -> DataFrame:
     """Dev-split loss and accuracy after each training epoch."""
-    records = valid_lines(spark, base).persist()
-    run = train(spark, base, validate=True, records=records)
-    records.unpersist()
-    rows = [(h["epoch"], h["n"], h["loss"], h["accuracy"]) for h in run.history]
-    return spark.createDataFrame(rows, "epoch int, n bigint, loss double, accuracy double")
+    return spark.read.parquet(f"{_trained(spark, base)}/history")
 
 
 def train_evaluate_job(spark: SparkSession, base: str) -> DataFrame:
-    """Train with per-epoch dev validation, evaluate on eval, save the model.
+    """Run the training job into a fresh folder; its metrics on the eval split."""
+    return spark.read.parquet(f"{_trained(spark, base)}/metrics")
 
-    The feature files are parsed once; training, validation and evaluation
-    all read that parse.  The returned row holds the eval metrics.
-    """
-    records = valid_lines(spark, base).persist()
-    run = train(spark, base, validate=True, records=records)
-    out = new_scratch_path(spark, "trained-model")
-    SentimentModel.from_arrays(spark, run.weights).save(out)
-    saved = SentimentModel.load(spark, out)
-    eval_rows = split_rows(records, "eval").select("label", "features")
-    metrics = evaluate(saved.transform(eval_rows), []).first()
-    records.unpersist()
-    return spark.createDataFrame(
-        [(metrics["n"], metrics["loss"], metrics["accuracy"])], "n bigint, loss double, accuracy double"
-    )
+
+def predict_with_trained_model(spark: SparkSession, base: str) -> DataFrame:
+    """Run the training job, then predict the eval split from what it saved."""
+    return predict_split(spark, base, _trained(spark, base), "eval")
 
 
 # --- SQL statement of the embedding lookup (DuckDB) ------------------------------
@@ -211,3 +254,8 @@ FROM q GROUP BY split"""
 # Saving and loading returns the weights table unchanged, copies included.
 SAVE_MODEL_ROUND_TRIP_SQL = 'SELECT tensor, "row", vals FROM model_weights'
 ENCODE_DOCUMENTS_SQL = _SCORES_CTE + "\nSELECT path, line_no, m AS doc_vector FROM doc"
+
+PREDICTIONS_BY_LABEL_SQL = _SCORES_CTE + """
+SELECT split, label, count(*)::BIGINT AS n, count(*) FILTER (probability > 0.5)::BIGINT AS n_positive,
+       avg(probability) AS mean_probability
+FROM scores GROUP BY split, label"""

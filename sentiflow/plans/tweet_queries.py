@@ -8,10 +8,13 @@ so that results can be traced back.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions import text as T
+from sentiflow.operators.records import map_records
 from sentiflow.operators.vocabulary import VectorVocabulary
 from sentiflow.plans.featurize import encode_words, featurize
 from sentiflow.operators.lookup import pad_sequence, truncate_sequence
@@ -21,7 +24,7 @@ from sentiflow.session import spread
 
 
 def tweets(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "raw_tweets")
+    return spread(read_table(spark, base, "raw_tweets"))
 
 
 def vocabulary(spark: SparkSession, base: str) -> VectorVocabulary:
@@ -34,7 +37,7 @@ def read_raw_tweets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _per_row(spark: SparkSession, base: str, expr, name: str = "result") -> DataFrame:
-    return spread(tweets(spark, base)).select("twitterid", "ingested_at", expr(F.col("tweet")).alias(name))
+    return tweets(spark, base).select("twitterid", "ingested_at", expr(F.col("tweet")).alias(name))
 
 
 def strip_retweet(spark: SparkSession, base: str) -> DataFrame:
@@ -62,6 +65,28 @@ def clean_text(spark: SparkSession, base: str) -> DataFrame:
     return _per_row(spark, base, T.clean_text, "cleaned")
 
 
+def _with_cleaned(record: dict) -> dict:
+    """A tweet record with its cleaned text, in plain Python."""
+    tweet = record["tweet"]
+    if tweet is not None:
+        words = tweet.replace(T.RETWEET_MARKER, "").split()
+        tweet = " ".join(w for w in words if w[0] not in "@#" and not re.search("https?://", w, re.ASCII | re.IGNORECASE))
+    return {**record, "cleaned": tweet}
+
+
+def cleaned_records(spark: SparkSession, base: str) -> DataFrame:
+    """The whole tweet table with cleaned text, added by a plain Python function."""
+    return map_records(tweets(spark, base), _with_cleaned, "cleaned string")
+
+
+def realign_old_features(spark: SparkSession, base: str) -> DataFrame:
+    """Feature records with line-order ids, converted to the ids of the embedding rows."""
+    vocab = vocabulary(spark, base)
+    old = encode_words(tweets(spark, base).select("twitterid", "ingested_at", "tweet"), vocab, layout="line_order")
+    old = old.select("twitterid", "ingested_at", pad_sequence("ids").alias("features"))
+    return old.withColumn("features", vocab.aligned_from_line_order("features"))
+
+
 def decode_entities(spark: SparkSession, base: str) -> DataFrame:
     """Tweet text with HTML character references decoded in one pass."""
     return _per_row(spark, base, T.decode_entities)

@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.session import spread
+
 # (source field, source type, target field, target type) for each tweet field;
 # the featurize job reads the table through exactly this mapping.
 TWEET_MAPPING: list[tuple[str, str, str, str]] = [
@@ -33,6 +35,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_catalog_tweets(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """The six declared tweet fields of a table that the session's catalog knows by name.
+
+    A database or table that does not exist is an error that names it.
+    """
+    name = ".".join(f"`{part.replace('`', '``')}`" for part in (database, table))
+    return apply_mapping(spark.read.table(name), TWEET_MAPPING)
+
+
 def apply_mapping(
     df: DataFrame,
     mappings: Iterable[tuple[str, str, str, str]],
@@ -60,4 +71,4 @@ def drop_fields(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def read_raw_tweets(spark: SparkSession, base: str, extra: Iterable[str] = ("split",)) -> DataFrame:
     """The tweet table with its six declared fields cast, plus ``extra`` columns."""
-    return apply_mapping(read_table(spark, base, "raw_tweets"), TWEET_MAPPING, keep=extra)
+    return apply_mapping(spread(read_table(spark, base, "raw_tweets")), TWEET_MAPPING, keep=extra)

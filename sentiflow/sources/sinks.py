@@ -18,6 +18,14 @@ from sentiflow.sources.text_lines import read_numbered_lines
 FEATURE_SCHEMA = "sentiment bigint, features array<int>"
 
 
+def require_free(spark: SparkSession, path: str) -> None:
+    """Fail if anything exists at ``path``."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
+        raise FileExistsError(f"{path} exists already; name another path or ask for overwriting")
+
+
 def write_features(
     df: DataFrame,
     output: str | Mapping[str, str],

@@ -51,11 +51,4 @@ def read_word_vectors(spark: SparkSession, path: str, *, dim: int = VECTOR_DIM)
     return parse_vector_lines(lines.select("line_no", "line"), dim=dim)
 
 
-def vector_table_lines(spark: SparkSession, base: str) -> DataFrame:
-    """The ``vector_lines`` table of a catalog folder (line_no, line)."""
-    from sentiflow.sources.catalog import read_table
-
-    return read_table(spark, base, "vector_lines")
-
-
-__all__ = ["parse_vector_lines", "read_word_vectors", "vector_table_lines"]
+__all__ = ["parse_vector_lines", "read_word_vectors"]

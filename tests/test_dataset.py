@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.operators import batching
+from sentiflow.plans import dataset_queries
 from sentiflow.sources.feature_files import (
     fail_on_invalid,
     feature_lines,
@@ -149,16 +151,24 @@ def test_top_k_per_group_is_exact(spark):
         assert [(r.word, r.n) for r in got] == [(e[1], e[2]) for e in expect]
 
 
-def test_map_records_expressions_and_python(spark):
+def test_map_records_applies_any_function(spark):
     from sentiflow.operators.records import map_records
 
-    df = spark.createDataFrame([(1, "a b"), (2, None)], "k int, tweet string")
-    by_expr = map_records(df, {"n": F.size(F.split("tweet", " "))}).orderBy("k").collect()
-    assert [r.n for r in by_expr] == [2, None]
-
-    def add_length(batch):
-        batch["length"] = batch["tweet"].str.len().fillna(-1).astype("int64")
-        return batch
-
-    by_python = map_records(df, add_length, "k int, tweet string, length bigint").orderBy("k").collect()
-    assert [r.length for r in by_python] == [3, -1]
+    # Made-up records, one with nulls and an array.
+    df = spark.createDataFrame([(1, "a b", [1]), (2, None, None)], "k int, tweet string, ids array<int>")
+    by_python = map_records(df, lambda r: {**r, "length": len(r["tweet"] or "")}, "length bigint").orderBy("k").collect()
+    assert [(r.k, r.tweet, r.ids, r.length) for r in by_python] == [(1, "a b", [1], 3), (2, None, None, 0)]
+    assert map_records(df, dict).orderBy("k").collect() == df.orderBy("k").collect()
+    with pytest.raises(Exception, match="no such field"):
+        map_records(df, lambda r: (_ for _ in ()).throw(KeyError("no such field"))).collect()
+
+
+def test_loading_job_writes_records_quarantine_and_report(spark, sf001, tmp_path):
+    out = str(tmp_path / "dataset")
+    dataset_queries.run_load_dataset_job(spark, sf001, out)
+    report = {r.split: r for r in spark.read.parquet(f"{out}/report").collect()}
+    rows = Counter(r.split for r in spark.read.parquet(f"{out}/records").select("split").collect())
+    bad = Counter(r.split for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert rows == Counter({k: r.n_rows for k, r in report.items()}) and +bad == +Counter({k: r.n_invalid for k, r in report.items()})
+    with pytest.raises(Exception, match="invalid feature line"):
+        dataset_queries.run_load_dataset_job(spark, sf001, str(tmp_path / "strict"), strict=True)

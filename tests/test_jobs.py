@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sentiflow.operators.vocabulary import VectorVocabulary
 from sentiflow.plans import csv_queries, jobs
 from sentiflow.sources import sinks
 from sentiflow.sources.catalog import read_table
@@ -115,7 +116,7 @@ def test_training_improves_eval_loss(spark, sf001):
 
     result = model_queries.train_evaluate_job(spark, sf001).first()
     eval_rows = model_queries.training_rows(spark, sf001, "eval").select("label", "features")
-    embedding = model_queries.initial_embedding(spark, sf001)
+    embedding = model_queries.initial_embedding(VectorVocabulary(read_table(spark, sf001, "vector_lines")))
     from sentiflow.operators import cnn
 
     untrained = {**cnn.initial_dense(embedding.shape[1], 100, 100, 0), "embedding": embedding}

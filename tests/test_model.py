@@ -90,7 +90,7 @@ def test_training_lowers_loss_on_separable_data(spark):
         rows.append((i, i // 50, seq, 1.0 if positive else 0.0))
     train = spark.createDataFrame(rows, "idx long, batch_id long, features array<int>, label double").repartition(3)
     embedding = rng.normal(0, 0.3, (10, 4)).astype(np.float32)
-    settings = TrainingSettings(epochs=3, batches_per_shard=3, filters=6, hidden=5)
+    settings = TrainingSettings(epochs=3, shards=3, filters=6, hidden=5)
     run = fit(train, embedding, settings, validation=train.select("label", "features"))
     losses = [h["loss"] for h in run.history]
     assert losses[-1] < losses[0]

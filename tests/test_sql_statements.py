@@ -14,6 +14,7 @@ from sentiflow.plans import word_reports as W
 from .sql_check import duckdb_rows, spark_rows
 
 CASES = [
+    (M.predictions_by_label, M.PREDICTIONS_BY_LABEL_SQL),
     (Q.read_raw_tweets, Q.READ_RAW_TWEETS_SQL),
     (Q.scale_labels, Q.SCALE_LABELS_SQL),
     (Q.label_distribution, Q.LABEL_DISTRIBUTION_SQL),
