@@ -3,8 +3,9 @@
 Lines are hashed, and a hash over each line and the one before it decides where
 a chunk ends.  Boundaries therefore depend on nearby lines only: text inserted
 above does not shift them, and a shared passage falls into the same chunks in
-every document.  Chunks of several lines that occur more than once are grouped
-by their full text; the first occurrence stays.
+every document.  A chunk has at least two lines, unless the text has only one.
+Chunks of several lines that occur more than once are grouped by their full text;
+the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One line in this many ends a chunk.
+# One line in this many may end a chunk; it does if the line before it may not.
 CHUNK_LINES = 4
 LEAST_LINES = 2
 
@@ -30,8 +31,12 @@ def line_chunks(text: Column, chunk_lines: int = CHUNK_LINES) -> Column:
     def ends(hashes: Column) -> Column:
         last = F.size(hashes)
 
+        def may_close(i: Column) -> Column:
+            return F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)), F.lit(chunk_lines)) == 0
+
         def closes(i: Column) -> Column:
-            return (i == last) | (F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)), F.lit(chunk_lines)) == 0)
+            # The first and the last line are no chunks of their own.
+            return (i == last) | ((i > 1) & (i < last - 1) & may_close(i) & ((i == 2) | ~may_close(i - 1)))
 
         return F.filter(F.sequence(F.lit(1), last), closes)
 

@@ -81,6 +81,14 @@ def test_repeated_lines_keep_the_first_chunk(spark):
     assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == expected
 
 
+def test_no_line_of_a_copied_text_stays(spark):
+    rng = random.Random(3)
+    texts = ["\n".join(f"line {rng.random()}" for _ in range(n)) for n in range(2, 40)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert [kept[i] for i in range(len(kept))] == texts + [""] * len(texts)
+
+
 def test_mix_reaches_targets(docs, rows):
     mixed = source_mix.mix_sources(docs)
     assert mixed.columns == docs.columns and source_mix.mix_sources(docs.limit(0)).count() == 0
