@@ -2,12 +2,14 @@
 
 Every page is reduced to an outline: its block elements, with runs of equal
 siblings folded into one.  The outlines of a host are aligned with that of its
-first page by simple tree matching.  Nodes whose text stays the same on most
-pages belong to the host's template; the others are slots for content.
+first page by simple tree matching, which gives every block a place.  A text that
+most pages of a layout have in the same place belongs to the host's template; the
+other blocks are slots for content.  Pages with equal text count once.
 
 Element names and class names settle what alignment cannot: menus, footers,
-adverts, forms and reader comments vary from page to page but are no content,
-and everything in an ``article`` or ``main`` element is, even if it recurs.
+adverts, forms and reader comments vary from page to page but are no content.
+Where ``article`` or ``main`` elements hold a slot, the slots outside them are
+left out.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from sentiflow.llm.components import stored
 from sentiflow.session import ship_package
 
-# A node is template if its text is that of the first page on more than this share.
+# A text is template if it is on more than this share of the pages that have its place.
 CONSTANT_SHARE = 0.5
 
 _INLINE = set("a abbr b bdi bdo big cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -38,6 +40,8 @@ _NOISE_NAMES = set(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 _MAIN = {"article", "main"}
+# The outermost of these that hold text tell the layouts of a host apart.
+_PARTS = {"article", "div", "main", "section", "table"}
 _CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _NAME = re.compile(r"[a-z]+")
 _CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
@@ -94,12 +98,32 @@ class PageOutline(HTMLParser):
         self.blocks[-1][3].append(data)
 
     def summary(self) -> str:
-        """Label, parent and checksum of the text of every node, as JSON."""
-        sums = [0] * len(self.nodes)
-        for node, _, _, parts in self.blocks:
-            if words := "".join(parts).split():
-                sums[node] = zlib.crc32(" ".join(words).encode("utf-8", "replace"), sums[node])
-        return json.dumps([[label, parent, check] for (label, parent), check in zip(self.nodes, sums, strict=True)])
+        """Label, parent and checksums of the content blocks of every node, as JSON."""
+        sums: list[list[int]] = [[] for _ in self.nodes]
+        for node, noise, _, parts in self.blocks:
+            if not noise and (words := "".join(parts).split()):
+                sums[node].append(_checksum(words))
+        return json.dumps([[label, parent, checks] for (label, parent), checks in zip(self.nodes, sums, strict=True)])
+
+    def content(self) -> int:
+        """Checksum of the text outside noise."""
+        return _checksum([word for _, noise, _, parts in self.blocks if not noise for word in "".join(parts).split()])
+
+    def layout(self) -> int:
+        """Checksum of the names of the two outermost parts around each content block."""
+        found = set()
+        for node in {b[0] for b in self.blocks if not b[1] and "".join(b[3]).strip()}:
+            path = []
+            while node > 0:
+                label, node = self.nodes[node]
+                if label.split(".")[0] in _PARTS:
+                    path.append(" ".join(_NAME.findall(label)))
+            found.add("/".join(path[:-3:-1]))
+        return _checksum(sorted(found))
+
+
+def _checksum(words: list[str]) -> int:
+    return zlib.crc32(" ".join(words).encode("utf-8", "replace"))
 
 
 def match_trees(one: list[list], other: list[list]) -> dict[int, int]:
@@ -139,36 +163,55 @@ def match_trees(one: list[list], other: list[list]) -> dict[int, int]:
     return pairs
 
 
+def find_places(nodes: list[list], first: list[list]) -> list[int]:
+    """Per node a checksum of its place: its partner in ``first``, or its path from the nearest one."""
+    pairs = match_trees(nodes, first)
+    places: list[int] = []
+    for k, (label, parent, *_) in enumerate(nodes):
+        places.append(_checksum([str(pairs[k])]) if k in pairs else _checksum([str(places[parent]), label]))
+    return places
+
+
+def _placed(place: int, check: int) -> int:
+    """Checksum of a text, given by its own checksum, in a place."""
+    return zlib.crc32(place.to_bytes(4, "little"), check)
+
+
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        outlines = [PageOutline(h.as_py()).summary() for h in batch["html"]]
-        yield pa.RecordBatch.from_arrays([batch["id"], batch["host"], pa.array(outlines, pa.string())], names=["id", "host", "outline"])
+        pages = [PageOutline(h.as_py()) for h in batch["html"]]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch["id"], batch["host"], pa.array([p.content() for p in pages], pa.int64()),
+                pa.array([p.layout() for p in pages], pa.int64()), pa.array([p.summary() for p in pages], pa.string()),
+            ],
+            names=["id", "host", "content", "layout", "outline"],
+        )
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Nodes of the host's first page that a page has, and if with equal text."""
+def _place_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each place of a page once with a null text, and once with each of its texts."""
     for batch in batches:
-        nodes, same = [], []
+        rows = []
         for own, first in zip(batch["outline"].to_pylist(), batch["first"].to_pylist(), strict=True):
-            own, first = json.loads(own), json.loads(first)
-            pairs = sorted((b, a) for a, b in match_trees(own, first).items())
-            nodes.append([b for b, _ in pairs])
-            same.append([int(own[a][2] == first[b][2]) for b, a in pairs])
-        yield pa.RecordBatch.from_arrays(
-            [batch["host"], pa.array(nodes, pa.list_(pa.int32())), pa.array(same, pa.list_(pa.int32()))], names=["host", "nodes", "same"]
-        )
+            own = json.loads(own)
+            places = find_places(own, json.loads(first))
+            texts = {(p, _placed(p, check)) for p, (_, _, checks) in zip(places, own, strict=True) for check in checks}
+            rows.append([{"place": p, "text": t} for p, t in texts | {(p, None) for p, _ in texts}])
+        kind = pa.list_(pa.struct([("place", pa.int64()), ("text", pa.int64())]))
+        yield pa.RecordBatch.from_arrays([batch["host"], batch["layout"], pa.array(rows, kind)], names=["host", "layout", "texts"])
 
 
 def main_text(html: str, first: list[list], template: set[int]) -> str:
     """The text of a page's content blocks, given the wrapper of its host."""
     page = PageOutline(html)
-    blocks = [b for b in page.blocks if not b[1]]
-    if any(b[2] for b in blocks):
-        blocks = [b for b in blocks if b[2]]
-    elif template:
-        pairs = match_trees(page.nodes, first)
-        blocks = [b for b in blocks if pairs.get(b[0]) not in template]
-    return " ".join(word for b in blocks for word in "".join(b[3]).split())
+    blocks = [(node, main, words) for node, noise, main, parts in page.blocks if not noise and (words := "".join(parts).split())]
+    if template:
+        places = find_places(page.nodes, first)
+        blocks = [b for b in blocks if _placed(places[b[0]], _checksum(b[2])) not in template]
+    if any(b[1] for b in blocks):
+        blocks = [b for b in blocks if b[1]]
+    return " ".join(word for b in blocks for word in b[2])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,17 +231,25 @@ def extract_page_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by one space in page order.  A null or empty
     page has an empty text.  Pages without a host in their address share one
-    wrapper; a host with a single page has no template.
+    wrapper; a host whose pages all have the same text has no template.
     """
     ship_package(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^\w+://([^/?#]+)", 1)), F.lit(""))
     source = pages.select(F.col(id_col).cast("string").alias("id"), host.alias("host"), F.col(html_col).alias("html")).where("html <> ''")
-    outlines = stored(source.mapInArrow(_outline, "id string, host string, outline string"), "outlines")
-    firsts = stored(outlines.groupBy("host").agg(F.min(F.struct("id", "outline")).alias("x")).select("host", F.col("x.id").alias("first_id"), F.col("x.outline").alias("first")), "first-pages")
-    others = outlines.join(firsts, "host").where(~F.col("id").eqNullSafe(F.col("first_id"))).select("host", "outline", "first")
-    compared = others.mapInArrow(_compare, "host string, nodes array<int>, same array<int>")
-    nodes = compared.select("host", F.explode(F.arrays_zip("nodes", "same")).alias("x")).groupBy("host", F.col("x.nodes").alias("node")).agg(F.avg("x.same").alias("share"))
-    constant = nodes.where(F.col("share") > CONSTANT_SHARE).groupBy("host").agg(F.sort_array(F.collect_list("node")).alias("template"))
+    outlined = source.mapInArrow(_outline, "id string, host string, content long, layout long, outline string")
+    distinct = outlined.groupBy("host", "content").agg(F.min(F.struct("id", "layout", "outline")).alias("x"))
+    outlines = stored(distinct.select("host", "x.*"), "outlines")
+    firsts = stored(outlines.groupBy("host").agg(F.min(F.struct("id", "outline")).alias("x")).select("host", F.col("x.outline").alias("first")), "first-pages")
+    placed = outlines.join(firsts, "host").select("host", "layout", "outline", "first").mapInArrow(
+        _place_texts, "host string, layout long, texts array<struct<place: long, text: long>>"
+    )
+    by_layout = stored(placed.select("host", "layout", F.inline("texts")).groupBy("host", "layout", "place", "text").agg(F.count("*").alias("n")), "place-texts")
+    # Rare layouts have too few pages of their own, so the host as a whole counts as one more.
+    by_host = by_layout.groupBy("host", F.lit(-1).cast("long").alias("layout"), "place", "text").agg(F.sum("n").alias("n"))
+    counts = by_layout.unionByName(by_host)
+    totals = counts.where("text is null").select("host", "layout", "place", F.col("n").alias("pages"))
+    often = counts.where("text is not null and n > 1").join(totals, ["host", "layout", "place"]).where(F.col("n") > CONSTANT_SHARE * F.col("pages"))
+    constant = often.groupBy("host").agg(F.sort_array(F.collect_set("text")).alias("template"))
     wrappers = stored(firsts.join(constant, "host", "left").select(F.col("host").alias("_host"), "first", "template"), "wrappers")
     whole = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("row"), host.alias("host"), pages[html_col].alias("html"))
     ready = whole.join(wrappers, F.col("host") == F.col("_host"), "left").select("row", "html", "first", "template")

@@ -156,6 +156,19 @@ def test_page_text():
     assert page_text.main_text("", [["", -1]], set()) == ""
 
 
+def _page_texts(spark, pages):
+    table = spark.createDataFrame([(i, f"http://h/{i}", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r.main_text for r in page_text.extract_page_text(table).orderBy("row.page_id").collect()]
+
+
+def test_page_template_comes_from_all_distinct_pages(spark):
+    copies = ["<body><div>Our site</div><div class=text><p>One story</p></div>"] * 8
+    others = [f"<body><div>Our site</div><div class=text><p>Story {k}</p></div>" for k in range(4)]
+    second = [f"<body><section><h2>Our pictures</h2><p>Picture {k}</p></section>" for k in range(4)]
+    expected = ["One story"] * 8 + [f"Story {k}" for k in range(4)] + [f"Picture {k}" for k in range(4)]
+    assert _page_texts(spark, copies + others + second) == expected
+
+
 def test_leaks_are_found_verbatim_and_reworded(docs, rows):
     item = " ".join(f"q{k * k}" for k in range(30))
     reworded = item.replace("q16 ", "").replace("q100 ", "other ").replace("q25 ", "words ")
