@@ -8,8 +8,8 @@ other blocks are slots for content.  Pages with equal text count once.
 
 Element names and class names settle what alignment cannot: menus, footers,
 adverts, forms and reader comments vary from page to page but are no content.
-Where ``article`` or ``main`` elements hold a slot, the slots outside them are
-left out.
+Where ``article`` or ``main`` elements hold at least half of the text in slots,
+the slots outside them are left out.
 """
 
 from __future__ import annotations
@@ -209,7 +209,8 @@ def main_text(html: str, first: list[list], template: set[int]) -> str:
     if template:
         places = find_places(page.nodes, first)
         blocks = [b for b in blocks if _placed(places[b[0]], _checksum(b[2])) not in template]
-    if any(b[1] for b in blocks):
+    inside, total = (sum(len(w) for _, main, words in blocks if main or every for w in words) for every in (False, True))
+    if 2 * inside >= total:
         blocks = [b for b in blocks if b[1]]
     return " ".join(word for b in blocks for word in b[2])
 

@@ -169,6 +169,12 @@ def test_page_template_comes_from_all_distinct_pages(spark):
     assert _page_texts(spark, copies + others + second) == expected
 
 
+def test_article_elements_are_only_a_hint(spark):
+    teasers = [f"<body><article>Read {k}</article><div class=text><p>The long text of story {k}</p></div>" for k in range(4)]
+    constant = [f"<body><main><p>Story {k}</p><p>All rights reserved</p></main><div>x{k}</div>" for k in range(4)]
+    assert _page_texts(spark, teasers + constant) == [f"Read {k} The long text of story {k}" for k in range(4)] + [f"Story {k}" for k in range(4)]
+
+
 def test_leaks_are_found_verbatim_and_reworded(docs, rows):
     item = " ".join(f"q{k * k}" for k in range(30))
     reworded = item.replace("q16 ", "").replace("q100 ", "other ").replace("q25 ", "words ")
