@@ -20,9 +20,8 @@ from sentiflow.llm.toxicity import held_out, score_toxicity, train_toxicity
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` as ``row`` with a ``key``: the id, or a large number from the text where it is null."""
-    stand_in = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
-    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce("doc_id", stand_in).alias("key"), "text")
+    """``docs`` as ``row`` with a ``key`` from id and text, so that texts that share an id are told apart."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64("doc_id", "text").alias("key"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one document of each group of near copies: that with the smallest id."""
     keyed = _keyed(docs)
     groups = group_near_duplicates(keyed, id_col="key", shingle=3, max_bits=2)
-    kept = groups.where("key = component_id").select("key").distinct()
+    members = groups.select("key", "component_id").distinct().join(keyed.select("key", "row.doc_id").distinct(), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.key")
     return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sentiflow.llm import benchmark_leaks, chat_tree, near_duplicates, page_text, source_mix, token_files, toxicity, vector_search
 from sentiflow.llm.repeated_lines import line_chunks, remove_repeated_lines
 from sentiflow.llm.repeated_passages import remove_repeated_passages
@@ -69,6 +70,13 @@ def test_near_duplicates_link_every_close_pair(docs, rows):
     assert got[60].component_id == got[61].component_id == 10 and got[0].component_id == got[2].component_id == 0
 
 
+def test_only_near_copies_are_dropped(spark):
+    one, other, third = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    docs = spark.createDataFrame([(1, one), (1, other), (2, one), (None, third), (3, third), (1, one)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, one), (1, other), (3, third)]
+
+
 def test_repeated_lines_keep_the_first_chunk(spark):
     lines = ["a\nb\nc\nd\ne\nf", "x\na\nb\nc\nd\ne\nf", None, "", "a\nb\nc\nd\ne\nf"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
