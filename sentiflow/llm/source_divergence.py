@@ -25,9 +25,9 @@ SCALE = 1_000_000_000
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 # Terms that a task counts before it passes them on, and table cells (terms times
-# sources) of one piece of a vocabulary.
+# sources) of one piece of a vocabulary; with many sources it has a cell per pair.
 _HELD_TERMS = 400_000
-_CELLS = 4_000_000
+_CELLS = 100_000
 # Terms are runs of ASCII letters and of all bytes beyond ASCII; capitals are lowered.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -138,8 +138,9 @@ def compare_sources(
         .join(in_lang, "lang", "left").na.fill(0), "sources",
     )
 
-    most = groups.groupBy("lang").agg((F.count("*") * F.max("terms")).alias("cells")).agg(F.max("cells")).first()[0]
-    pieces = 1 + (most or 0) // _CELLS
+    sizes = groups.groupBy("lang").agg(F.count("*").alias("sources"), F.max("terms").alias("terms"))
+    need = F.col("sources") * F.col("terms") / F.greatest(F.lit(_CELLS), F.col("sources") * F.col("sources"))
+    pieces = 1 + int(sizes.agg(F.max(need)).first()[0] or 0)
     piece = F.pmod(F.xxhash64("counts"), F.lit(pieces)).cast("int").alias("piece")
     vectors = kept.groupBy("lang", "counts").agg(F.count("*").alias("length")).select("lang", piece, "counts", "length")
     everywhere = groups.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))

@@ -35,6 +35,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+_BASE = 0x2545F4914F6CDD1D
+_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _base_powers(n: int) -> list[np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse, shared by all hashers."""
+    global _powers
+    if len(_powers[0]) >= n:
+        return _powers
+    tables = []
+    for factor in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(n, factor, dtype=np.uint64)
+        steps[0] = 1
+        tables.append(np.cumprod(steps, dtype=np.uint64))
+    if n <= 2 * BLOCK_BYTES + 1:
+        _powers = tables
+    return tables
+
+
 class RangeHasher:
     """Hashes of many ranges of one sequence from a single running sum.
 
@@ -44,31 +63,22 @@ class RangeHasher:
 
     def __init__(self, seed: int) -> None:
         rng = np.random.default_rng(seed)
-        self.base = int(rng.integers(1 << 62)) * 8 + 5
         self.bytes = rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self._up = self._down = np.ones(1, dtype=np.uint64)
-
-    def _powers(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._up) < n:
-            inverse = pow(self.base, -1, 1 << 64)
-            tables = []
-            for factor in (self.base % (1 << 64), inverse):
-                steps = np.full(n, factor, dtype=np.uint64)
-                steps[0] = 1
-                tables.append(np.cumprod(steps, dtype=np.uint64))
-            if n > 2 * BLOCK_BYTES:
-                return tables[0], tables[1]
-            self._up, self._down = tables
-        return self._up, self._down
+        self._salt = rng.integers(0, 1 << 63, dtype=np.uint64)
+
+    def running_sum(self, values: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.multiply(values, _base_powers(len(values) + 1)[0][: len(values)], out=total[1:])
+        return np.cumsum(total, out=total)
+
+    def between(self, total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the values from each start to its end, from their running sum."""
+        down = _base_powers(len(total))[1]
+        return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64) + self._salt)
 
     def ranges(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of ``values[start:end]`` for each pair of bounds."""
-        if not len(starts):
-            return np.zeros(0, dtype=np.uint64)
-        up, down = self._powers(len(values) + 1)
-        total = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * up[: len(values)], out=total[1:])
-        return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        return self.between(self.running_sum(values), starts, ends) if len(starts) else np.zeros(0, dtype=np.uint64)
 
 
 _BYTES = (RangeHasher(11), RangeHasher(12))
