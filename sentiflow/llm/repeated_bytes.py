@@ -24,9 +24,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,44 +77,53 @@ def _bits(packed: bytes, n: int) -> np.ndarray:
 
 
 class _Chunk:
-    """The bytes of one chunk file, and which of its strings repeat."""
+    """The bytes of one chunk file, and what other chunks answered about its strings."""
 
-    def __init__(self, folder: str, name: bytes, length: int, buckets: int) -> None:
+    def __init__(self, folder: str, name: bytes, length: int, buckets: int, answers: pa.Table | None = None) -> None:
         table = files.read_table(f"{folder}/{name.hex()}.arrow").combine_chunks()
-        self.name, self.length, self.buckets = name, length, buckets
+        self.name, self.length, self.buckets, self.answers = name, length, buckets, answers
         self.period, self.cover = cover_for(length)
         self.width = length - self.period + 1
         self.ids = table["id"]
-        owner = self.ids.combine_chunks().fill_null(_LAST).to_numpy()
         self.texts = table["text"].combine_chunks()
-        self.sizes = pa.compute.binary_length(self.texts).to_numpy()
+        self.sizes = pc.binary_length(self.texts).to_numpy()
         self.first = np.concatenate([[0], np.cumsum(self.sizes)])
         self.data = np.frombuffer(self.texts.buffers()[2] or b"", np.uint8)[: self.first[-1]]
         self.total = _HASHER.running_sum(_HASHER.bytes[self.data])
-        self.owner = np.repeat(owner, self.sizes)
-        self.left = np.repeat(self.first[1:], self.sizes) - np.arange(len(self.data))
-        self.left = self.left.astype(np.int32)
+        # Ids by size, and for every byte the number of its document's id among them.
+        self.sorted_ids, rank = np.unique(self.ids.combine_chunks().fill_null(_LAST).to_numpy(), return_inverse=True)
+        self.owner = np.repeat(rank.astype(np.uint32), self.sizes)
+        self.left = (np.repeat(self.first[1:], self.sizes) - np.arange(len(self.data))).astype(np.int32)
 
-    def hashes(self, at: np.ndarray, width: int) -> np.ndarray:
-        return _HASHER.between(self.total, at, at + width)
+    def _sorted(self, at: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions by name, where each distinct name starts among them, and these names."""
+        order = np.argsort(names)
+        ranked = names[order]
+        heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(at) else np.zeros(0, np.int64)
+        return at[order], heads, ranked[heads]
+
+    def _answers(self, step: int, bucket: np.ndarray) -> np.ndarray:
+        """The answers of a step for distinct names, which are sorted by bucket."""
+        found = np.zeros(len(bucket), bool)
+        for row in self.answers.filter(pc.equal(self.answers["step"], step)).to_pylist():
+            if row["n"]:
+                a = np.searchsorted(bucket, row["bucket"])
+                found[a : a + row["n"]] = _bits(row["payload"], row["n"])
+        return found
 
     # Step 1: samples and their names.
 
-    def _names(self) -> tuple[np.ndarray, ...]:
-        """Samples, their order by name, where each name starts in it, and the names."""
+    def _names(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sampled = np.zeros(self.period, bool)
         sampled[list(self.cover)] = True
-        place = (np.repeat(self.sizes, self.sizes) - self.left) % self.period
-        at = np.flatnonzero(sampled[place] & (self.left >= self.width))
-        hashed = self.hashes(at, self.width)
-        names = ((hashed >> np.uint64(32)) % np.uint64(self.buckets)) << np.uint64(_NAME_BITS) | hashed & np.uint64((1 << _NAME_BITS) - 1)
-        order = np.argsort(names)
-        ranked = names[order]
-        heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(at) else np.zeros(0, np.int64)
-        return at, order, heads, ranked[heads]
+        place = np.concatenate([np.resize(sampled, n) for n in self.sizes.tolist()] or [sampled[:0]])
+        at = np.flatnonzero(place & (self.left >= self.width))
+        hashed = _HASHER.between(self.total, at, at + self.width)
+        bucket = (hashed >> np.uint64(32)) % np.uint64(self.buckets)
+        return self._sorted(at, bucket << np.uint64(_NAME_BITS) | hashed & np.uint64((1 << _NAME_BITS) - 1))
 
     def send_names(self) -> pa.RecordBatch:
-        at, _, heads, names = self._names()
+        at, heads, names = self._names()
         again = np.diff(np.append(heads, len(at))) > 1
         bucket = (names >> np.uint64(_NAME_BITS)).astype(np.int64)
         low = (names & np.uint64((1 << _NAME_BITS) - 1)).astype("<u4")
@@ -124,83 +135,65 @@ class _Chunk:
         # A chunk without samples still has to be answered.
         return _packets(rows or [(1, self.name[0] % self.buckets, self.name, 0, b"", b"")])
 
-    def _repeated_samples(self, answers: pa.Table) -> np.ndarray:
+    @cached_property
+    def _repeated(self) -> np.ndarray:
         """For every position, if a sample stands there whose name occurs again."""
-        at, order, heads, names = self._names()
-        bucket = (names >> np.uint64(_NAME_BITS)).astype(np.int64)
-        again = np.zeros(len(names), bool)
-        for row in answers.filter(pa.compute.equal(answers["step"], 1)).to_pylist():
-            if row["n"]:
-                a = np.searchsorted(bucket, row["bucket"])
-                again[a : a + row["n"]] = _bits(row["payload"], row["n"])
+        at, heads, names = self._names()
+        again = self._answers(1, (names >> np.uint64(_NAME_BITS)).astype(np.int64))
         found = np.zeros(len(self.data), bool)
-        found[at[order]] = np.repeat(again, np.diff(np.append(heads, len(at))))
+        found[at] = np.repeat(again, np.diff(np.append(heads, len(at))))
         return found
 
     # Steps 2 and 3: whole strings with the smallest id that has them.
 
-    def _strings(self, answers: pa.Table, step: int) -> tuple[np.ndarray, int]:
-        """Positions and length of the strings to compare in a step."""
-        repeated = self._repeated_samples(answers)
+    def _strings(self, step: int) -> tuple[np.ndarray, ...]:
+        """The strings to compare in a step: ``_sorted`` by hash, with bucket and first owner of each."""
         if step == 2:
-            long = self.width + 2 * self.period
-            at = np.flatnonzero(repeated & (self.left >= long))
-            return at[repeated[at + self.period] & repeated[at + 2 * self.period]], long
-        near = np.concatenate([[0], np.cumsum(repeated)])
-        near = near[np.minimum(np.arange(len(self.data)) + self.period, len(self.data))] > near[:-1]
-        return np.flatnonzero(near & (self.left >= self.length) & ~self._settled(answers)), self.length
-
-    def _distinct(self, at: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-        """Order of the strings by bucket and hash, where each starts, and its first owner."""
-        hashed = self.hashes(at, width)
-        order = np.argsort(hashed)
-        ranked = hashed[order]
-        heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(at) else np.zeros(0, np.int64)
-        least = np.minimum.reduceat(self.owner[at[order]], heads) if len(at) else np.zeros(0, np.int64)
-        return order, heads, ranked[heads], least
-
-    def send_strings(self, answers: pa.Table, step: int) -> pa.RecordBatch:
-        _, _, hashed, least = self._distinct(*self._strings(answers, step))
-        bucket = self._bucket(hashed)
-        order = np.lexsort((least, bucket))
+            width = self.width + 2 * self.period
+            at = np.flatnonzero(self._repeated & (self.left >= width))
+            at = at[self._repeated[at + self.period] & self._repeated[at + 2 * self.period]]
+        else:
+            width = self.length
+            ends = np.flatnonzero(self._repeated)
+            near = self._spread(np.maximum(ends - self.period + 1, 0), ends + 1)
+            at = np.flatnonzero(near & (self.left >= width) & ~self._settled)
+        at, heads, hashed = self._sorted(at, _HASHER.between(self.total, at, at + width))
+        bucket = ((hashed >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int64)
+        least = np.minimum.reduceat(self.owner[at], heads) if len(at) else np.zeros(0, np.uint32)
+        return at, heads, hashed, bucket, least
+
+    def send_strings(self, step: int) -> pa.RecordBatch:
+        _, _, hashed, bucket, least = self._strings(step)
         rows = []
-        for a, b in _cuts(bucket[order]):
-            own = order[a:b]
-            owners, counts = np.unique(least[own], return_counts=True)
-            rows.append((step, int(bucket[own[0]]), self.name, b - a, hashed[own].tobytes(), np.stack([owners, counts]).astype("<i8").tobytes()))
+        for a, b in _cuts(bucket):
+            owners, which = np.unique(least[a:b], return_inverse=True)
+            which = which.astype("<u2" if len(owners) <= 1 << 16 else "<u4")
+            extra = np.int64(len(owners)).tobytes() + self.sorted_ids[owners].tobytes() + which.tobytes()
+            rows.append((step, int(bucket[a]), self.name, b - a, hashed[a:b].tobytes(), extra))
         return _packets(rows)
 
-    def _bucket(self, hashed: np.ndarray) -> np.ndarray:
-        return ((hashed >> np.uint64(20)) % np.uint64(self.buckets)).astype(np.int64)
-
-    def _earlier(self, answers: pa.Table, step: int) -> np.ndarray:
+    def _earlier(self, step: int) -> np.ndarray:
         """Positions of the strings of a step that a smaller id has too."""
-        at, width = self._strings(answers, step)
-        order, heads, hashed, least = self._distinct(at, width)
-        bucket = self._bucket(hashed)
-        sent = np.lexsort((least, bucket))
-        earlier = np.zeros(len(hashed), bool)
-        for row in answers.filter(pa.compute.equal(answers["step"], step)).to_pylist():
-            a = np.searchsorted(bucket[sent], row["bucket"])
-            earlier[sent[a : a + row["n"]]] = _bits(row["payload"], row["n"])
+        at, heads, _, bucket, least = self._strings(step)
         counts = np.diff(np.append(heads, len(at)))
-        return at[order][np.repeat(earlier, counts) | (self.owner[at[order]] > np.repeat(least, counts))]
+        return at[np.repeat(self._answers(step, bucket), counts) | (self.owner[at] > np.repeat(least, counts))]
 
-    def _spread(self, at: np.ndarray, width: int) -> np.ndarray:
-        """Which positions lie within ``width`` from one of the given ones."""
-        edges = np.zeros(len(self.data) + 1, np.int32)
-        edges[at] += 1
-        np.subtract.at(edges, at + width, 1)
+    def _spread(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which positions lie in one of the ranges."""
+        size = len(self.data) + 1
+        edges = np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)
         return np.cumsum(edges[:-1]) > 0
 
-    def _settled(self, answers: pa.Table) -> np.ndarray:
+    @cached_property
+    def _settled(self) -> np.ndarray:
         """Starts of strings inside of a longer piece that a smaller id has too."""
-        return self._spread(self._earlier(answers, 2), self.width + 2 * self.period - self.length + 1)
+        at = self._earlier(2)
+        return self._spread(at, at + self.width + 2 * self.period - self.length + 1)
 
-    def remove(self, answers: pa.Table) -> pa.Table:
+    def remove(self) -> pa.Table:
         """The texts without all bytes of strings that a smaller id has too."""
-        starts = np.concatenate([np.flatnonzero(self._settled(answers)), self._earlier(answers, 3)])
-        gone = self._spread(starts, self.length)
+        starts = np.concatenate([np.flatnonzero(self._settled), self._earlier(3)])
+        gone = self._spread(starts, starts + self.length)
         removed = np.concatenate([[0], np.cumsum(gone)])
         begin = np.diff(gone.astype(np.int8), prepend=0) == 1
         heads = self.first[:-1][self.sizes > 0]
@@ -234,11 +227,17 @@ def _match_names(group: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_packets(out)])
 
 
+def _owners(packed: pa.Buffer, n: int) -> np.ndarray:
+    """The smallest ids of the strings of a packet, from its list of ids and numbers in it."""
+    ids = np.frombuffer(packed, "<i8", int(np.frombuffer(packed, "<i8", 1)[0]), 8)
+    return ids[np.frombuffer(packed, "<u2" if len(ids) <= 1 << 16 else "<u4", n, 8 + ids.nbytes)]
+
+
 def _match_strings(group: pa.Table) -> pa.Table:
     """Tell each chunk which of its strings another one has with a smaller id."""
     sizes = group["n"].to_numpy()
     hashes = np.concatenate([np.frombuffer(p.as_buffer(), np.uint64) for p in group["payload"]])
-    owners = np.concatenate([np.repeat(*np.frombuffer(p.as_buffer(), "<i8").reshape(2, -1)) for p in group["extra"]])
+    owners = np.concatenate([_owners(p.as_buffer(), n) for p, n in zip(group["extra"], sizes, strict=True)])
     order = np.argsort(hashes)
     ranked = hashes[order]
     new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
@@ -264,7 +263,7 @@ def _store(folder: str, max_bytes: int):
             return pa.RecordBatch.from_arrays([pa.array([uuid.UUID(path[-38:-6]).bytes]), pa.array([size])], names=["chunk", "bytes"])
 
         for batch in batches:
-            ends = np.cumsum(pa.compute.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
             begin = done = 0
             while begin < len(batch):
                 stop = max(begin + 1, int(np.searchsorted(ends, done + max_bytes - size, "right")))
@@ -301,9 +300,9 @@ def remove_repeated_strings(docs: DataFrame, *, id_col: str = "doc_id", text_col
     total, n = chunks.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count("*")).first()
     buckets = max(LEAST_BUCKETS, total // (4 * BUCKET_SAMPLES))
 
-    def by_chunk(work: Callable[[_Chunk, pa.Table], pa.RecordBatch | pa.Table]):
+    def by_chunk(work: Callable[[_Chunk], pa.RecordBatch | pa.Table]):
         def run(answers: pa.Table) -> pa.Table:
-            out = work(_Chunk(texts, answers["chunk"][0].as_py(), length, buckets), answers)
+            out = work(_Chunk(texts, answers["chunk"][0].as_py(), length, buckets, answers))
             return out if isinstance(out, pa.Table) else pa.Table.from_batches([out])
 
         return run
@@ -318,7 +317,7 @@ def remove_repeated_strings(docs: DataFrame, *, id_col: str = "doc_id", text_col
 
     answers = answered(chunks.select("chunk").repartition(max(1, min(n, 100_000))).mapInArrow(names, _PACKET), _match_names, 1)
     for step in (2, 3):
-        strings = answers.groupBy("chunk").applyInArrow(by_chunk(lambda chunk, known, step=step: chunk.send_strings(known, step)), _PACKET)
+        strings = answers.groupBy("chunk").applyInArrow(by_chunk(lambda chunk, step=step: chunk.send_strings(step)), _PACKET)
         answers = answers.unionByName(answered(strings, _match_strings, step))
     kept = answers.groupBy("chunk").applyInArrow(
         by_chunk(_Chunk.remove), "id long, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"

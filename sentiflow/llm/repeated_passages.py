@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,7 +108,7 @@ def _store(folder: str, max_bytes: int):
             return _batch("chunk string, bytes long", [(files.write_table(folder, table), size)])
 
         for batch in batches:
-            lengths = np.cumsum(pa.compute.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False))
+            lengths = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False))
             begin = done = 0
             while begin < len(batch):
                 stop = max(begin + 1, int(np.searchsorted(lengths, done + max_bytes - size, "right")))
@@ -235,12 +236,12 @@ def _match_runs(group: pa.Table) -> pa.Table:
 def _remove(window: int, block: int, buckets: int):
     def run(group: pa.Table) -> pa.Table:
         chunk = _Chunk(group["chunk"][0].as_py())
-        first = pa.compute.greater_equal(group["bucket"], 0)
+        first = pc.greater_equal(group["bucket"], 0)
         starts, hashes = _repeated_runs(chunk, group.filter(first), window, block, buckets)
         bucket = (mix(hashes) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         later = np.zeros(len(starts), bool)
-        marks = group.filter(pa.compute.invert(first))
+        marks = group.filter(pc.invert(first))
         for b, n, payload in zip(*(marks[c].to_pylist() for c in ("bucket", "items", "payload")), strict=True):
             a = np.searchsorted(bucket[order], -1 - b)
             later[order[a : a + n]] = _bits(payload, n)

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def _compare(vectors: pa.Table, groups: pa.Table) -> pa.Table:
         lists = vectors["counts"].combine_chunks()
         entries = lists.flatten()
         row = np.repeat(np.arange(len(vectors)), lists.value_lengths().to_numpy())
-        column = pa.compute.index_in(entries.field("source"), groups["source"].combine_chunks()).to_numpy()
+        column = pc.index_in(entries.field("source"), groups["source"].combine_chunks()).to_numpy()
         counts[column, row] = entries.field("n").to_numpy()
         order = np.lexsort(counts)
         counts, lengths = counts[:, order], lengths[order]

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,7 +109,7 @@ def _train(prior: float):
     def run(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         lists = group["features"].chunk(0)
-        rows = np.repeat(np.arange(len(lists)), pa.compute.list_value_length(lists).to_numpy())
+        rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
         chosen, weights, bias = fit_classifier(
             rows, lists.flatten().to_numpy().astype(np.int64),
             group["positive"].to_numpy().astype(bool), group["unlabelled"].to_numpy().astype(bool), prior,

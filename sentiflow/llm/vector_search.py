@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def _load(path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors of a file; shorter vectors are filled with zeros."""
     table = files.read_table(path).combine_chunks()
     lists = table["vector"].chunk(0)
-    sizes = pa.compute.list_value_length(lists).to_numpy()
+    sizes = pc.list_value_length(lists).to_numpy()
     values = np.zeros((len(sizes), int(sizes.max(initial=0))), np.int64)
     values[np.arange(values.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
     return table["id"].to_numpy(), values
