@@ -62,15 +62,16 @@ def _encode(model, loss_role: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(model.value)
         for batch in batches:
-            tokens, losses, sizes = [], [], []
-            for turns in batch["turns"].to_pylist():
-                parts = [p for t in turns for p in format_turn(t["role"], t["text"])]
-                ids = [np.frombuffer(x, encoder.dtype) for x in encoder.encode(parts)] if parts else []
-                lengths = np.array([len(x) for x in ids], np.int64)
-                counted = np.array([k % 3 == 1 and turns[k // 3]["role"] == loss_role for k in range(len(parts))], bool)
-                tokens.append(np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32))
-                losses.append(np.repeat(counted, lengths).tolist())
-                sizes.append(lengths.reshape(-1, 3).sum(axis=1))
+            branches = batch["turns"].to_pylist()
+            turns = [t for branch in branches for t in branch]
+            ids, lengths = encoder.encode(pa.array([p for t in turns for p in format_turn(t["role"], t["text"])], pa.string()))
+            counted = np.array([(False, t["role"] == loss_role, False) for t in turns], bool).ravel()
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            first = np.cumsum([0, *map(len, branches)])
+            cuts, loss, of_turn = ends[3 * first], np.repeat(counted, lengths), lengths.reshape(-1, 3).sum(axis=1)
+            tokens = [ids[a:b].astype(np.int32) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            losses = [loss[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            sizes = [of_turn[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([
                 batch["rank"], batch["shared"], pa.array(tokens, pa.list_(pa.int32())), pa.array(losses, pa.list_(pa.bool_())), pa.array(sizes, pa.list_(pa.int64())),
             ], names=["rank", "shared", "tokens", "loss", "sizes"])

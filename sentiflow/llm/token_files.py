@@ -10,13 +10,13 @@ false.  A second file beside it lists the documents with their place.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,94 +27,114 @@ from sentiflow.session import new_scratch_path, ship_package
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 END_ID = 0
-_TEXTS_AT_ONCE = 256
-_CACHED_WORDS = 900_000
+# Texts are encoded in blocks of about this many bytes; a longer text is its own.
+_BLOCK_BYTES = 4 << 20
+# What a Python worker keeps of earlier blocks: text pieces, 150 bytes each or so.
+_CACHED_PIECES = 400_000
 
 _MANIFEST = "tokens string, documents string, first_id long, n_tokens long"
-_WORD_START = re.compile(r" (?=\S)")
 # Byte-level models name a byte by the character of its number if that is
 # printable, and the others by the characters from 256 on, in order.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-_LINE_FEED = "\n".translate(_BYTE_NAMES)
+_SPACE = chr(_BYTE_NAMES[32])
+
+_CODES = np.arange(256)
+_VISIBLE = (_CODES > 32) & (_CODES < 127)
+_LETTER, _DIGIT = (np.array([b < 128 and test(chr(b)) for b in range(256)]) for test in (str.isalpha, str.isdigit))
+_MARK = _VISIBLE & ~_LETTER & ~_DIGIT
+# First bytes of characters that are never white space.
+_OPENS_VISIBLE = _VISIBLE | (_CODES > 0xC2) & ~np.isin(_CODES, [0xE1, 0xE2, 0xE3])
 _encoders: dict[int, "TextEncoder"] = {}
 
 
-class TextEncoder:
-    """Byte-level BPE through the tokenizers library, each distinct word once.
+def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where to cut texts such that each piece can be encoded on its own.
 
-    Byte-level BPE always starts a new piece at a space before a visible
-    character, so the words from there on can be encoded on their own.
+    A byte-level model first splits a text into runs of letters, of digits, of
+    other marks and of white space, where one space may lead a run and an
+    apostrophe may take letters with it.  Cuts are made only where a run must
+    begin, whatever stands around: at a space before a visible character, at white
+    space after one, after a lone line feed, and where ASCII letters, digits and
+    marks meet, except after an apostrophe.
     """
+    here, before = data[1:], data[:-1]
+    cut = np.zeros(len(data) + 1, bool)
+    letter, digit, mark, opens = (table[data] for table in (_LETTER, _DIGIT, _MARK, _OPENS_VISIBLE))
+    cut[1:-2] = (here[:-1] == 32) & opens[2:]
+    # The last character is visible: ASCII, or two bytes from a range without white space.
+    closed = _VISIBLE[before]
+    closed[1:] |= (data[:-2] > 0xC2) & (data[:-2] < 0xE0)
+    after_word = closed & ((here == 32) | (here == 10))
+    cut[1:-1] |= after_word
+    cut[2:-1] |= after_word[:-1] & (before[1:] == 10) & opens[2:]
+    cut[1:-1] |= (letter[:-1] | digit[:-1]) & mark[1:] | letter[:-1] & digit[1:] | digit[:-1] & letter[1:]
+    cut[1:-1] |= mark[:-1] & (before != 39) & (letter[1:] | digit[1:])
+    cut[bounds] = True
+    return np.flatnonzero(cut[:-1])
+
+
+class TextEncoder:
+    """Byte-level BPE through the tokenizers library, each distinct piece of text once."""
 
     def __init__(self, model: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(model)
-        self._tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._model = self._tokenizer.model
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._code = "H" if self.dtype.itemsize == 2 else "I"
-        self._known: dict[str, bytes] = {}  # words without the space before them
-
-    def _pieces(self, word: str) -> list[str]:
-        """Cut a word at single line feeds and before a last comma or full stop,
-        where a new token always begins, so that its parts are shared."""
-        lines = word.split("\n")
-        if len(lines) > 1 and not all(x and x == x.strip() for x in lines):
-            return [word]
-        pieces = []
-        for k, line in enumerate(lines):
-            start = "\n" if k else ""
-            if len(line) > 1 and line[-1] in ",." and line[-2].isalpha():
-                pieces += [start + line[:-1], "\r" + line[-1]]
-            else:
-                pieces.append(start + line)
-        return pieces
-
-    def _learn(self, words: list[str]) -> None:
-        # Words are kept without the space before them; pieces that follow a
-        # line feed or another piece are marked by a first character that no
-        # word has.
-        known = self._known
-        cut = [self._pieces(w) for w in words]
-        new = list({p for pieces in cut for p in pieces}.difference(known))
-        model, code = self._model.tokenize, self._code
-        for piece in new:
-            # Letters are one unit of the model, which can then be asked directly.
-            if piece.isalpha():
-                ids = [t.id for t in model((" " + piece).encode().decode("latin-1").translate(_BYTE_NAMES))]
-            elif piece[0] == "\n" and piece[1:].isalpha():
-                ids = [t.id for t in model(_LINE_FEED)] + [t.id for t in model(piece[1:].encode().decode("latin-1").translate(_BYTE_NAMES))]
-            else:
-                text = piece[1:] if piece[0] == "\r" else piece if piece[0] == "\n" else " " + piece
-                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-            known[piece] = array(code, ids).tobytes()
-        for word, pieces in zip(words, cut, strict=True):
-            if len(pieces) > 1:
-                known[word] = b"".join([known[p] for p in pieces])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as packed unsigned integers of ``dtype``."""
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        cut = [_WORD_START.split(t) for t in texts]
-        heads = [words[0] for words in cut]
-        new = list({w for words in cut for w in words[1:]}.difference(self._known))
-        if new:
-            self._learn(new)
-        first = [np.array(e.ids, self.dtype).tobytes() for e in self._tokenizer.encode_batch_fast(heads, add_special_tokens=False)]
-        find = self._known.__getitem__
-        out = [a + b"".join(map(find, words[1:])) for a, words in zip(first, cut, strict=True)]
-        for word in new:  # what spans a line feed hardly ever comes again
-            if "\n" in word:
-                del self._known[word]
-        return out
+        self._known: dict[bytes, bytes] = {}
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        # Letters are one unit of the model, which can then be asked directly.
+        word = piece[1:] if piece[0] == 32 else piece
+        if word.isalpha():
+            name = word.decode() if word is piece else _SPACE + word.decode()
+        elif word.decode().isalpha():
+            name = piece.decode("latin-1").translate(_BYTE_NAMES)
+        else:
+            return array(self._code, self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids).tobytes()
+        return array(self._code, [t.id for t in self._model.tokenize(name)]).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         return self._tokenizer.decode(ids, skip_special_tokens=False)
 
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each closed by ``end_id`` if given, and how many each has."""
+        end = np.array([] if end_id is None else [end_id], self.dtype)
+        column = texts.cast(pa.large_binary())
+        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy())])
+        data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+        begin = np.frombuffer(column.buffers()[1], np.int64)[column.offset] if len(column) else 0
+        data = data[begin : begin + bounds[-1]]
+        if any(name in data.tobytes() for name in self._special):  # the library cuts these out first
+            whole = [[*self._tokenizer.encode(t.as_py().decode(), add_special_tokens=False).ids, *end] for t in column]
+            return np.concatenate([np.array(ids, self.dtype) for ids in whole]), np.array([len(ids) for ids in whole])
+        starts = piece_starts(data, bounds) if len(data) else np.zeros(0, np.int64)
+        offsets = np.append(starts, len(data)).astype(np.int64)
+        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        distinct, known = pieces.dictionary.to_pylist(), self._known
+        if len(known) > _CACHED_PIECES:
+            known.clear()
+        packed = []
+        for piece in distinct:
+            ids = known.get(piece)
+            if ids is None:
+                ids = known[piece] = self._encode_piece(piece)
+            packed.append(ids)
+        packed.append(end.tobytes())
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // self.dtype.itemsize
+        # After its pieces, each text has the end id as one more piece.
+        which = np.insert(pieces.indices.to_numpy(), np.searchsorted(starts, bounds[1:]), len(distinct))
+        counts = lengths[which]
+        ends = np.cumsum(counts)
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(lengths) - lengths)[which] - (ends - counts), counts)
+        closed = ends[which == len(distinct)]
+        return np.frombuffer(b"".join(packed), self.dtype)[places], np.diff(closed, prepend=0)
+
 
 def text_encoder(model: str) -> TextEncoder:
     """The encoder of a model file's content, one for each Python worker."""
@@ -136,15 +156,15 @@ class TokenFileWriter:
         self._sink = system.open_output_stream(inner)
         self._out = pa.ipc.new_file(self._sink, self._schema)
 
-    def append(self, ids: bytes) -> None:
+    def append(self, ids: np.ndarray) -> None:
         self._held.append(ids)
-        self._size += len(ids) // self.dtype.itemsize
-        self.n_tokens += len(ids) // self.dtype.itemsize
+        self._size += len(ids)
+        self.n_tokens += len(ids)
         if self._size >= self.length * SEQUENCES_PER_BATCH:
             self._flush(whole=False)
 
     def _flush(self, whole: bool) -> None:
-        ids = np.frombuffer(b"".join(self._held), self.dtype)
+        ids = np.concatenate([*self._held, np.zeros(0, self.dtype)])
         batch = self.length * SEQUENCES_PER_BATCH
         while len(ids) >= batch or (whole and len(ids)):
             part, ids = ids[:batch], ids[batch:]
@@ -155,7 +175,7 @@ class TokenFileWriter:
                 [pa.FixedSizeListArray.from_arrays(pa.array(padded), self.length), pa.FixedSizeListArray.from_arrays(mask, self.length)],
                 schema=self._schema,
             ))
-        self._held, self._size = [ids.tobytes()], len(ids)
+        self._held, self._size = [ids.copy()], len(ids)
 
     def close(self) -> None:
         self._flush(whole=True)
@@ -193,20 +213,23 @@ class TokenFile:
 def _write(folder: str, model, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(model.value)
-        end = np.array([end_id], encoder.dtype).tobytes()
         out, ids, sizes = None, [], []
         for batch in batches:
-            for k in range(0, len(batch), _TEXTS_AT_ONCE):
-                part = batch.slice(k, _TEXTS_AT_ONCE)
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+            begin = 0
+            while begin < len(batch):
+                done = ends[begin - 1] if begin else 0
+                part = batch.slice(begin, max(1, int(np.searchsorted(ends, done + _BLOCK_BYTES, "right")) - begin))
                 out = out or TokenFileWriter(folder, encoder.dtype, length)
-                for packed in encoder.encode(part["text"].to_pylist()):
-                    out.append(packed + end)
-                    sizes.append(len(packed) // encoder.dtype.itemsize + 1)
+                encoded, counts = encoder.encode(part["text"], end_id)
+                out.append(encoded)
+                sizes.append(counts)
                 ids.append(part["id"])
+                begin += len(part)
         if out is None:
             return
         out.close()
-        sizes = np.array(sizes, np.int64)
+        sizes = np.concatenate(sizes).astype(np.int64)
         listed = pa.table({"id": pa.concat_arrays(ids), "start": np.cumsum(sizes) - sizes, "n_tokens": sizes})
         yield pa.RecordBatch.from_pydict({
             "tokens": [out.path], "documents": [files.write_table(folder, listed)],
@@ -248,8 +271,8 @@ def write_token_files(
     """Encode all texts in id order into token files under ``folder``.
 
     ``tokenizer`` is the path of a byte-level BPE model of the tokenizers
-    library; strings of its special tokens are ordinary text.  ``end_id`` follows
-    each document.  Returns a row per file: the paths ``tokens`` and
+    library; ids are those of its plain ``encode`` call.  ``end_id`` follows each
+    document.  Returns a row per file: the paths ``tokens`` and
     ``documents``, ``first_id``, ``n_tokens`` and ``offset``, the ids in all
     files before it.  A null text is empty, null ids come first, and rows with
     equal ids follow one another.  No documents give no files.

@@ -7,9 +7,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sentiflow.llm import benchmark_leaks, chat_tree, near_duplicates, page_text, source_mix, token_files, toxicity, vector_search
@@ -113,10 +115,10 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     manifest = token_files.write_token_files(docs, str(tmp_path / "tokens"), model, sequence_length=64)
     got = {r.doc_id: r for r in token_files.read_token_files(manifest).collect()}
-    encoder = token_files.TextEncoder(open(model).read())
+    encoder = Tokenizer.from_file(model)
     start = 0
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
-        ids = np.array([*encoder._tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        ids = np.array([*encoder.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         assert (got[i].start, got[i].n_tokens, got[i].ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     file = token_files.TokenFile(manifest.first()["tokens"])
@@ -124,6 +126,20 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
     assert len(ids) == len(mask) == 64 and mask[0].as_py()
 
 
+def test_encoder_equals_the_library():
+    # Made-up strings of characters on which the split into pieces depends.
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rng, library = random.Random(1), Tokenizer.from_file(model)
+    signs = [*"abzAZ09 '’,.!_- \n\t\r\x0b\x1f\x7f\x85\xa0éßñ日本ا१½²\u3000\u2009\u2028\u0301\u200d\U0001f600<|>", "'s", "'ll", "\n\n", " \n", "<|endoftext|>"]
+    encoder = token_files.TextEncoder(open(model).read())
+    for _ in range(20):
+        texts = ["".join(rng.choices(signs[: rng.choice([9, -1])], k=rng.randrange(40))) for _ in range(500)] + [rng.choice(["", "a <|endoftext|>b"])]
+        ids, counts = encoder.encode(pa.array(texts).slice(1), 7)
+        expected = [[*library.encode(t, add_special_tokens=False).ids, 7] for t in texts[1:]]
+        assert (ids.tolist(), counts.tolist()) == ([i for x in expected for i in x], [len(x) for x in expected])
+    assert [len(x) for x in encoder.encode(pa.array([], pa.string()), 7)] == [0, 0]
+
+
 def test_vector_search_breaks_ties_by_id():
     rng = np.random.default_rng(1)
     for _ in range(50):
