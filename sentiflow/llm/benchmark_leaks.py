@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm.words import LOWER, PLAIN_BYTES, Block, RangeHasher, blocks, mix
+from sentiflow.llm.words import LOWER, PLAIN_BYTES, Block, RangeHasher, blocks, mix, releasing
 from sentiflow.session import ship_package
 
 PASSAGE_WORDS = 8
@@ -72,7 +72,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     total = np.zeros((SKETCH_ROWS + 1) * COLUMNS)
     for batch in batches:
-        for block in blocks(batch["text"], word_bytes=PLAIN_BYTES):
+        # Every block adds to the whole table, so fewer and larger ones are cheaper.
+        for block in blocks(batch["text"], 1 << 21, PLAIN_BYTES):
             hashes = _hashes(block)
             starts, _ = _passages(block)
             if not len(starts):
@@ -120,7 +121,7 @@ def _summed(parts: DataFrame) -> np.ndarray:
 
 def latent_directions(texts: DataFrame) -> np.ndarray:
     """Per column, its TF-IDF weight times its latent coordinates."""
-    sketch = _summed(texts.mapInArrow(_sketch, "piece int, total binary")).reshape(-1, COLUMNS).astype(np.float64)
+    sketch = _summed(texts.mapInArrow(releasing(_sketch), "piece int, total binary")).reshape(-1, COLUMNS).astype(np.float64)
     counts = sketch[-1]
     weights = np.log((counts.sum() + COLUMNS) / (counts + 1)) ** SHARPNESS
     _, singular, directions = np.linalg.svd(sketch[:-1] * weights, full_matrices=False)
@@ -234,7 +235,7 @@ def find_benchmark_leaks(
     schema = "id long, item long, start long, n_words long, cosine double, cover double, answer double"
     table = latent_directions(texts) if items else np.zeros((COLUMNS, 1), np.float32)
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = named.mapInArrow(_search(spark.sparkContext.broadcast((table, items)), least_cosine), schema)
+    found = named.mapInArrow(releasing(_search(spark.sparkContext.broadcast((table, items)), least_cosine)), schema)
     best = F.max_by(F.struct("start", "n_words", "cosine", "cover", "answer"), F.struct("cover", "cosine", -F.col("start")))
     return found.groupBy("id", "item").agg(best.alias("best")).select(F.col("id").alias(id_col), "item", "best.*")
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm.components import connected_components, stored
+from sentiflow.llm.words import releasing
 from sentiflow.session import ship_package
 
 HASH_SEED = 42
@@ -111,7 +112,7 @@ def group_near_duplicates(
         raise ValueError("max_bits must be 0, 1 or 2")
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    prints = stored(rows.mapInArrow(_fingerprints(shingle), "id long, print long"), "fingerprints")
+    prints = stored(rows.mapInArrow(releasing(_fingerprints(shingle)), "id long, print long"), "fingerprints")
     firsts = prints.groupBy("print").agg(F.min("id").alias("first"))
     if max_bits:
         linked = connected_components(fingerprint_links(firsts.select("print"), max_bits))

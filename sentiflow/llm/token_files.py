@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm import files
 from sentiflow.llm.components import stored
+from sentiflow.llm.words import releasing
 from sentiflow.session import new_scratch_path, ship_package
 
 SEQUENCE_LENGTH = 2048
@@ -284,7 +285,7 @@ def write_token_files(
         model = spark.sparkContext.broadcast(source.read().decode())
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     ordered = rows.repartitionByRange(F.col("id")).sortWithinPartitions("id", F.xxhash64("text"))
-    manifest = stored(ordered.mapInArrow(_write(folder, model, sequence_length, end_id), _MANIFEST), "token-files")
+    manifest = stored(ordered.mapInArrow(releasing(_write(folder, model, sequence_length, end_id)), _MANIFEST), "token-files")
     before = Window.orderBy(F.col("first_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     return manifest.withColumn("offset", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 

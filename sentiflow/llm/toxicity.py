@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm.words import LOWER, PLAIN_BYTES, Block, RangeHasher, blocks
+from sentiflow.llm.words import LOWER, PLAIN_BYTES, Block, RangeHasher, blocks, releasing
 from sentiflow.session import ship_package
 
 # Documents that training uses at most.
@@ -165,7 +165,7 @@ def train_toxicity(
         (_uniform(F.col("_id"), 2) < share).cast("int").alias("unlabelled"),
         "text",
     ).where("positive + unlabelled > 0")
-    described = chosen.mapInArrow(_describe, "positive int, unlabelled int, features array<int>")
+    described = chosen.mapInArrow(releasing(_describe), "positive int, unlabelled int, features array<int>")
     fitted = described.withColumn("part", F.lit(0)).groupBy("part").applyInArrow(_train(prior), "features binary, weights binary, bias double").first()
     return (bytes(fitted.features), bytes(fitted.weights), fitted.bias) if fitted else None
 
@@ -179,7 +179,7 @@ def score_toxicity(docs: DataFrame, model: Classifier | None, *, text_col: str =
     if not model:
         return packed.select("row", F.lit(0.0).alias("score"))
     ship_package(docs.sparkSession)
-    return packed.mapInArrow(_score(model), packed.select("row").schema.add("score", "double"))
+    return packed.mapInArrow(releasing(_score(model)), packed.select("row").schema.add("score", "double"))
 
 
 def held_out(id_col: Column) -> Column:

@@ -7,16 +7,22 @@ few array operations and no Python call.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 
+ArrowTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Texts are handled in blocks of about this many bytes; a longer text is a
 # block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
+# Powers that a Python worker keeps for its next hashes, at most.
+_KEPT_POWERS = (1 << 22) + 1
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
@@ -26,6 +32,26 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def releasing(task: ArrowTask) -> ArrowTask:
+    """``task``, but freed memory goes back to the system when it ends.
+
+    Python workers live on after a task, and would otherwise hold on to the most
+    memory that any of their tasks ever needed.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from task(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+            if trim:
+                trim(0)
+
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (one-to-one)."""
     x = x ^ (x >> np.uint64(32))
@@ -49,7 +75,7 @@ def _base_powers(n: int) -> list[np.ndarray]:
         steps = np.full(n, factor, dtype=np.uint64)
         steps[0] = 1
         tables.append(np.cumprod(steps, dtype=np.uint64))
-    if n <= 2 * BLOCK_BYTES + 1:
+    if n <= _KEPT_POWERS:
         _powers = tables
     return tables
 
