@@ -172,13 +172,11 @@ def decode_entities(text: Column | str) -> Column:
 
 # --- Handles and lengthening -----------------------------------------------
 
-# A user handle: '@' and 1 to 15 ASCII name characters, where the '@' does not
-# follow a name character or one of ! @ # $ % & *, and a shorter name is not
-# the start of an e-mail-like 'name@'.
-HANDLE_PATTERN = (
-    r"(?<![A-Za-z0-9_!@#$%&*])@"
-    r"(?:[A-Za-z0-9_]{15}(?!@)|[A-Za-z0-9_]{1,14}(?![A-Za-z0-9_]*@))"
-)
+# A handle is '@' and the next 1 to 15 name characters.  It does not count right
+# after a name character or one of ! @ # $ % & *, and a name of fewer than 15
+# characters does not count if '@' comes next, as in an address.
+_IN_NAME = "A-Za-z0-9_"
+HANDLE_PATTERN = f"(?<![{_IN_NAME}!@#$%&*])@(?:[{_IN_NAME}]{{15}}|[{_IN_NAME}]{{1,14}}+(?!@))"
 
 
 def strip_handles(text: Column | str) -> Column:
@@ -203,7 +201,7 @@ _W = r"\p{L}\p{Nd}_"
 _NAME_PART = r"[A-Za-z0-9]++"
 _NAME_END = rf"(?![{_W}@])(?:/\S*+)?"
 _WEB_ADDRESS = (
-    rf"{_NAME_PART}(?:[.\-]{_NAME_PART})*+(?<=[.][A-Za-z]{{2,13}}){_NAME_END}"
+    rf"{_NAME_PART}(?:[.\-]{_NAME_PART})++(?<=[.][A-Za-z]{{2,13}}){_NAME_END}"
     # The name may also end before a last part that is no domain, as in "site.com-2".
     rf"|{_NAME_PART}(?:[.\-]{_NAME_PART}){{0,99}}[.][A-Za-z]{{2,13}}{_NAME_END}"
 )

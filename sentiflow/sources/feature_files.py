@@ -41,9 +41,11 @@ def classify_feature_lines(lines: DataFrame, *, line_col: str = "line", length:
     """
     line = F.col(line_col)
     # The parser ignores what follows a complete value, so the line is parsed as
-    # the first of two list items: text after its object breaks the list.
-    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"end"]')))
-    whole = (F.try_variant_get(listed, "$[1]", "string") == "end") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    # the first of two list items: text after its object breaks the list.  The
+    # second is the line's own digest, which the line cannot hold.
+    end = F.md5(line.cast("binary"))
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), end, F.lit('"]')))
+    whole = (F.try_variant_get(listed, "$[1]", "string") == end) & F.try_variant_get(listed, "$[2]", "variant").isNull()
     obj = F.when(whole, F.try_variant_get(listed, "$[0]", _FIELDS))
     # Parse once per line: the parsed parts come out of a one-element unnest,
     # which later filters (on the reason) cannot be pushed beneath, so the
