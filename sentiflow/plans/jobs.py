@@ -17,7 +17,7 @@ from sentiflow.plans.featurize import featurize
 from sentiflow.session import new_scratch_path
 from sentiflow.sources import sinks
 from sentiflow.sources.catalog import drop_fields, read_raw_tweets, read_table
-from sentiflow.sources.labelled_csv import parse_labelled_csv
+from sentiflow.sources.labelled_csv import parse_csv_lines, parse_labelled_csv
 from sentiflow.sources.word_vectors import parse_vector_lines
 from sentiflow.sources.text_lines import read_numbered_lines
 
@@ -68,6 +68,27 @@ def featurize_splits_job(spark: SparkSession, base: str) -> DataFrame:
     return sinks.read_written_features(spark, out).select("split", "sentiment", "features")
 
 
+def run_featurize_large_csv_job(spark: SparkSession, base: str, output: str) -> DataFrame:
+    """Featurize labelled CSV files stored as lines and publish feature files per split.
+
+    Returns the records that were written, with file and position.  They are stored
+    once under the session's scratch root, from which the feature files are written.
+    """
+    records = parse_csv_lines(read_table(spark, base, "csv_lines"))
+    split = F.regexp_extract("path", r"(?:^|/)labelled_lines/([^/]+)/", 1).alias("split")
+    features = featurize(records.select("path", "record_no", split, "sentiment", "tweet"), _vocabulary(spark, base))
+    kept = new_scratch_path(spark, "csv-records")
+    features.write.parquet(kept)
+    stored = spark.read.schema(features.schema).parquet(kept)
+    sinks.write_features(stored, output)
+    return stored
+
+
+def featurize_large_csv_job(spark: SparkSession, base: str) -> DataFrame:
+    """Features of every record of the labelled CSV files, published to a fresh folder."""
+    return run_featurize_large_csv_job(spark, base, new_scratch_path(spark, "csv-line-features"))
+
+
 # --- vector files ---------------------------------------------------------------
 
 

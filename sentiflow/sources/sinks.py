@@ -7,7 +7,8 @@ rerun fails or overwrites but never appends a second copy.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,36 @@ def require_free(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists already; name another path or ask for overwriting")
 
 
+def publish(spark: SparkSession, writes: Mapping[str, Callable[[str], None]]) -> None:
+    """Write outputs so that readers see each one whole, or not at all.
+
+    ``writes`` maps each output path, which must be free, to a function that writes
+    to the path it is given.  That is a hidden folder beside the output; once all
+    are written, each is renamed, which never replaces or mixes with anything that
+    has appeared there meanwhile.  If a write fails, nothing is published and the
+    hidden folders are removed.  One path is published in a single step.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    staged = {}
+    for path in writes:
+        require_free(spark, path)
+        target = hadoop.Path(path)
+        staged[path] = target, hadoop.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
+    try:
+        for path, write in writes.items():
+            write(staged[path][1].toString())
+        for target, source in staged.values():
+            system = source.getFileSystem(conf)
+            context = hadoop.FileContext.getFileContext(system.makeQualified(source).toUri(), conf)
+            no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+            context.rename(system.makeQualified(source), system.makeQualified(target), no_options)
+    except BaseException:
+        for _target, source in staged.values():
+            source.getFileSystem(conf).delete(source, True)
+        raise
+
+
 def write_features(
     df: DataFrame,
     output: str | Mapping[str, str],
@@ -38,19 +69,31 @@ def write_features(
     ``output`` is either a root folder (one ``split=<name>`` folder per split)
     or a mapping from split name to its own output path, which must
     name every split that occurs.  The files hold only
-    the two fields; a null field is left out of its line.
+    the two fields; a null field is left out of its line.  Unless existing output
+    is overwritten, readers see the features of all splits or none, also when the
+    job fails halfway.
     """
+    spark = df.sparkSession
     fields = df.select("sentiment", "features", split_col)
+    whole = mode in ("error", "errorifexists")
     if isinstance(output, str):
-        fields.write.mode(mode).partitionBy(split_col).json(output)
+        writer = fields.write.partitionBy(split_col)
+        if whole:
+            publish(spark, {output: writer.json})
+        else:
+            writer.mode(mode).json(output)
         return
     fields = fields.persist()
     unlisted = fields.where(~F.coalesce(F.col(split_col).isin(list(output)), F.lit(False))).select(split_col).first()
     if unlisted:
         fields.unpersist()
         raise ValueError(f"no output path for split {unlisted[0]!r}; nothing was written")
-    for split, path in output.items():
-        fields.where(F.col(split_col) == split).select("sentiment", "features").write.mode(mode).json(path)
+    writers = {path: fields.where(F.col(split_col) == split).select("sentiment", "features").write for split, path in output.items()}
+    if whole:
+        publish(spark, {path: writer.json for path, writer in writers.items()})
+    else:
+        for path, writer in writers.items():
+            writer.mode(mode).json(path)
     fields.unpersist()
 
 

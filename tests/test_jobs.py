@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators.vocabulary import VectorVocabulary
 from sentiflow.plans import csv_queries, jobs
+from sentiflow.plans.featurize import featurize
 from sentiflow.sources import sinks
 from sentiflow.sources.catalog import read_table
+from sentiflow.sources.labelled_csv import parse_labelled_csv
 
 
 def test_featurize_table_laws(spark, sf001):
@@ -202,3 +204,33 @@ def test_fit_classifier_shapes_and_history_laws(spark, sf001):
     assert [r.epoch for r in history] == list(range(1, 11))
     assert len({r.n for r in history}) == 1 and history[0].n > 0
     assert all(math.isfinite(r.loss) and 0.0 <= r.accuracy <= 1.0 for r in history)
+
+
+def test_large_csv_job_equals_whole_files(spark, sf001, tmp_path):
+    """Every record of the line table, as if each file were parsed in one piece."""
+    out = str(tmp_path / "features")
+    got = Counter((r.path, r.record_no, r.split, r.sentiment, tuple(r.features)) for r in jobs.run_featurize_large_csv_job(spark, sf001, out).collect())
+    lines = duckdb.sql(f"SELECT path, bytes FROM '{sf001}/csv_lines.parquet' ORDER BY path, line_no").fetchall()
+    files: dict[str, bytes] = {}
+    for path, line in lines:
+        files[path] = files.get(path, b"") + bytes(line)
+    table = spark.createDataFrame([(p, p.split("/")[1], c) for p, c in files.items()], "path string, split string, content binary")
+    vocabulary = VectorVocabulary(read_table(spark, sf001, "vector_lines"))
+    expected = featurize(parse_labelled_csv(table), vocabulary)
+    assert got == Counter((r.path, r.record_no, r.split, r.sentiment, tuple(r.features)) for r in expected.collect())
+    assert sinks.read_written_features(spark, out).count() == got.total()
+    with pytest.raises(FileExistsError):
+        jobs.run_featurize_large_csv_job(spark, sf001, out)
+
+
+def test_failed_outputs_leave_nothing(spark, tmp_path):
+    rows = spark.range(20).select(F.lit("train").alias("split"), F.col("id").alias("sentiment"), F.array(F.lit(1)).alias("features"))
+    late = rows.withColumn("split", F.when(F.col("sentiment") < 19, "dev").otherwise("train"))
+    failing = late.withColumn("features", F.when(F.col("sentiment") == 19, F.raise_error(F.lit("stop")).cast("array<int>")).otherwise(F.col("features")))
+    with pytest.raises(Exception, match="stop"):
+        sinks.write_features(failing, str(tmp_path / "all"))
+    with pytest.raises(ZeroDivisionError):
+        sinks.publish(spark, {str(tmp_path / "one"): rows.write.json, str(tmp_path / "two"): lambda path: 1 / 0})
+    assert list(tmp_path.iterdir()) == []
+    sinks.write_features(late, {"dev": str(tmp_path / "dev"), "train": str(tmp_path / "train")})
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["dev", "train"]

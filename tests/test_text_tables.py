@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import html.entities
+import random
 import re
 from collections import Counter
 
 import pytest
 
+from sentiflow.functions.text import strip_handles
 from sentiflow.plans import tweet_queries as Q
 
 from .sql_check import duckdb_rows
@@ -39,13 +41,32 @@ def _decode(text):
     return None if text is None else re.sub(r"&[^&;\s]+;", one, text)
 
 
-_HANDLE = re.compile(r"(?<![A-Za-z0-9_!@#$%&*])@(?:[A-Za-z0-9_]{15}(?!@)|[A-Za-z0-9_]{1,14}(?![A-Za-z0-9_]*@))")
+def _strip_handles(text: str | None) -> str | None:
+    """Handles found by walking along the text, without a pattern."""
+    if text is None:
+        return None
+    name = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_")
+    out, i = [], 0
+    while i < len(text):
+        end = i + 1
+        while end < len(text) and text[end] in name:
+            end += 1
+        size = end - i - 1
+        if text[i] != "@" or not size or (i and (text[i - 1] in name or text[i - 1] in "!@#$%&*")) or (size < 15 and text[end : end + 1] == "@"):
+            out.append(text[i])
+            i += 1
+        else:
+            out.append(" ")
+            i += 1 + min(size, 15)
+    return "".join(out)
+
+
 _RUN = re.compile(r"(.)\1{2,}")
 
 
 CASES = {
     "decode_entities": (Q.decode_entities, _decode),
-    "strip_handles": (Q.strip_handles, lambda t: None if t is None else _HANDLE.sub(" ", t)),
+    "strip_handles": (Q.strip_handles, _strip_handles),
     "reduce_lengthening": (Q.reduce_lengthening, lambda t: None if t is None else _RUN.sub(r"\1\1\1", t)),
 }
 
@@ -61,3 +82,12 @@ def test_matches_python_rule(spark, request, tables, name):
         expected[(tid, ingested, rule(tweet))] += n
     got = Counter((r[0], r[1].replace(tzinfo=None) if r[1] else None, r[2]) for r in query(spark, base).collect())
     assert got == expected
+
+
+def test_handles_of_all_lengths(spark):
+    # Made-up strings of the characters that decide about handles.
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("@@ab_.!é ", k=rng.randrange(1, 12))).replace("b", "b" * rng.choice([1, 6, 13, 15])) for _ in range(5000)]
+    texts += ["@abcdefghijklmno@y", ".@bob hi", "mail a@b.com", "@x_y: ok"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_handles("t").alias("s")).collect()
+    assert [(r.t, r.s) for r in got if r.s != _strip_handles(r.t)] == []
