@@ -35,6 +35,7 @@ from sentiflow.config import (
 )
 from sentiflow.operators import cnn
 from sentiflow.operators.batching import batch_order_key
+from sentiflow.operators.saved_stages import TableStage
 from sentiflow.session import ship_package
 
 WEIGHTS_SCHEMA = "tensor string, row int, vals array<float>"
@@ -466,7 +467,7 @@ __all__ = [
 # --- pipeline stages -----------------------------------------------------------------
 
 
-class SentimentClassifierModel(Model):
+class SentimentClassifierModel(Model, TableStage):
     """Pipeline stage that adds ``probability`` to rows with ``features``."""
 
     def __init__(self, model: SentimentModel):
@@ -476,6 +477,13 @@ class SentimentClassifierModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.model.transform(dataset)
 
+    def save_state(self, path: str) -> None:
+        self.model.save(path)
+
+    @classmethod
+    def from_state(cls, spark: SparkSession, path: str) -> SentimentClassifierModel:
+        return cls(SentimentModel.load(spark, path))
+
 
 class SentimentClassifier(Estimator):
     """Pipeline stage that trains the classifier with :func:`fit`.

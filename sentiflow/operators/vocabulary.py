@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.config import (
@@ -59,6 +59,25 @@ def _zeros(dim: int) -> Column:
     return F.array_repeat(F.lit(0.0).cast("float"), dim)
 
 
+class SavedLookup:
+    """The words and ids of one layout, read from the folder that ``save_lookup`` wrote."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        table = spark.read.parquet(f"{path}/words")
+        unknown = spark.read.parquet(f"{path}/unknown").first()["id"]
+        self._lookup = Lookup(table, F.lit(unknown), fits_broadcast(table))
+
+    def lookup(self, layout: str) -> Lookup:
+        """The saved lookup, whatever its layout is called."""
+        return self._lookup
+
+
+def save_lookup(lookup: Lookup, path: str) -> None:
+    """Write a lookup's words and the id of unknown ones."""
+    lookup.table.select("token", "id").write.parquet(f"{path}/words")
+    lookup.table.sparkSession.range(1).select(lookup.unknown_id.cast("int").alias("id")).write.parquet(f"{path}/unknown")
+
+
 class VectorVocabulary:
     """Vector lines ``(line_no, line)`` numbered once and viewed in each layout."""
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.ml import Transformer
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.config import SEQUENCE_LENGTH
 from sentiflow.functions.text import clean_text, clean_words, tokenize
 from sentiflow.operators.lookup import encode_tokens, pad_sequence, truncate_sequence
-from sentiflow.operators.vocabulary import VectorVocabulary
+from sentiflow.operators.saved_stages import TableStage
+from sentiflow.operators.vocabulary import SavedLookup, VectorVocabulary, save_lookup
 
 
 def featurize(
@@ -60,19 +61,26 @@ def encode_words(
     return encode_tokens(staged, "_tokens", vocabulary.lookup(layout), out_col=out_col)
 
 
-class TweetFeaturizer(Transformer, HasInputCol, HasOutputCol):
-    """Pipeline stage around :func:`featurize` with a fixed vocabulary."""
+class TweetFeaturizer(Transformer, HasInputCol, HasOutputCol, TableStage):
+    """Pipeline stage around :func:`featurize` with a fixed vocabulary, saved with it."""
 
     layout = Param(Params._dummy(), "layout", "id layout", typeConverter=TypeConverters.toString)
     length = Param(Params._dummy(), "length", "sequence length", typeConverter=TypeConverters.toInt)
     truncate = Param(Params._dummy(), "truncate", "cut long sequences", typeConverter=TypeConverters.toBoolean)
 
-    def __init__(self, vocabulary: VectorVocabulary, inputCol: str = "tweet", outputCol: str = "features",
+    def __init__(self, vocabulary: VectorVocabulary | SavedLookup, inputCol: str = "tweet", outputCol: str = "features",
                  layout: str = "aligned", length: int = SEQUENCE_LENGTH, truncate: bool = False):
         super().__init__()
         self.vocabulary = vocabulary
         self._set(inputCol=inputCol, outputCol=outputCol, layout=layout, length=length, truncate=truncate)
 
+    def save_state(self, path: str) -> None:
+        save_lookup(self.vocabulary.lookup(self.getOrDefault(self.layout)), path)
+
+    @classmethod
+    def from_state(cls, spark: SparkSession, path: str) -> TweetFeaturizer:
+        return cls(SavedLookup(spark, path))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         text = self.getInputCol()
         kept = dataset.withColumn("_text_copy", F.col(text))
