@@ -36,6 +36,9 @@ CHUNK_BYTES = 8 << 20
 BUCKET_WORDS = 4_000_000
 LEAST_BUCKETS = 128
 
+# Stands for a null id while documents are compared.
+_LAST_ID = (1 << 63) - 1
+
 _PACKET = "bucket int, chunk string, items long, payload binary, extra binary"
 
 
@@ -279,8 +282,8 @@ def remove_repeated_passages(
     Returns one row per input row: the id, ``n_words``, ``n_removed``,
     ``kept_text`` (the kept words joined by one space) and ``removed`` (word
     ranges).  Only windows of other documents count; rows that share an id are
-    one document in that respect.  A null text is empty; rows with a null id are
-    an error.  Columns besides id and text are not read, so their names may
+    one document in that respect.  A null text is empty.  A null id is
+    later than all others, and rows with one count as one document.  Columns besides id and text are not read, so their names may
     clash with anything.
     """
     if window < 2:
@@ -289,7 +292,7 @@ def remove_repeated_passages(
     ship_package(spark)
     block = (window + 1) // 2
     rows = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.raise_error(F.lit(f"{id_col} is null"))).alias("id"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"),
         F.col(text_col).cast("string").alias("text"),
     )
     folder = new_scratch_path(spark, "passages")
@@ -307,7 +310,7 @@ def remove_repeated_passages(
         _remove(window, block, buckets),
         "id long, n_words long, n_removed long, kept_text string, removed array<struct<start: long, end: long>>",
     )
-    return out.withColumnRenamed("id", id_col)
+    return out.withColumn("id", F.nullif("id", F.lit(_LAST_ID))).withColumnRenamed("id", id_col)
 
 
 def passage_removal_digest(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,6 +56,13 @@ def test_repeated_passages(docs, rows):
         assert got[i].kept_text == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
+def test_passages_of_documents_without_id(spark):
+    text = " ".join(f"w{k}" for k in range(20))
+    docs = spark.createDataFrame([(None, text), (5, text), (None, f"new {text}"), (None, None)], "doc_id long, text string")
+    got = sorted((r.doc_id is None, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect())
+    assert got == [(False, 20, 0), (True, 0, 0), (True, 20, 20), (True, 21, 20)]
+
+
 def test_near_duplicates_link_every_close_pair(docs, rows):
     def fingerprint(text):
         words = (text or "").lower().split()
