@@ -104,3 +104,9 @@ def test_strip_handles(spark):
 )
 def test_reduce_lengthening(spark, raw, expected):
     assert _apply(spark, T.reduce_lengthening, [raw]) == [expected]
+
+
+def test_a_web_address_holds_its_own_dot(spark):
+    texts = {"wait...don't": ["wait", "...", "don't"], "ok...lol/smh": ["ok", "...", "lol", "/", "smh"], "see a.com/x y": ["see", "a.com/x", "y"]}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.w for r in df.select("t", T.tokenize(F.col("t")).alias("w")).collect()} == texts
