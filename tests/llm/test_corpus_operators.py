@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import os
 import random
 import zlib
@@ -206,6 +207,44 @@ def test_article_elements_are_only_a_hint(spark):
     assert _page_texts(spark, teasers + constant) == [f"Read {k} The long text of story {k}" for k in range(4)] + [f"Story {k}" for k in range(4)]
 
 
+def test_versions_of_one_article_keep_their_text(spark):
+    page = "<body><h1>Title</h1><p>First part of it</p><p>A longer second part of it</p>{}</body>"
+    whole = "Title First part of it A longer second part of it"
+    assert _page_texts(spark, [page.format(""), page.format("<p>Added</p>")]) == [whole, f"{whole} Added"]
+    other = "<body><h1>Other</h1><p>Something else</p></body>"
+    assert _page_texts(spark, [page.format(""), page.format("<p>Added</p>"), other]) == [whole, f"{whole} Added", "Other Something else"]
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div class='content with-sidebar'><article><p>Text</p></article><div class=sidebar>Links</div></div>", "Text"),
+        ("<div class='sidebar-layout'><p>Text</p><div class=sidebar>Links</div></div>", "Text"),
+        ("<form action=x><nav>Menu</nav><h1>Title</h1><p>Text</p></form>", "Title Text"),
+        ("<p>Text</p><form><p>Search</p></form>", "Text"),
+        ("<div class=menu>Menu</div><div class=notice><p>Notice</p></div>", ""),
+        ("<p>As <math><mi>a</mi><mo>+</mo><mn>1</mn></math> shows</p>", "As a+1 shows"),
+    ],
+)
+def test_wrappers_and_formulas_are_kept(html, text):
+    assert page_text.main_text(f"<html><head><title>T</title></head><body>{html}</body></html>", [["", -1]], set()) == text
+
+
+def test_many_siblings_are_aligned_in_seconds():
+    items = "".join(f"<p id=x{k}>{k}</p><div>{k}</div>" for k in range(20_000))
+    outline = page_text.json.loads(page_text.PageOutline(items).summary())
+    start = time.monotonic()
+    assert len(page_text.match_trees(outline, outline)) == len(outline) > 20_000
+    assert time.monotonic() - start < 20
+
+
+def test_siblings_are_paired_in_order():
+    one = [["", -1], ["a", 0], ["b", 0], ["c", 0], ["x", 1]]
+    other = [["", -1], ["b", 0], ["c", 0], ["a", 0], ["x", 3]]
+    assert len(page_text.match_trees(one, other)) == 3
+    assert page_text.heaviest_rise([(3, 5), (1, 2), (2, 2)]) == (5, [0])
+
+
 def test_leaks_are_found_verbatim_and_reworded(docs, rows):
     item = " ".join(f"q{k * k}" for k in range(30))
     reworded = item.replace("q16 ", "").replace("q100 ", "other ").replace("q25 ", "words ")
