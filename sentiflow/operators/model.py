@@ -2,7 +2,8 @@
 
 Examples never leave the executors.  Scoring ships the weights to every
 executor once per job (a broadcast whose size is fixed by the vocabulary, not
-by the data) and maps Arrow batches of records to scores.  Training
+by the data, and is checked) and maps Arrow batches of records to scores.
+Larger models stay in tables, see :mod:`sentiflow.operators.large_model`.  Training
 averages parameters: several times per epoch a fixed number of shards run Adam
 on their part of the batches, starting from the same broadcast weights, and the
 mean of their changes becomes the new weights.  Only weights and metrics reach
@@ -47,9 +48,9 @@ _IDS = "_model_ids"
 
 
 def weights_to_frame(spark: SparkSession, weights: dict[str, np.ndarray]) -> DataFrame:
-    """A weights table ``(tensor, row, vals)`` from arrays."""
+    """A weights table ``(tensor, row, vals)`` from the arrays in ``weights``."""
     frames = []
-    for name in cnn.TENSORS:
+    for name in filter(weights.__contains__, cnn.TENSORS):
         rows = cnn.tensor_rows(name, np.asarray(weights[name], dtype=np.float32))
         frames.append(
             pd.DataFrame({"tensor": name, "row": np.arange(rows.shape[0]).tolist(), "vals": rows.tolist()})
@@ -57,18 +58,15 @@ def weights_to_frame(spark: SparkSession, weights: dict[str, np.ndarray]) -> Dat
     return spark.createDataFrame(pd.concat(frames, ignore_index=True), WEIGHTS_SCHEMA)
 
 
-def frame_to_weights(weights: DataFrame) -> dict[str, np.ndarray]:
-    """Arrays from a weights table; repeated (tensor, row) copies count once.
+def frame_to_weights(weights: DataFrame, names: tuple[str, ...] = cnn.TENSORS) -> dict[str, np.ndarray]:
+    """Arrays of the tensors ``names``; repeated (tensor, row) copies count once.
 
-    The table reaches the driver as Arrow record batches, after a check of its
-    size.  Rows that the table lacks hold NaN, so that scoring with them fails.
+    They reach the driver as Arrow record batches, so check their size before.
+    Rows that the table lacks hold NaN, so that scoring with them fails.
     """
-    size = 4 * (weights.agg(F.sum(F.size("vals"))).first()[0] or 0)
-    if size > MODEL_BROADCAST_BYTES:
-        raise ValueError(f"model of {size} bytes exceeds the broadcast limit of {MODEL_BROADCAST_BYTES}")
-    table = weights.dropDuplicates(["tensor", "row"]).toArrow()
+    table = weights.where(F.col("tensor").isin(*names)).dropDuplicates(["tensor", "row"]).toArrow()
     out = {}
-    for name in cnn.TENSORS:
+    for name in names:
         part = table.filter(pc.equal(table["tensor"], name))
         if part.num_rows == 0:
             raise ValueError(f"weights table has no {name} rows")
@@ -96,42 +94,46 @@ def _ids_of(features: pa.Array) -> np.ndarray:
     return flat.reshape(len(features), -1)
 
 
+def outputs(weights: dict[str, np.ndarray], features: pa.Array, output: str) -> pa.Array:
+    """The ``probability`` or ``doc_vector`` of every feature sequence."""
+    ids = _ids_of(features)
+    apply = cnn.probabilities if output == "probability" else cnn.document_vectors
+    chunks = [apply(weights, ids[start : start + _CHUNK_ROWS]) for start in range(0, ids.shape[0], _CHUNK_ROWS)]
+    if any(np.isnan(chunk).any() for chunk in chunks):
+        raise ValueError("the model lacks weights for these features, or a weight is not a number")
+    flat = np.concatenate(chunks).ravel() if chunks else np.zeros(0)
+    if output == "probability":
+        return pa.array(flat, pa.float64())
+    filters = weights["conv_bias"].shape[0]
+    offsets = pa.array(np.arange(0, flat.size + 1, filters, dtype=np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(flat, pa.float64()))
+
+
 def _map_records(broadcast, output: str, keep: list[str]):
     def run(batches):
         weights = broadcast.value
         for batch in batches:
-            ids = _ids_of(batch.column(_IDS))
-            chunks = []
-            for start in range(0, ids.shape[0], _CHUNK_ROWS):
-                part = ids[start : start + _CHUNK_ROWS]
-                if output == "probability":
-                    chunks.append(cnn.probabilities(weights, part))
-                else:
-                    chunks.append(cnn.document_vectors(weights, part))
-            if any(np.isnan(chunk).any() for chunk in chunks):
-                raise ValueError("the model lacks weights for these features, or a weight is not a number")
-            if output == "probability":
-                values = pa.array(np.concatenate(chunks) if chunks else np.zeros(0), pa.float64())
-            else:
-                filters = weights["conv_bias"].shape[0]
-                flat = np.concatenate(chunks).ravel() if chunks else np.zeros(0)
-                offsets = pa.array(np.arange(0, flat.size + 1, filters, dtype=np.int32))
-                values = pa.ListArray.from_arrays(offsets, pa.array(flat, pa.float64()))
-            arrays = [batch.column(k) for k in keep] + [values]
+            arrays = [batch.column(k) for k in keep] + [outputs(weights, batch.column(_IDS), output)]
             yield pa.RecordBatch.from_arrays(arrays, names=keep + [output])
 
     return run
 
 
 class SentimentModel:
-    """A trained classifier held as a weights table ``(tensor, row, vals)``."""
+    """A trained classifier held as a weights table ``(tensor, row, vals)``.
+
+    Weights of up to ``broadcast_bytes`` are shipped to every executor; of a
+    larger model, tasks get only the embedding rows that their records use.
+    """
 
     def __init__(self, weights: DataFrame | None = None, arrays: dict[str, np.ndarray] | None = None,
-                 spark: SparkSession | None = None):
+                 spark: SparkSession | None = None, broadcast_bytes: int = MODEL_BROADCAST_BYTES):
         if weights is None and arrays is None:
             raise ValueError("a model needs a weights table or weight arrays")
         self._frame = weights
         self._arrays = arrays
+        self._size: int | None = None
+        self.broadcast_bytes = broadcast_bytes
         self._spark = spark if spark is not None else (weights.sparkSession if weights is not None else None)
 
     @classmethod
@@ -145,9 +147,20 @@ class SentimentModel:
             self._frame = weights_to_frame(self._spark, self._arrays)
         return self._frame
 
+    def size(self) -> int:
+        """Bytes of all weights."""
+        if self._size is None:
+            if self._arrays is not None:
+                self._size = model_bytes(self._arrays)
+            else:
+                self._size = 4 * (self._frame.agg(F.sum(F.size("vals"))).first()[0] or 0)
+        return self._size
+
     def arrays(self) -> dict[str, np.ndarray]:
-        """The weights as arrays on the driver, read once."""
+        """The weights as arrays on the driver, read once; an error for a model above the limit."""
         if self._arrays is None:
+            if self.size() > self.broadcast_bytes:
+                raise ValueError(f"model of {self.size()} bytes is too large for the driver; use its weights table")
             self._arrays = frame_to_weights(self.weights)
         return self._arrays
 
@@ -155,12 +168,8 @@ class SentimentModel:
         cached = getattr(self, "_shipped", None)
         if cached is not None:
             return cached
-        arrays = self.arrays()
-        size = model_bytes(arrays)
-        if size > MODEL_BROADCAST_BYTES:
-            raise ValueError(f"model of {size} bytes exceeds the broadcast limit of {MODEL_BROADCAST_BYTES}")
         ship_package(spark)
-        self._shipped = spark.sparkContext.broadcast(arrays)
+        self._shipped = spark.sparkContext.broadcast(self.arrays())
         return self._shipped
 
     def _apply(self, records: DataFrame, output: str, out_type: str, features_col: str) -> DataFrame:
@@ -169,6 +178,10 @@ class SentimentModel:
         fields = [f for f in staged.schema.fields if f.name != _IDS]
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         schema = (schema + ", " if schema else "") + f"{output} {out_type}"
+        if self.size() > self.broadcast_bytes:
+            from sentiflow.operators.large_model import apply_large_model
+
+            return apply_large_model(staged, _IDS, self.weights, output, schema)
         fn = _map_records(self._broadcast(records.sparkSession), output, keep)
         return staged.mapInArrow(fn, schema)
 
@@ -229,7 +242,8 @@ class TrainingSettings:
     ``shards`` tasks train at the same time, whatever the number of rows, and
     average their weights ``averages_per_epoch`` times per epoch.  Each takes
     1 / ``shards`` of the steps, so its learning rate is ``shards`` times that
-    of ``adam``, up to ``max_rate_factor`` times.
+    of ``adam``, up to ``max_rate_factor`` times.  Above ``broadcast_bytes`` of
+    weights and Adam moments, a shard gets only the embedding rows it uses.
     """
 
     epochs: int = NUM_EPOCHS
@@ -239,6 +253,7 @@ class TrainingSettings:
     shards: int = 4
     averages_per_epoch: int = 2
     max_rate_factor: float = 16.0
+    broadcast_bytes: int = MODEL_BROADCAST_BYTES
     filters: int = NUM_FILTERS
     hidden: int = HIDDEN_UNITS
     adam: cnn.AdamSettings = cnn.AdamSettings()
@@ -252,7 +267,7 @@ class TrainingSettings:
 _UNIT = 2.0**-50
 
 
-class _Parameters:
+class Parameters:
     """All weights and both Adam moments as rows of one width.
 
     The embedding rows come first; the other tensors follow as one run of
@@ -292,14 +307,27 @@ class _Parameters:
             parts[name][self.vocabulary :] = self._packed(new[name], self.w.shape[1])
         return row_ids, new["t"]
 
+    def with_embedding(self, states: np.ndarray) -> Parameters:
+        """These parameters after embedding rows given by their weights and both moments."""
+        out = copy.copy(self)
+        out.vocabulary = len(states)
+        out.w, out.m, out.v = (np.concatenate([part, own]) for part, own in zip(np.split(states, 3, axis=1), (self.w, self.m, self.v)))
+        return out
+
     def add(self, rows: np.ndarray, changes: np.ndarray) -> None:
         w, m, v = np.split(changes, 3, axis=1)
         self.w[rows] += w
         self.m[rows] += m
         self.v[rows] = np.maximum(self.v[rows] + v, 0)
 
+    def add_table(self, means: pa.Table, first: int = 0) -> None:
+        """Add changes given as ``row``, counted from ``first``, and ``change``."""
+        if means.num_rows:
+            flat = means["change"].combine_chunks().flatten().to_numpy()
+            self.add(means["row"].to_numpy() - first, flat.reshape(means.num_rows, -1))
+
 
-def _whole_batches(tables: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+def whole_batches(tables: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
     """Training batches ``(ids, labels)`` from rows that are sorted by batch."""
     held = None
     for table in tables:
@@ -314,22 +342,31 @@ def _whole_batches(tables: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.n
         yield [held[1:]]
 
 
-def _shard_trainer(broadcast, adam: cnn.AdamSettings):
-    """Train on one shard's rows as they stream by; return the rows of parameters that changed."""
+def shard_changes(
+    start: Parameters, t: int, parts: Iterator[list[tuple[np.ndarray, np.ndarray]]], adam: cnn.AdamSettings, names: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Train on one shard's batches as they stream by; return the rows of parameters that changed.
 
+    ``names`` are the numbers by which other shards know the rows.
+    """
+    own = copy.deepcopy(start)
+    changed = np.zeros(len(own.w), bool)
+    for batches in parts:
+        rows, t = own.train(batches, t, adam)
+        changed[rows] = changed[own.vocabulary :] = True
+    rows = np.flatnonzero(changed)
+    for begin in range(0, len(rows), _CHANGED_ROWS):
+        part = rows[begin : begin + _CHANGED_ROWS]
+        moved = np.concatenate([getattr(own, k)[part].astype(np.float64) - getattr(start, k)[part] for k in "wmv"], axis=1)
+        units = np.column_stack([np.rint(moved / _UNIT).astype(np.int64), np.ones(len(part), np.int64)])
+        named = part if names is None else names[part]
+        yield pa.RecordBatch.from_arrays([pa.array(named.astype(np.int32)), lists(units)], names=["row", "units"])
+
+
+def _shard_trainer(broadcast, adam: cnn.AdamSettings):
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, t = broadcast.value
-        own = copy.deepcopy(start)
-        changed = np.zeros(len(own.w), bool)
-        for batches in _whole_batches(tables):
-            rows, t = own.train(batches, t, adam)
-            changed[rows] = changed[own.vocabulary :] = True
-        rows = np.flatnonzero(changed)
-        for begin in range(0, len(rows), _CHANGED_ROWS):
-            part = rows[begin : begin + _CHANGED_ROWS]
-            moved = np.concatenate([getattr(own, k)[part].astype(np.float64) - getattr(start, k)[part] for k in "wmv"], axis=1)
-            units = np.column_stack([np.rint(moved / _UNIT).astype(np.int64), np.ones(len(part), np.int64)])
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), _lists(units)], names=["row", "units"])
+        yield from shard_changes(start, t, whole_batches(tables), adam)
 
     return run
 
@@ -337,7 +374,7 @@ def _shard_trainer(broadcast, adam: cnn.AdamSettings):
 _CHANGED_ROWS = 10_000
 
 
-def _lists(rows: np.ndarray) -> pa.Array:
+def lists(rows: np.ndarray) -> pa.Array:
     """A 2-D array as an Arrow list column, one list per row."""
     offsets = np.arange(rows.shape[0] + 1, dtype=np.int32) * rows.shape[1]
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()))
@@ -348,7 +385,7 @@ def _mean_changes(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def means(rows: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
         values = (sums[:, :-1] * _UNIT / sums[:, -1:]).astype(np.float32)
-        return pa.RecordBatch.from_arrays([pa.array(rows), _lists(values)], names=["row", "change"])
+        return pa.RecordBatch.from_arrays([pa.array(rows), lists(values)], names=["row", "change"])
 
     held = None
     for table in tables:
@@ -366,23 +403,53 @@ def _mean_changes(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield means(*held)
 
 
-def _validation_metrics(spark: SparkSession, weights: dict[str, np.ndarray], validation: DataFrame) -> dict:
-    model = SentimentModel.from_arrays(spark, weights)
+def mean_changes(changes: DataFrame) -> DataFrame:
+    """Mean ``change`` of each parameter ``row`` over the shards that changed it."""
+    return changes.repartition("row").sortWithinPartitions("row").mapInArrow(_mean_changes, "row int, change array<float>")
+
+
+CHANGES_SCHEMA = "row int, units array<bigint>"
+
+
+class _ShippedParameters:
+    """Parameters held on the driver and shipped whole to every executor for each average."""
+
+    def __init__(self, spark: SparkSession, parameters: Parameters) -> None:
+        self.spark, self.parameters = spark, parameters
+
+    def average(self, examples: DataFrame, t: int, adam: cnn.AdamSettings) -> None:
+        """Train all shards on ``examples`` and add the mean of their changes."""
+        shipped = self.spark.sparkContext.broadcast((self.parameters, t))
+        changes = examples.sortWithinPartitions("_order", "batch_id", "idx").mapInArrow(_shard_trainer(shipped, adam), CHANGES_SCHEMA)
+        means = mean_changes(changes).toArrow()
+        shipped.unpersist()
+        self.parameters.add_table(means)
+
+    def model(self) -> SentimentModel:
+        return SentimentModel.from_arrays(self.spark, self.parameters.weights())
+
+
+def _validation_metrics(model: SentimentModel, validation: DataFrame) -> dict:
     metrics = evaluate(model.transform(validation), []).first()
     return {"n": metrics["n"], "loss": metrics["loss"], "accuracy": metrics["accuracy"]}
 
 
 @dataclass
 class TrainingRun:
-    """Result of :func:`fit`: final weights and the per-epoch history."""
+    """Result of :func:`fit`: the trained model and the per-epoch history."""
 
-    weights: dict[str, np.ndarray]
+    model: SentimentModel
     history: list[dict] = field(default_factory=list)
 
+    @property
+    def weights(self) -> dict[str, np.ndarray]:
+        """The final weights as arrays, for a model that fits on the driver."""
+        return self.model.arrays()
+
 
 def fit(
     train: DataFrame,
-    initial_embedding: np.ndarray,
+    initial_embedding: np.ndarray | DataFrame,
     settings: TrainingSettings = TrainingSettings(),
     *,
     validation: DataFrame | None = None,
@@ -395,6 +462,9 @@ def fit(
     rows are dealt to shards by batch and kept there; a shard streams them, so
     its memory does not grow with them.  After each epoch the weights are
     scored on ``validation`` (``label``, ``features``) when it is given.
+
+    An embedding given as a table (``id``, ``vector``), or one above the limit in
+    ``settings``, stays in tables throughout; the results are the same.
     """
     spark = train.sparkSession
     ship_package(spark)
@@ -406,45 +476,38 @@ def fit(
     if validation is not None:
         validation = validation.select("label", "features").persist()
 
-    dense = cnn.initial_dense(initial_embedding.shape[1], settings.filters, settings.hidden, settings.init_seed)
-    parameters = _Parameters(initial_embedding, dense)
-    # The weights and both Adam moments are shipped to every executor for each
-    # average; their size is fixed by the vocabulary and checked here.
-    state_bytes = 3 * parameters.w.nbytes
-    if state_bytes > MODEL_BROADCAST_BYTES:
-        raise ValueError(f"training state of {state_bytes} bytes exceeds the broadcast limit of {MODEL_BROADCAST_BYTES}")
+    in_table = isinstance(initial_embedding, DataFrame)
+    width = initial_embedding.select(F.size("vector")).first()[0] if in_table else initial_embedding.shape[1]
+    dense = cnn.initial_dense(width, settings.filters, settings.hidden, settings.init_seed)
+    # Shipping takes the weights and both Adam moments, four bytes each.
+    if in_table or 3 * 4 * initial_embedding.size > settings.broadcast_bytes:
+        from sentiflow.operators.large_model import TableParameters
+
+        parameters = TableParameters(initial_embedding, dense, sharded.withColumn("shard", shard), settings)
+    else:
+        parameters = _ShippedParameters(spark, Parameters(initial_embedding, dense))
     t = 0
-    run = TrainingRun(weights={})
+    history = []
     scorer = ThreadPoolExecutor(max_workers=1)
     pending = []
     for epoch in range(1, settings.epochs + 1):
         order = batch_order_key(settings.shuffle_seed, epoch=F.lit(epoch), batch_id="batch_id")
         ordered = sharded.withColumn("_order", order)
         for part in range(settings.averages_per_epoch):
-            shipped = spark.sparkContext.broadcast((parameters, t))
-            chosen = ordered.where(F.pmod("_order", F.lit(settings.averages_per_epoch)) == part)
-            changes = chosen.sortWithinPartitions("_order", "batch_id", "idx").mapInArrow(
-                _shard_trainer(shipped, settings.shard_adam()), "row int, units array<bigint>"
-            )
-            means = changes.repartition("row").sortWithinPartitions("row").mapInArrow(_mean_changes, "row int, change array<float>").toArrow()
-            shipped.unpersist()
-            if means.num_rows:
-                flat = means["change"].combine_chunks().flatten().to_numpy()
-                parameters.add(means["row"].to_numpy(), flat.reshape(means.num_rows, -1))
+            parameters.average(ordered.where(F.pmod("_order", F.lit(settings.averages_per_epoch)) == part), t, settings.shard_adam())
             t += math.ceil(n_batches / settings.shards / settings.averages_per_epoch)
         if validation is not None:
             # Score this epoch's weights while the next epoch trains.
-            pending.append((epoch, scorer.submit(_validation_metrics, spark, parameters.weights(), validation)))
+            pending.append((epoch, scorer.submit(_validation_metrics, parameters.model(), validation)))
         else:
-            run.history.append({"epoch": epoch})
+            history.append({"epoch": epoch})
     for epoch, future in pending:
-        run.history.append({"epoch": epoch, **future.result()})
+        history.append({"epoch": epoch, **future.result()})
     scorer.shutdown()
     sharded.unpersist()
     if validation is not None:
         validation.unpersist()
-    run.weights = parameters.weights()
-    return run
+    return TrainingRun(parameters.model(), history)
 
 
 def default_embedding_rows(vector_lines: int) -> int:
@@ -492,11 +555,11 @@ class SentimentClassifier(Estimator):
     the batching operators produce them.
     """
 
-    def __init__(self, initial_embedding: np.ndarray, settings: TrainingSettings = TrainingSettings()):
+    def __init__(self, initial_embedding: np.ndarray | DataFrame, settings: TrainingSettings = TrainingSettings()):
         super().__init__()
         self.initial_embedding = initial_embedding
         self.settings = settings
 
     def _fit(self, dataset: DataFrame) -> SentimentClassifierModel:
         run = fit(dataset, self.initial_embedding, self.settings)
-        return SentimentClassifierModel(SentimentModel.from_arrays(dataset.sparkSession, run.weights))
+        return SentimentClassifierModel(run.model)

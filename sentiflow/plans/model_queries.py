@@ -145,7 +145,7 @@ def fit_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Train all weights on the train split; return them as a weights table."""
     run = train(spark, base, _vocabulary(spark, base), validate=False)
     out = new_scratch_path(spark, "trained-model")
-    SentimentModel.from_arrays(spark, run.weights).save(out)
+    run.model.save(out)
     return SentimentModel.load(spark, out).weights
 
 
@@ -164,7 +164,7 @@ def run_train_evaluate_job(
     mode = "overwrite" if overwrite else "errorifexists"
     vocab = _vocabulary(spark, base)
     run = train(spark, base, vocab, validate=True, settings=settings)
-    model = SentimentModel.from_arrays(spark, run.weights)
+    model = run.model
     TextClassifier(model, vocab.prepared.select("id", "token")).save(f"{output}/model", overwrite=overwrite)
     history = [(h["epoch"], h["n"], h["loss"], h["accuracy"]) for h in run.history]
     spark.createDataFrame(history, "epoch int, n bigint, loss double, accuracy double").coalesce(1).write.mode(mode).parquet(f"{output}/history")
