@@ -76,6 +76,19 @@ def cross_entropy(p: np.ndarray, y: np.ndarray) -> np.ndarray:
     return -(y * np.log(q) + (1 - y) * np.log(1 - q))
 
 
+def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of adjacent ids, shape (N, 2), and where those of each row start.
+
+    A pair equal to the one before it, as in padding, has the same filter
+    responses and cannot hold the first maximum, so it is left out.
+    """
+    same = ids[:, 1:] == ids[:, :-1]
+    keep = np.ones(same.shape, bool)
+    keep[:, 1:] = ~(same[:, 1:] & same[:, :-1])
+    kept = keep.sum(axis=1)
+    return np.column_stack([ids[:, :-1][keep], ids[:, 1:][keep]]), np.cumsum(kept) - kept
+
+
 def loss_and_gradients(
     emb: np.ndarray, dense: dict[str, np.ndarray], local_ids: np.ndarray, y: np.ndarray
 ) -> tuple[float, np.ndarray, dict[str, np.ndarray]]:
@@ -85,16 +98,21 @@ def loss_and_gradients(
     ``local_ids`` index into it.  Returns the loss, the gradient of ``emb``
     (same shape) and the gradients of the dense tensors.
     """
-    b = local_ids.shape[0]
-    x = emb[local_ids]
-    d = x.shape[2]
+    return window_gradients(emb, dense, *windows(local_ids), y)
+
+
+def window_gradients(
+    emb: np.ndarray, dense: dict[str, np.ndarray], local_pairs: np.ndarray, starts: np.ndarray, y: np.ndarray
+) -> tuple[float, np.ndarray, dict[str, np.ndarray]]:
+    """:func:`loss_and_gradients` of a batch given by its :func:`windows`."""
+    b, n = len(starts), len(local_pairs)
+    d = emb.shape[1]
     k = dense["conv_kernel"]
     # Each position's window is the concatenation of two adjacent embedding
     # rows, so the convolution is one matrix product in each direction.
-    pairs = np.concatenate([x[:, :-1], x[:, 1:]], axis=2)
+    pairs = emb[local_pairs].reshape(n, 2 * d)
     z = pairs @ k + dense["conv_bias"]
-    am = z.argmax(axis=1)
-    zmax = np.take_along_axis(z, am[:, None, :], axis=1)[:, 0, :]
+    zmax = np.maximum.reduceat(z, starts, axis=0)
     m = np.maximum(zmax, 0.0)
     hp = m @ dense["hidden_kernel"] + dense["hidden_bias"]
     h = np.maximum(hp, 0.0)
@@ -111,20 +129,18 @@ def loss_and_gradients(
     grads["hidden_kernel"] = m.T @ dhp
     grads["hidden_bias"] = dhp.sum(axis=0)
     g = (dhp @ dense["hidden_kernel"].T) * (zmax > 0)
-    # Each (row, filter) routes its gradient to the one position holding the
+    # Each (row, filter) routes its gradient to the first window holding the
     # maximum, so the scatter below has no repeated index.
+    row = np.repeat(np.arange(b), np.diff(starts, append=n))
+    below = z < zmax[row]
+    first = np.minimum.reduceat(np.where(below, n, np.arange(n)[:, None]), starts, axis=0)
     dz = np.zeros_like(z)
-    rows = np.arange(b)[:, None]
-    dz[rows, am, np.arange(z.shape[2])[None, :]] = g
-    grads["conv_kernel"] = pairs.reshape(-1, 2 * d).T @ dz.reshape(-1, dz.shape[2])
+    dz[first, np.arange(z.shape[1])] = g
+    grads["conv_kernel"] = pairs.T @ dz
     grads["conv_bias"] = g.sum(axis=0)
-    dpairs = dz @ k.T
-    dx = np.zeros_like(x)
-    dx[:, :-1] += dpairs[:, :, :d]
-    dx[:, 1:] += dpairs[:, :, d:]
-    # Sum the position gradients into embedding rows, one column at a time.
-    ids = local_ids.ravel()
-    flat_dx = dx.reshape(-1, d)
+    # Sum the window gradients into embedding rows, one column at a time.
+    ids = local_pairs.ravel()
+    flat_dx = (dz @ k.T).reshape(-1, d)
     demb = np.stack(
         [np.bincount(ids, weights=flat_dx[:, j], minlength=emb.shape[0]) for j in range(d)], axis=1
     ).astype(emb.dtype)
@@ -171,6 +187,13 @@ def tensor_rows(name: str, array: np.ndarray) -> np.ndarray:
     return array.reshape(1, -1) if name in VECTOR_TENSORS else array
 
 
+def _joined(tensors: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Copies of the dense tensors, as views of one flat array, and that array."""
+    flat = np.concatenate([tensors[name].ravel() for name in DENSE_TENSORS])
+    parts = np.split(flat, np.cumsum([tensors[name].size for name in DENSE_TENSORS])[:-1])
+    return {name: part.reshape(tensors[name].shape) for name, part in zip(DENSE_TENSORS, parts)}, flat
+
+
 def train_shard(
     batches: list[tuple[np.ndarray, np.ndarray]],
     state: dict,
@@ -184,23 +207,22 @@ def train_shard(
     updated lazily: only rows of the current batch take an Adam step.
     Returns the updated state, per-batch losses and the number of steps.
     """
-    w = {k: v.copy() for k, v in state["w"].items()}
-    m = {k: v.copy() for k, v in state["m"].items()}
-    v = {k: v.copy() for k, v in state["v"].items()}
+    # One run of numbers for all dense tensors, so that a step updates them at once.
+    (w, w_all), (m, m_all), (v, v_all) = (_joined(state[part]) for part in "wmv")
     emb, emb_m, emb_v = state["emb"].copy(), state["emb_m"].copy(), state["emb_v"].copy()
     lookup = state["row_ids"]
     t = state["t"]
     losses = []
     for ids, labels in batches:
         t += 1
-        local = np.searchsorted(lookup, ids)
-        loss, demb, grads = loss_and_gradients(emb, w, local, labels)
-        losses.append(loss)
-        for name in DENSE_TENSORS:
-            adam.step(w[name], grads[name], m[name], v[name], t)
-        touched = np.unique(local)
+        pairs, starts = windows(ids)
+        used, local = np.unique(pairs, return_inverse=True)
+        touched = np.searchsorted(lookup, used)
         e, em, ev = emb[touched], emb_m[touched], emb_v[touched]
-        adam.step(e, demb[touched], em, ev, t)
+        loss, demb, grads = window_gradients(e, w, local.reshape(pairs.shape), starts, labels)
+        losses.append(loss)
+        adam.step(w_all, np.concatenate([grads[name].ravel() for name in DENSE_TENSORS]), m_all, v_all, t)
+        adam.step(e, demb, em, ev, t)
         emb[touched], emb_m[touched], emb_v[touched] = e, em, ev
     out = {"w": w, "m": m, "v": v, "emb": emb, "emb_m": emb_m, "emb_v": emb_v, "row_ids": lookup, "t": t}
     return out, np.asarray(losses), t - state["t"]

@@ -296,8 +296,11 @@ class Parameters:
 
     def train(self, batches: list[tuple[np.ndarray, np.ndarray]], t: int, adam: cnn.AdamSettings) -> tuple[np.ndarray, int]:
         """Run Adam over ``batches``; return the rows that changed and the new step count."""
-        row_ids = np.unique(np.concatenate([ids.ravel() for ids, _ in batches]))
-        cnn.check_ids(row_ids, self.vocabulary)
+        used = np.zeros(self.vocabulary, bool)
+        for ids, _ in batches:
+            cnn.check_ids(ids, self.vocabulary)
+            used[ids] = True
+        row_ids = np.flatnonzero(used)
         parts = {"w": self.w, "m": self.m, "v": self.v}
         state = {name: self.dense(values) for name, values in parts.items()}
         state |= {"emb": self.w[row_ids], "emb_m": self.m[row_ids], "emb_v": self.v[row_ids], "row_ids": row_ids, "t": t}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -111,3 +113,25 @@ def test_pipeline_stages(spark):
     fitted = Pipeline(stages=[stage]).fit(train)
     scored = fitted.transform(train.select("idx", "features")).collect()
     assert len(scored) == 40 and all(0.0 <= r.probability <= 1.0 for r in scored)
+
+
+def test_training_work_does_not_grow_with_padding():
+    # Made-up sequences of eight ids, padded to two lengths.
+    rng = np.random.default_rng(4)
+    dense = cnn.initial_dense(3, 50, 5, 1)
+    emb = rng.normal(0, 1, (30, 3))
+    texts = rng.integers(1, 30, (20, 8))
+    y = np.tile([0.0, 1.0], 10)
+
+    def run(padding):
+        ids = np.pad(texts, ((0, 0), (0, padding)))
+        tracemalloc.start()
+        loss, demb, grads = cnn.loss_and_gradients(emb, dense, ids, y)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak, loss, demb, grads
+
+    short, long = run(4), run(4000)
+    assert long[0] < short[0] + 2_000_000
+    assert long[1] == pytest.approx(short[1]) and np.allclose(long[2], short[2])
+    assert all(np.allclose(long[3][name], short[3][name]) for name in short[3])
