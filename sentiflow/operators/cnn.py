@@ -56,11 +56,10 @@ def check_ids(ids: np.ndarray, rows: int) -> None:
 def document_vectors(w: dict[str, np.ndarray], ids: np.ndarray) -> np.ndarray:
     """Max-pooled ReLU filter responses, shape (B, F), in float64."""
     check_ids(ids, w["embedding"].shape[0])
-    x = w["embedding"][ids].astype(np.float64)
-    d = x.shape[2]
-    k = w["conv_kernel"].astype(np.float64)
-    z = x[:, :-1] @ k[:d] + x[:, 1:] @ k[d:] + w["conv_bias"].astype(np.float64)
-    return np.maximum(z.max(axis=1), 0.0)
+    pairs, starts = windows(ids)
+    x = w["embedding"][pairs].astype(np.float64).reshape(len(pairs), 2 * w["embedding"].shape[1])
+    z = x @ w["conv_kernel"].astype(np.float64) + w["conv_bias"].astype(np.float64)
+    return np.maximum(np.maximum.reduceat(z, starts, axis=0), 0.0)
 
 
 def probabilities(w: dict[str, np.ndarray], ids: np.ndarray) -> np.ndarray:

@@ -135,3 +135,22 @@ def test_training_work_does_not_grow_with_padding():
     assert long[0] < short[0] + 2_000_000
     assert long[1] == pytest.approx(short[1]) and np.allclose(long[2], short[2])
     assert all(np.allclose(long[3][name], short[3][name]) for name in short[3])
+
+
+def test_scoring_work_does_not_grow_with_padding():
+    # Made-up sequences of eight ids, padded to two lengths.
+    rng = np.random.default_rng(4)
+    weights = cnn.initial_dense(3, 50, 5, 1) | {"embedding": rng.normal(0, 1, (30, 3))}
+    texts = rng.integers(1, 30, (20, 8))
+
+    def run(padding):
+        ids = np.pad(texts, ((0, 0), (0, padding)))
+        tracemalloc.start()
+        scores = cnn.probabilities(weights, ids)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak, scores
+
+    short, long = run(4), run(4000)
+    assert long[0] < short[0] + 2_000_000
+    assert np.allclose(long[1], short[1], atol=1e-12)
