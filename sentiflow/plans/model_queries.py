@@ -133,8 +133,13 @@ def train(
     spark: SparkSession, base: str, vocab: VectorVocabulary, *, validate: bool, settings: TrainingSettings = TrainingSettings()
 ) -> TrainingRun:
     """Train on the train split, scoring the dev split after each epoch if asked."""
+    records = valid_lines(spark, base)
     dev = training_rows(spark, base, "dev").select("label", "features") if validate else None
-    return fit(training_rows(spark, base, "train"), initial_embedding(vocab), settings, validation=dev)
+    # Numbering reads the records twice; parsing them takes much longer than that.
+    chosen = records.where("split = 'train'").select("split", "path", "line_no", "label", "features").persist()
+    run = fit(split_rows(chosen, "train"), initial_embedding(vocab), settings, validation=dev)
+    chosen.unpersist()
+    return run
 
 
 def _vocabulary(spark: SparkSession, base: str) -> VectorVocabulary:
