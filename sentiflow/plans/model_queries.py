@@ -134,7 +134,7 @@ def train(
 ) -> TrainingRun:
     """Train on the train split, scoring the dev split after each epoch if asked."""
     records = valid_lines(spark, base)
-    dev = training_rows(spark, base, "dev").select("label", "features") if validate else None
+    dev = records.where("split = 'dev'").select("label", "features") if validate else None
     # Numbering reads the records twice; parsing them takes much longer than that.
     chosen = records.where("split = 'train'").select("split", "path", "line_no", "label", "features").persist()
     run = fit(split_rows(chosen, "train"), initial_embedding(vocab), settings, validation=dev)

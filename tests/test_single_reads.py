@@ -18,7 +18,7 @@ def vocabulary(spark):
     return VectorVocabulary(spark.createDataFrame(lines, "line_no bigint, line string"))
 
 
-@pytest.mark.parametrize("validate, passes", [(False, 1)])
+@pytest.mark.parametrize("validate, passes", [(False, 1), (True, 2)])
 def test_training_parses_each_split_once(spark, tmp_path, monkeypatch, vocabulary, validate, passes):
     line = json.dumps({"features": [2, 3] + [0] * 138, "sentiment": 4})
     rows = [(f"features/{split}/a.json", i, line) for split in ("train", "dev") for i in range(1, 13)]
@@ -39,4 +39,5 @@ def test_training_parses_each_split_once(spark, tmp_path, monkeypatch, vocabular
     settings = TrainingSettings(epochs=1, shards=2, filters=3, hidden=2)
     run = model_queries.train(spark, str(tmp_path), vocabulary, validate=validate, settings=settings)
     assert len(run.history) == 1
+    # The training split takes one pass over the records, the dev split another.
     assert parsed.value == passes * len(rows)
