@@ -76,7 +76,8 @@ def featurize_arrivals(
     stream = reader.parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("twitterid", "ingested_at", "sentiment", "tweet", "split")
+        # A file is read by few tasks, whatever its size; the text work takes longer.
+        rows = batch.select("twitterid", "ingested_at", "sentiment", "tweet", "split").hint("rebalance")
         feats = featurize(rows, vocabulary)
         (
             feats.select("twitterid", "ingested_at", "sentiment", "features", "split")
