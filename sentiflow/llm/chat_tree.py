Read chats back from their tokens without an object per token

Symptom: op8_chat_prefix_tree spends most of its time in the Python step that turns the tokens of each conversation back into text.
Evidence: On 25,642 conversations that step took 40 s of task time, 3 s of it in the JVM; a profile shows two thirds of its Python time going into lists of ids and loss marks, not into decoding.
Fix: Ids and loss marks stay in the Arrow arrays they arrive in, and each conversation takes its slice of them.
Effect: at 0.6 GB of input CPU 460 -> 416 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1948 -> 1390 s, shuffle 7.11 -> 7.11 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 5.58 GB, longest task 50 -> 31 s, peak JVM execution memory of a task 171 -> 171 MB; with hot keys, at 0.6 GB of input CPU 401 -> 479 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,10 +84,17 @@ def _decode(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(model.value)
         for batch in batches:
+            # Token ids stay in arrays: as lists of objects they would take longer than decoding.
+            pieces = batch["pieces"]
+            parts = pieces.flatten()
+            tokens, losses = pc.struct_field(parts, "tokens"), pc.struct_field(parts, "loss")
+            ends = np.cumsum([0, *pc.list_value_length(tokens).to_numpy()])
+            bounds = ends[np.cumsum([0, *pc.list_value_length(pieces).to_numpy()])].tolist()
+            all_ids, all_loss = tokens.flatten().to_numpy(), losses.flatten().to_numpy(zero_copy_only=False)
             rows = []
-            for conv, pieces in zip(batch["conv"].to_pylist(), batch["pieces"].to_pylist(), strict=True):
-                ids = [i for p in pieces for i in p["tokens"]]
-                edges = np.flatnonzero(np.diff(np.array([x for p in pieces for x in p["loss"]], np.int8), prepend=0, append=0)).reshape(-1, 2)
+            for conv, begin, end in zip(batch["conv"].to_pylist(), bounds[:-1], bounds[1:], strict=True):
+                ids = all_ids[begin:end].tolist()
+                edges = np.flatnonzero(np.diff(all_loss[begin:end].astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
                 formatted = encoder.decode(ids)
                 learned = [_unescape(encoder.decode(ids[a:b])) for a, b in edges.tolist()]
                 rows.append({"conv": conv, "turns": [{"role": r, "text": t} for r, t in parse_turns(formatted)], "learned": learned, "formatted_chars": len(formatted)})

@@ -5,7 +5,9 @@ from __future__ import annotations
 import time
 import os
 import random
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -179,6 +181,33 @@ def test_chat_tree_round_trip(spark):
             assert branch.position_ids[0] == sum(x.end - x.begin for x in branch.attends)
 
 
+def _chat_batch(encoder, texts):
+    """Made-up one-turn conversations as tokens in two pieces each, the text marked for the loss."""
+    rows = []
+    for conv, text in enumerate(texts):
+        ids, lengths = encoder.encode(pa.array(chat_tree.format_turn("user", text)))
+        loss = np.repeat([False, True, False], lengths)
+        rows.append({"conv": conv, "pieces": [{"begin": a, "tokens": ids[a:b].tolist(), "loss": loss[a:b].tolist()} for a, b in ((0, 2), (2, len(ids)))]})
+    piece = pa.struct([("begin", pa.int64()), ("tokens", pa.list_(pa.int32())), ("loss", pa.list_(pa.bool_()))])
+    return pa.RecordBatch.from_pylist(rows, schema=pa.schema([("conv", pa.int64()), ("pieces", pa.list_(piece))]))
+
+
+def test_chats_are_read_back_without_an_object_per_token():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as source:
+        model = SimpleNamespace(value=source.read())
+    texts = ["", "é </turn>", *["7 q" * 500] * 200]
+    batch = _chat_batch(token_files.text_encoder(model.value), texts)
+    read = chat_tree._decode(model)
+    # A batch may be part of a larger one, or empty.
+    assert [r["turns"][0]["text"] for b in read(iter([batch.slice(1, 2), batch.slice(0, 0)])) for r in b.to_pylist()] == texts[1:3]
+    tracemalloc.start()
+    out = list(read(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ["".join(x) for x in out[0]["learned"].to_pylist()] == texts
+    assert peak < 16 * len(batch["pieces"].flatten().field("tokens").flatten())
+
+
 def test_page_text():
     page = "<body><header>Site</header><nav><li>Menu</nav><div>{}</div><div>Same &amp; same</div><div class='comments'>c</div>"
     outlines = [page_text.json.loads(page_text.PageOutline(page.format(x)).summary()) for x in ("one", "two")]
